@@ -13,9 +13,14 @@ from callframe.operators import anomalies as anomaly_ops
 from callframe.operators import cleaning
 from callframe.operators import kpi_view as view_ops
 from callframe.operators import kpis as kpi_ops
+from callframe.functions import null_cell
+from callframe.operators import profiling
 from callframe.operators import quality as quality_ops
+from callframe.plans import treatment
 from callframe.plans.duckdb_sql import LOADER_TOKENS_SQL, treated_calls_sql
 from callframe.schema import EXPORT_FIELDS
+from callframe.session import run_folder
+from callframe.sources.delimited import stage_parquet
 from callframe.sources.tables import read_table
 
 RAW_TABLE = "cdr_raw"
@@ -311,3 +316,34 @@ WITH q AS ({QUALITY_REPORT_SQL})
 SELECT severidade, metrica, valor, COUNT(*) OVER (PARTITION BY severidade) AS n_na_severidade
 FROM q WHERE severidade IN ('CRÍTICO', 'ALERTA')
 """
+
+
+def _raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, RAW_TABLE)
+
+
+def sample_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded sample of 10,000 raw rows (with a start) drawn without replacement."""
+    raw = _raw_rows(spark, tables_dir)
+    kept = raw.filter(null_cell(F.col("CallStartDt")).isNotNull())
+    return profiling.sample_rows(kept)
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of each raw export column before typing, over all rows with a start."""
+    rows = treatment.raw_profile_rows(_raw_rows(spark, tables_dir))
+    return profiling.column_profile(rows, EXPORT_FIELDS)
+
+
+def sample_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The column profile on the seeded sample of 10,000 rows."""
+    sample = sample_calls(spark, tables_dir)
+    return profiling.column_profile(treatment.raw_profile_rows(sample), EXPORT_FIELDS)
+
+
+def publish_treatment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the eight report tables of a treatment run over ``cdr_raw``; returns the manifest."""
+    raw = _raw_rows(spark, tables_dir)
+    folder = run_folder(spark, "report")
+    calls = stage_parquet(spark, cleaning.treat_calls(raw), f"{folder}/treated")
+    return treatment.publish_report(spark, treatment.report_tables(calls, raw), f"{folder}/reports")

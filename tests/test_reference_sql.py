@@ -1,0 +1,34 @@
+"""Each query with a reference SQL statement gives the same rows as DuckDB running it."""
+
+import pytest
+
+from callframe.plans import calls
+from tests.compare import assert_same_rows, duck_rows
+from tests.conftest import tables
+
+CASES = {
+    "treated_calls": (calls.treated_calls, calls.TREATED_CALLS_SQL),
+    "kpi_view_from_raw": (calls.kpi_view_from_raw, calls.KPI_VIEW_FROM_RAW_SQL),
+    "kpis_by_hour": (calls.kpis_by_hour, calls.KPIS_BY_HOUR_SQL),
+    "kpis_by_group": (calls.kpis_by_group, calls.KPIS_BY_GROUP_SQL),
+    "kpis_by_hour_group": (calls.kpis_by_hour_group, calls.KPIS_BY_HOUR_GROUP_SQL),
+    "disposition_share": (calls.disposition_share, calls.DISPOSITION_SHARE_SQL),
+    "disposition_by_hour": (calls.disposition_by_hour, calls.DISPOSITION_BY_HOUR_SQL),
+    "overall_kpis": (calls.overall_kpis, calls.OVERALL_KPIS_SQL),
+    "key_uniqueness": (calls.key_uniqueness, calls.KEY_UNIQUENESS_SQL),
+    "timestamp_parse_counts": (calls.timestamp_parse_counts, calls.TIMESTAMP_PARSE_COUNTS_SQL),
+    "time_inconsistencies": (calls.time_inconsistencies, calls.TIME_INCONSISTENCIES_SQL),
+    "redial_summary": (calls.redial_summary, calls.REDIAL_SUMMARY_SQL),
+    "duplicate_call_keys": (calls.duplicate_call_keys, calls.DUPLICATE_CALL_KEYS_SQL),
+    "quality_report": (calls.quality_report, calls.QUALITY_REPORT_SQL),
+    "quality_alerts": (calls.quality_alerts, calls.QUALITY_ALERTS_SQL),
+}
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, table_set):
+    query, sql = CASES[name]
+    folder = tables(table_set)
+    cols, rows = duck_rows(sql, folder)
+    assert_same_rows(query(spark, folder), cols, rows)
