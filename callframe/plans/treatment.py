@@ -120,3 +120,9 @@ def run_treatment(
     delimited.write_treated_csv(calls, paths["treated_csv"])
     publish_report(spark, report_tables(calls, records), paths["reports"]).collect()
     return paths
+
+
+def treated_from_lines(lines: DataFrame, max_inline_files: int = lines_src.MAX_INLINE_FILES) -> DataFrame:
+    """Treated calls of export lines, each with the ``file_name`` of its file."""
+    records = lines_src.read_cdr_exports(lines, max_inline_files)
+    return cleaning.treat_calls(records, keep=("file_name",))
