@@ -270,30 +270,47 @@ def redial_summary(calls: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprints(fields: Sequence[str]) -> tuple[F.Column, F.Column]:
+    """Two independent 64-bit hashes of the text ``fields``, NULLs marked explicitly.
+
+    Together they form a 128-bit fingerprint: two different field tuples get the same
+    fingerprint only by a double hash collision (about 2^-128 per pair).
+    """
+    parts = []
+    for f in fields:
+        c = F.col(f)
+        parts += [c.isNull(), F.coalesce(c, F.lit(""))]
+    return F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts)
+
+
 def duplicate_call_keys(keyed: DataFrame, fields: Sequence[str], file_col: str = "src_file") -> DataFrame:
     """Keys held by more than one row, with occurrences, distinct files and identical-copy test.
 
-    ``keyed`` has ``chave_unica``, ``file_col`` and the text ``fields`` to compare. Two
-    aggregation levels - (key, file) then key - keep every step mergeable: the copies of a
-    key agree on a field when it is NULL in all of them or non-NULL in all with
-    ``min == max``.
+    ``keyed`` has ``chave_unica``, ``file_col`` and the text ``fields`` to compare. The copies
+    of a key are identical when all their fingerprints (see :func:`row_fingerprints`) are
+    equal. Two fixed-width aggregation levels - (key, file) then key - run as hash
+    aggregates with map-side combining, so a hot key reaches its reducer as one row per
+    (map task, file).
     """
-    first = keyed.groupBy("chave_unica", file_col).agg(
+    h1, h2 = row_fingerprints(fields)
+    first = keyed.select("chave_unica", file_col, h1.alias("_h1"), h2.alias("_h2")).groupBy(
+        "chave_unica", file_col
+    ).agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.count(f).alias(f"_c{i}") for i, f in enumerate(fields)],
-        *[F.min(f).alias(f"_lo{i}") for i, f in enumerate(fields)],
-        *[F.max(f).alias(f"_hi{i}") for i, f in enumerate(fields)],
+        F.min("_h1").alias("_lo1"),
+        F.max("_h1").alias("_hi1"),
+        F.min("_h2").alias("_lo2"),
+        F.max("_h2").alias("_hi2"),
     )
     second = first.groupBy("chave_unica").agg(
         F.sum("n").alias("occurrences"),
         F.count(F.lit(1)).alias("files"),
-        *[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(fields))],
-        *[F.min(f"_lo{i}").alias(f"_lo{i}") for i in range(len(fields))],
-        *[F.max(f"_hi{i}").alias(f"_hi{i}") for i in range(len(fields))],
+        F.min("_lo1").alias("_lo1"),
+        F.max("_hi1").alias("_hi1"),
+        F.min("_lo2").alias("_lo2"),
+        F.max("_hi2").alias("_hi2"),
+    )
+    same = (F.col("_lo1") == F.col("_hi1")) & (F.col("_lo2") == F.col("_hi2"))
+    return second.filter(F.col("occurrences") > 1).select(
+        "chave_unica", "occurrences", "files", same.alias("identical_rows")
     )
-    n = F.col("occurrences")
-    same = F.lit(True)
-    for i in range(len(fields)):
-        c = F.col(f"_c{i}")
-        same = same & ((c == 0) | ((c == n) & (F.col(f"_lo{i}") == F.col(f"_hi{i}"))))
-    return second.filter(n > 1).select("chave_unica", "occurrences", "files", same.alias("identical_rows"))

@@ -73,6 +73,9 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     per_value = cells.groupBy("coluna", "v").agg(F.count(F.lit(1)).alias("n"))
     v, n = F.col("v"), F.col("n")
+    # The example picks keep a string in their aggregation buffer, so this level is a
+    # sort-based aggregate; its partial step runs inside each map task and leaves at most
+    # one row per column per task, so no task ever sees a whole column.
     per_column = per_value.groupBy("coluna").agg(
         F.sum(n).alias("_rows"),
         F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).alias("valores_nulos"),
