@@ -347,3 +347,20 @@ def publish_treatment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "report")
     calls = stage_parquet(spark, cleaning.treat_calls(raw), f"{folder}/treated")
     return treatment.publish_report(spark, treatment.report_tables(calls, raw), f"{folder}/reports")
+
+
+def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline rows of a treatment run with status marks (first table of the report)."""
+    return quality_ops.executive_summary(treated(spark, tables_dir))
+
+
+EXECUTIVE_SUMMARY_SQL = f"""
+WITH t AS ({TREATED_CALLS_SQL}),
+s AS (SELECT COUNT(*) AS n, COALESCE(SUM(atendida), 0) AS ans, COALESCE(SUM(sla_15s), 0) AS s15,
+        AVG(wrap_time_sec) AS w FROM t),
+p AS (SELECT *, COALESCE(ans / NULLIF(n, 0) * 100, 0) AS pa, s15 / NULLIF(ans, 0) * 100 AS ps FROM s)
+SELECT 'GERAL' AS Categoria, 'Total de chamadas' AS "Métrica", CAST(n AS DOUBLE) AS Valor, '100.00%' AS Percentual, '✓' AS Status FROM p
+UNION ALL SELECT 'GERAL', 'Chamadas atendidas', ans, printf('%.1f%%', round_even(pa, 1)), CASE WHEN pa > 20 THEN '✓' ELSE '⚠' END FROM p
+UNION ALL SELECT 'TEMPOS', 'Wrap médio (s)', round_even(w, 2), '', '✓' FROM p
+UNION ALL SELECT 'SLA', 'SLA 15s (das atendidas)', s15, printf('%.1f%%', round_even(ps, 1)), CASE WHEN ps >= 80 THEN '✓' ELSE '⚠' END FROM p WHERE ans > 0
+"""

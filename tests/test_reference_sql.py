@@ -22,6 +22,7 @@ CASES = {
     "duplicate_call_keys": (calls.duplicate_call_keys, calls.DUPLICATE_CALL_KEYS_SQL),
     "quality_report": (calls.quality_report, calls.QUALITY_REPORT_SQL),
     "quality_alerts": (calls.quality_alerts, calls.QUALITY_ALERTS_SQL),
+    "executive_summary": (calls.executive_summary, calls.EXECUTIVE_SUMMARY_SQL),
 }
 
 
