@@ -51,9 +51,14 @@ def normalize_nulls(
     )
 
 
-def require_start(df: DataFrame) -> DataFrame:
-    """Keep rows whose (already null-normalised) ``CallStartDt`` text is present."""
-    return df.filter(F.col("CallStartDt").isNotNull())
+def require_start(df: DataFrame, tokens: Iterable[str] = CLEANING_NULL_TOKENS) -> DataFrame:
+    """Keep rows whose ``CallStartDt`` text is present (not NULL and not a null token).
+
+    Written as ``IS NOT NULL AND NOT IN (...)`` on the column itself so that the filter
+    reaches the Parquet reader; it gives the same rows before or after null normalisation.
+    """
+    start = F.col("CallStartDt")
+    return df.filter(start.isNotNull() & ~start.isin(list(tokens)))
 
 
 def parse_timestamps(df: DataFrame, columns: Iterable[str] = TIMESTAMP_FIELDS) -> DataFrame:
@@ -144,8 +149,8 @@ def treat_calls(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     passthrough = [c for c in keep if c in raw.columns]
     df = raw.select(*EXPORT_FIELDS, *passthrough)
     return (
-        df.transform(normalize_nulls)
-        .transform(require_start)
+        df.transform(require_start)
+        .transform(normalize_nulls)
         .transform(parse_timestamps)
         .transform(parse_ids)
         .transform(call_durations)

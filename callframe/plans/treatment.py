@@ -34,7 +34,7 @@ REPORT_TABLES: tuple[str, ...] = (
 
 def raw_profile_rows(raw: DataFrame) -> DataFrame:
     """Raw attempts as the profile sees them: null cells NULL, rows without a start dropped."""
-    return raw.select(*EXPORT_FIELDS).transform(cleaning.normalize_nulls).transform(cleaning.require_start)
+    return raw.select(*EXPORT_FIELDS).transform(cleaning.require_start).transform(cleaning.normalize_nulls)
 
 
 def order_report(name: str, df: DataFrame) -> DataFrame:
