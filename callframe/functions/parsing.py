@@ -11,6 +11,8 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 DATE_OR_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?$"
 # Optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+# Optional sign, digits and an optional fraction of zeros only.
+WHOLE_NUMBER_PATTERN = r"^[+-]?\d+(\.0*)?$"
 # Optional sign, digits, optional fraction and exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -48,7 +50,9 @@ def parse_decimal_number(col: Column | str) -> Column:
 def parse_whole_bigint(col: Column | str) -> Column:
     """Read text as a bigint when it is a whole number in range ('12.0' counts), else NULL.
 
-    Goes through ``decimal(38, 9)`` so that a fraction is detected instead of truncated.
+    The text must be digits with an optional sign and an optional all-zero fraction; the
+    integer part is then cast to bigint, which is NULL when out of range. All 64 bits are
+    kept and no decimal arithmetic runs per row.
     """
-    d = _col(col).try_cast("decimal(38,9)")
-    return F.when(d % 1 == 0, d.try_cast("bigint"))
+    c = _col(col)
+    return F.when(c.rlike(WHOLE_NUMBER_PATTERN), F.substring_index(c, ".", 1).try_cast("bigint"))

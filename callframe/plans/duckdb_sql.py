@@ -42,8 +42,10 @@ def ts_sql(expr: str) -> str:
 
 
 def whole_sql(expr: str) -> str:
-    d = f"TRY_CAST({expr} AS DECIMAL(38,9))"
-    return f"CASE WHEN {d} % 1 = 0 THEN TRY_CAST({d} AS BIGINT) END"
+    return (
+        f"CASE WHEN regexp_full_match({expr}, '[+-]?\\d+(\\.0*)?') "
+        f"THEN TRY_CAST(split_part({expr}, '.', 1) AS BIGINT) END"
+    )
 
 
 def number_sql(expr: str) -> str:
