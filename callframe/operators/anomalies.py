@@ -84,6 +84,11 @@ def anomalies_by_group(
     return _flag_volume_and_rate(call_kpis(calls, ["ResourceGroupDesc"]), volume_k, rate_z, 0)
 
 
+def min_volume(cells: DataFrame, min_calls: int = MIN_CELL_CALLS) -> DataFrame:
+    """Keep aggregate cells with at least ``min_calls`` calls."""
+    return cells.filter(F.col("total_chamadas") >= F.lit(min_calls))
+
+
 def anomalies_by_hour_group(
     calls: DataFrame, min_calls: int = MIN_CELL_CALLS, rate_z: float = RATE_Z
 ) -> DataFrame:
@@ -91,7 +96,7 @@ def anomalies_by_hour_group(
 
     Cells with fewer than ``min_calls`` calls are dropped before scoring.
     """
-    cells = kpis_by_hour_group(calls).filter(F.col("total_chamadas") >= F.lit(min_calls))
+    cells = min_volume(kpis_by_hour_group(calls), min_calls)
     z = zscore(F.col("taxa_atendimento"), Window.partitionBy("ResourceGroupDesc"))
     return cells.withColumn("z_taxa_atendimento_no_grupo", z).withColumn(
         "anomalia_taxa_no_grupo",

@@ -34,6 +34,16 @@ from callframe.schema import (
 SLA_LIMITS: tuple[int, int] = (15, 30)
 
 
+def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
+    """UNION ALL of batches with the same columns (matched by name); duplicates are kept."""
+    if not batches:
+        raise ValueError("no batch to union")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
 def drop_empty_rows(df: DataFrame, columns: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
     """Drop rows in which every one of ``columns`` is NULL."""
     return df.dropna(how="all", subset=list(columns))

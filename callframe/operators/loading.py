@@ -56,6 +56,11 @@ def normalized_names(columns: Sequence[str]) -> list[str]:
     return names
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """``df`` with its columns renamed to warehouse names (collisions raise)."""
+    return df.toDF(*normalized_names(df.columns))
+
+
 def column_name_map(spark: SparkSession, df: DataFrame) -> DataFrame:
     """One row per column of ``df``: position (1-based), source name and warehouse name."""
     names = normalized_names(df.columns)
@@ -165,3 +170,11 @@ def text_load_frame(df: DataFrame) -> DataFrame:
     names = normalized_names(df.columns)
     clean = sanitize_frame(df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]))
     return clean.select(*[F.nullif(F.col(c), F.lit("")).alias(n) for c, n in zip(df.columns, names)])
+
+
+def append_table(df: DataFrame, table: str) -> bool:
+    """Append ``df`` to catalog table ``table``; an empty frame is skipped. True if written."""
+    if df.isEmpty():
+        return False
+    df.write.mode("append").saveAsTable(table)
+    return True

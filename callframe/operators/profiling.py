@@ -58,6 +58,11 @@ def _examples(value: Column) -> list[Column]:
     ]
 
 
+def head_rows(df: DataFrame, order_by: Sequence[str], n: int = SAMPLE_SIZE) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a per-partition top-n, then a merge)."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Profile text columns: detected kind, distinct values, NULLs, fill share, examples.
 

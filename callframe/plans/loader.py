@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callframe.operators import kpi_view as view_ops
-from callframe.operators import loading
+from callframe.operators import loading, profiling
 from callframe.plans.duckdb_sql import LOADER_TOKENS_SQL, number_sql, strip_sql, whole_sql
 from callframe.session import run_folder
 from callframe.sources.delimited import sanitize_frame
@@ -15,6 +17,10 @@ from callframe.sources.tables import read_table
 EXPORT_TABLE = "treated_export"
 BRONZE_TABLE = "bronze.base_callcenter"
 KPI_VIEW_NAME = "vw_callcenter_kpis"
+# Columns of the loaded table that the KPI view reads.
+VIEW_INPUTS = frozenset(
+    {"CALLSTARTDT", "RESOURCEGROUPDESC", "DISPOSITION_DESC", "ATENDIDA", "RING_TIME_SEC", "TALK_TIME_SEC", "CALL_DURATION_SEC"}
+)
 
 
 def _export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,22 +96,29 @@ def load_bronze(
     location: str,
     view: str = KPI_VIEW_NAME,
     types: list[tuple[int, str, str]] | None = None,
+    infer_rows: int | None = None,
+    infer_order: tuple[str, ...] = ("chave_unica",),
 ) -> DataFrame:
     """Load the loader's text input into catalog table ``table`` stored under ``location``.
 
     Loader null words become NULL; column names and types are those inferred from all rows
-    (or ``types``). The typed load is used unless an INT64 column holds a fractional or
+    (or ``types``, or the first ``infer_rows`` rows in ``infer_order``). The typed load is
+    used unless an INT64 column holds a fractional or
     out-of-range number, or the typed write raises; then every column is loaded as
     sanitised text. The decision is taken once for the whole table, before anything is
-    replaced. The KPI view ``view`` is then (re)created over the table, an audit row is
+    replaced. The KPI view ``view`` is then (re)created over the table (when it has the
+    view's input columns), an audit row is
     appended to ``location/_load_audit``, and the call raises if the loaded row count does
     not match the source.
     """
+    started = time.monotonic()
     loaded = view_ops.loader_nulls(source)
-    if types is None:
+    if types is None and infer_rows is None:
         types = loading.infer_types(loaded)
         violations = 0
     else:
+        if types is None:
+            types = loading.infer_types(profiling.head_rows(loaded, list(infer_order), infer_rows))
         violations = loading.int64_violations(loaded, types)
     database, _, name = table.rpartition(".")
     if database:
@@ -115,18 +128,22 @@ def load_bronze(
     def write(frame: DataFrame) -> None:
         frame.write.mode("overwrite").option("path", path).saveAsTable(table)
 
-    mode = "typed"
+    mode, error = "typed", ""
     if violations:
-        mode = "text"
+        mode, error = "text", f"{violations} fractional or out-of-range values in INT64 columns"
     else:
+        typed = loading.apply_types(loaded, types)
+        if typed.schema != loading.build_schema(types):
+            raise RuntimeError("typed frame does not match the inferred table schema")
         try:
-            write(loading.apply_types(loaded, types))
-        except Exception:
-            mode = "text"
+            write(typed)
+        except Exception as exc:
+            mode, error = "text", f"typed write failed: {exc}"[:1000]
     if mode == "text":
         write(loading.text_load_frame(loaded))
     stored = spark.table(table)
-    view_ops.kpi_view(view_ops.kpi_base(stored)).createOrReplaceTempView(view)
+    if VIEW_INPUTS <= {c.upper() for c in stored.columns}:
+        view_ops.kpi_view(view_ops.kpi_base(stored)).createOrReplaceTempView(view)
     source_rows = source.count()
     loaded_rows = stored.count()
     status = "ok" if source_rows == loaded_rows else "error"
@@ -134,14 +151,35 @@ def load_bronze(
         [(source_rows, loaded_rows, mode, status)],
         "source_rows bigint, loaded_rows bigint, load_mode string, status string",
     )
-    audit.withColumn("table_name", F.lit(table)).withColumn("loaded_at", F.localtimestamp()).write.mode(
-        "append"
-    ).parquet(f"{location}/_load_audit")
+    source_bytes = (
+        source.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
+        .distinct()
+        .agg(F.sum("s"))
+        .first()[0]
+        if "_metadata" not in source.columns and _has_file_metadata(source)
+        else None
+    )
+    audit.select(
+        "*",
+        F.lit(table).alias("table_name"),
+        F.lit(source_bytes).cast("bigint").alias("source_bytes"),
+        F.lit(round(time.monotonic() - started, 3)).alias("duration_sec"),
+        F.lit(error).alias("error"),
+        F.localtimestamp().alias("loaded_at"),
+    ).write.mode("append").parquet(f"{location}/_load_audit")
     if status != "ok":
         raise RuntimeError(f"load of {table} incomplete: {loaded_rows} of {source_rows} rows")
     return audit
 
 
+def _has_file_metadata(df: DataFrame) -> bool:
+    try:
+        df.select("_metadata.file_size")
+        return True
+    except Exception:
+        return False
+
+
 def load_bronze_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole load job over the loader's input; returns its audit row."""
     return load_bronze(spark, _export(spark, tables_dir), BRONZE_TABLE, run_folder(spark, "bronze"))

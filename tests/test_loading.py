@@ -57,3 +57,33 @@ def test_rollup_equals_direct_aggregation(spark, by):
     rolled = view_ops.kpi_rollup(loader.kpi_view(spark, folder), by)
     direct = view_ops.kpi_view(loader.kpi_base(spark, folder), by).select(*rolled.columns)
     assert_same_rows(rolled, direct.columns, direct.collect())
+
+
+def test_head_row_inference_falls_back_when_later_rows_break_int64(spark, scratch):
+    # Made-up loader input: the first rows are whole numbers, a later one is fractional.
+    rows = [(f"{i:03d}", str(i)) for i in range(20)] + [("999", "7.5")]
+    source = spark.createDataFrame(rows, "chave_unica string, talk_time_sec string")
+    audit = loader.load_bronze(spark, source, "bronze_test.head_rows", scratch, view="vw_head", infer_rows=10).first()
+    assert audit.load_mode == "text" and audit.status == "ok"
+    log = spark.read.parquet(f"{scratch}/_load_audit").filter("table_name = 'bronze_test.head_rows'").first()
+    assert "INT64" in log.error
+
+
+def test_append_table_skips_empty(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS append_test LOCATION '{scratch}/append_test.db'")
+    df = spark.createDataFrame([(1,)], "x int")
+    assert loading.append_table(df, "append_test.t")
+    assert not loading.append_table(df.limit(0), "append_test.t")
+    assert loading.append_table(df, "append_test.t")
+    assert spark.table("append_test.t").count() == 2
+
+
+def test_safe_csv_round_trip(spark, scratch):
+    from callframe.sources import delimited
+
+    # Made-up label with a quote, a line break and a zero-width space.
+    df = spark.createDataFrame([("a", 'X "q"\nY​'), ("b", None)], "k string, v string")
+    path = f"{scratch}/safe"
+    delimited.write_safe_csv(df, path)
+    back = {r.k: r.v for r in delimited.read_table_csv(spark, path).collect()}
+    assert back == {"a": "X 'q' Y", "b": None}
