@@ -26,7 +26,7 @@ REASON_TOO_MANY_FIELDS = "TOO_MANY_FIELDS"
 
 # Up to this many unreadable files are excluded with an IN-list filter built into the plan;
 # beyond it the exclusion is an anti-join whose strategy Spark picks from measured sizes.
-MAX_INLINE_FILES = 10_000
+MAX_INLINE_FILES = 2_000
 
 
 def valid_utf8(raw: Column) -> Column:

@@ -82,3 +82,35 @@ def test_reprocess_day_replaces_only_that_day(spark, scratch):
     total = spark.table(table).count()
     daily.reprocess_day(spark, lines, table, "2025-08-01")
     assert spark.table(table).count() == total
+
+
+def test_live_streams_resume_after_stop(spark, scratch):
+    folder = tables("sf0.01")
+    landing = os.path.join(scratch, "raw")
+    os.makedirs(landing)
+    raw = pq.read_table(f"{folder}/cdr_raw.parquet")
+    step = raw.num_rows // 6 + 1
+
+    def land(parts):
+        for i in parts:
+            pq.write_table(raw.slice(i * step, step), os.path.join(landing, f"part-{i}.parquet"))
+
+    def run():
+        stream = live_kpis.raw_call_stream(spark, landing, max_files_per_trigger=1)
+        live_kpis.start_complete_table(
+            live_kpis.live_kpi_view(stream), os.path.join(scratch, "view"), os.path.join(scratch, "ckpt_view")
+        ).awaitTermination()
+        stream = live_kpis.raw_call_stream(spark, landing, max_files_per_trigger=1)
+        live_kpis.start_complete_table(
+            live_kpis.sla_alerts(stream), os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt_alerts")
+        ).awaitTermination()
+
+    land(range(3))
+    run()
+    land(range(3, 6))
+    run()
+    table = read_table(spark, folder, "cdr_raw")
+    view = live_kpis.live_kpi_view(table)
+    assert_same_rows(spark.read.parquet(os.path.join(scratch, "view")), view.columns, view.collect())
+    alerts = live_kpis.sla_alerts(table)
+    assert_same_rows(spark.read.parquet(os.path.join(scratch, "alerts")), alerts.columns, alerts.collect())
