@@ -82,7 +82,7 @@ def test_safe_csv_round_trip(spark, scratch):
     from callframe.sources import delimited
 
     # Made-up label with a quote, a line break and a zero-width space.
-    df = spark.createDataFrame([("a", 'X "q"\nY​'), ("b", None)], "k string, v string")
+    df = spark.createDataFrame([("a", 'X "q"\nY\u200b'), ("b", None)], "k string, v string")
     path = f"{scratch}/safe"
     delimited.write_safe_csv(df, path)
     back = {r.k: r.v for r in delimited.read_table_csv(spark, path).collect()}

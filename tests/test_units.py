@@ -119,7 +119,7 @@ def test_loader_null_words(spark):
 
 def test_sanitize_text(spark):
     # Made-up value with a quote, CR, LF and a zero-width space.
-    df = spark.createDataFrame([('"a"\r\nb​ ',), (None,), ("x\ty",)], "v string")
+    df = spark.createDataFrame([('"a"\r\nb\u200b ',), (None,), ("x\ty",)], "v string")
     out = [r.s for r in df.select(sanitize_text(F.col("v")).alias("s")).collect()]
     assert out == ["'a'  b", None, "x\ty"]
     again = spark.createDataFrame([(o,) for o in out], "v string").select(sanitize_text(F.col("v")).alias("s"))
