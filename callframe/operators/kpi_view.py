@@ -210,3 +210,10 @@ def kpi_rollup(view: DataFrame, by: Sequence[str], where: Column | None = None)
         ratio(F.col("_ring_total"), F.col("_qtd_ring")).alias("ring_medio"),
         ratio(F.col("_talk_total"), F.col("_qtd_talk")).alias("talk_medio"),
     )
+
+
+def create_kpi_view(spark, table: str, view: str) -> DataFrame:
+    """Create or replace the session view ``view``: the KPI view over catalog table ``table``."""
+    result = kpi_view(kpi_base(spark.table(table)))
+    result.createOrReplaceTempView(view)
+    return result

@@ -26,28 +26,27 @@ def _row_rank(df: DataFrame, seed: int) -> Column:
 def sample_rows(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement, fixed by ``seed``.
 
-    Rows are ranked by a seeded hash of their content (ties broken by the content itself),
-    and the ``n`` lowest ranks are kept: a uniform sample that does not depend on the
-    partitioning or on row order. One aggregate pass first counts rows under 62 nested
-    hash thresholds and picks the smallest one that still holds ``n`` rows, so the final
-    top-``n`` only sorts about ``n`` to ``2n`` candidates instead of ``n`` per partition.
+    Rows are ranked by a seeded 63-bit hash of their content (ties broken by the content
+    itself) and the ``n`` lowest ranks are kept: a uniform sample that depends neither on
+    the partitioning nor on row order. One aggregate pass first counts rows per bit length
+    of the rank (at most 64 groups); the smallest power of two that still has ``n`` ranks
+    below it becomes a filter, so the final top-``n`` sorts about ``n`` to ``2n``
+    candidates instead of ``n`` per partition.
     """
     rank = _row_rank(df, seed)
-    counts = df.select(rank.alias("_r")).agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.count_if(F.col("_r") < F.lit(1 << (63 - k))).alias(f"k{k}") for k in range(1, 63)],
-    ).first()
-    if counts["total"] <= n:
+    bit_length = F.when(rank == 0, F.lit(0)).otherwise(F.length(F.bin(rank)))
+    histogram = {r["bits"]: r["count"] for r in df.select(bit_length.alias("bits")).groupBy("bits").count().collect()}
+    if sum(histogram.values()) <= n:
         return df
-    threshold = None
-    for k in range(1, 63):
-        if counts[f"k{k}"] >= n:
-            threshold = 1 << (63 - k)
-        else:
+    below, threshold_bits = 0, 63
+    for bits in range(0, 64):
+        below += histogram.get(bits, 0)
+        if below >= n:
+            threshold_bits = bits
             break
     ranked = df.select("*", rank.alias("_rank"))
-    if threshold is not None:
-        ranked = ranked.filter(F.col("_rank") < F.lit(threshold))
+    if threshold_bits < 63:
+        ranked = ranked.filter(F.col("_rank") < F.lit(1 << threshold_bits))
     return ranked.orderBy("_rank", *df.columns).limit(n).drop("_rank")
 
 

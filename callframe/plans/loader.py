@@ -143,7 +143,7 @@ def load_bronze(
         write(loading.text_load_frame(loaded))
     stored = spark.table(table)
     if VIEW_INPUTS <= {c.upper() for c in stored.columns}:
-        view_ops.kpi_view(view_ops.kpi_base(stored)).createOrReplaceTempView(view)
+        view_ops.create_kpi_view(spark, table, view)
     source_rows = source.count()
     loaded_rows = stored.count()
     status = "ok" if source_rows == loaded_rows else "error"

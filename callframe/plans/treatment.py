@@ -11,6 +11,8 @@ Layout of a run folder::
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,15 +75,28 @@ def report_tables(calls: DataFrame, raw: DataFrame) -> dict[str, DataFrame]:
     return {name: order_report(name, tables[name]) for name in REPORT_TABLES}
 
 
+# Report tables are independent Spark jobs; this many are submitted at once.
+CONCURRENT_REPORT_JOBS = 4
+
+
 def publish_report(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write each report table to ``folder/<name>`` (one Parquet file each: they are
-    aggregates) and return a manifest: order, table name, rows and location."""
+    aggregates) and return a manifest: order, table name, rows and location.
+
+    The tables do not depend on each other, so their jobs are submitted from a few threads
+    and Spark runs them side by side.
+    """
+    paths = {name: f"{folder}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].coalesce(1).write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_REPORT_JOBS) as pool:
+        list(pool.map(write, tables))
     manifest = None
-    for order, (name, df) in enumerate(tables.items(), start=1):
-        path = f"{folder}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        entry = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("linhas")).select(
-            F.lit(order).alias("ordem"), F.lit(name).alias("tabela"), "linhas", F.lit(path).alias("caminho")
+    for order, name in enumerate(tables, start=1):
+        entry = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("linhas")).select(
+            F.lit(order).alias("ordem"), F.lit(name).alias("tabela"), "linhas", F.lit(paths[name]).alias("caminho")
         )
         manifest = entry if manifest is None else manifest.unionByName(entry)
     return manifest
@@ -117,8 +132,10 @@ def run_treatment(
     )
     records = delimited.stage_parquet(spark, records, paths["records"])
     calls = delimited.stage_parquet(spark, cleaning.treat_calls(records), paths["treated"])
-    delimited.write_treated_csv(calls, paths["treated_csv"])
-    publish_report(spark, report_tables(calls, records), paths["reports"]).collect()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        csv_done = pool.submit(delimited.write_treated_csv, calls, paths["treated_csv"])
+        publish_report(spark, report_tables(calls, records), paths["reports"]).collect()
+        csv_done.result()
     return paths
 
 
