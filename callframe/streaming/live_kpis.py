@@ -23,6 +23,18 @@ from callframe.schema import RAW_CDR_SCHEMA
 ALERT_MIN_CALLS = 30
 ALERT_SLA_15 = 0.80
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming aggregation state in RocksDB (off-heap, spilled to local disk and
+    checkpointed incrementally) unless the session already chose a state store other than
+    the default in-heap one. Applies to queries started afterwards with a new checkpoint."""
+    if spark.conf.get(STATE_STORE_KEY, HEAP_STATE_STORE) == HEAP_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
 
 def raw_call_stream(
     spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -59,7 +71,12 @@ def sla_alerts(raw: DataFrame, min_calls: int = ALERT_MIN_CALLS, target: float =
 def start_complete_table(
     result: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Run a streaming aggregate, rewriting ``out_path`` with the full result each trigger."""
+    """Run a streaming aggregate, rewriting ``out_path`` with the full result each trigger.
+
+    The state store is RocksDB unless the session picked another one (see
+    :func:`prefer_rocksdb_state`).
+    """
+    prefer_rocksdb_state(result.sparkSession)
 
     def publish(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(out_path)
