@@ -364,3 +364,49 @@ UNION ALL SELECT 'GERAL', 'Chamadas atendidas', ans, printf('%.1f%%', round_even
 UNION ALL SELECT 'TEMPOS', 'Wrap médio (s)', round_even(w, 2), '', '✓' FROM p
 UNION ALL SELECT 'SLA', 'SLA 15s (das atendidas)', s15, printf('%.1f%%', round_even(ps, 1)), CASE WHEN ps >= 80 THEN '✓' ELSE '⚠' END FROM p WHERE ans > 0
 """
+
+
+def _zscore_sql(x: str, over: str) -> str:
+    sd = f"STDDEV_POP({x}) OVER ({over})"
+    flat = f"{sd} IS NULL OR {sd} = 0 OR MIN({x}) OVER ({over}) = MAX({x}) OVER ({over})"
+    return f"CASE WHEN {flat} THEN 0.0 ELSE ({x} - AVG({x}) OVER ({over})) / {sd} END"
+
+
+def _anomalies_sql(key: str, min_points: int) -> str:
+    return f"""
+WITH k AS ({_call_kpis_sql(key)}),
+z AS (
+  SELECT *, {_zscore_sql('total_chamadas', '')} AS z_volume,
+    {_zscore_sql('taxa_atendimento', '')} AS z_taxa_atendimento,
+    COUNT(*) OVER () >= {min_points} AS enough
+  FROM k
+),
+f AS (
+  SELECT * EXCLUDE (enough),
+    enough AND COALESCE(abs(z_volume) >= 1.5, false) AS anomalia_volume,
+    enough AND COALESCE(z_taxa_atendimento <= -2.0, false) AS anomalia_taxa_atendimento
+  FROM z
+)
+SELECT *, anomalia_volume OR anomalia_taxa_atendimento AS flag_anomalia,
+  concat_ws(' ', CASE WHEN anomalia_volume THEN 'VOLUME_FORA_PADRAO;' END,
+    CASE WHEN anomalia_taxa_atendimento THEN 'TAXA_ATENDIMENTO_BAIXA;' END) AS motivo_anomalia
+FROM f
+"""
+
+
+ANOMALIES_BY_HOUR_SQL = _anomalies_sql("hora", 8)
+ANOMALIES_BY_GROUP_SQL = _anomalies_sql("ResourceGroupDesc", 0)
+
+ANOMALIES_BY_HOUR_GROUP_SQL = f"""
+WITH c AS (SELECT * FROM ({KPIS_BY_HOUR_GROUP_SQL}) AS cells WHERE total_chamadas >= 30),
+z AS (
+  SELECT *, {_zscore_sql('taxa_atendimento', 'PARTITION BY ResourceGroupDesc')} AS z_taxa_atendimento_no_grupo
+  FROM c
+)
+SELECT *, COALESCE(z_taxa_atendimento_no_grupo <= -2.0, false) AS anomalia_taxa_no_grupo FROM z
+"""
+
+ANOMALY_COUNTS_SQL = f"""
+SELECT (SELECT COUNT(*) FROM ({ANOMALIES_BY_HOUR_SQL}) AS h WHERE flag_anomalia) AS horas_com_anomalia,
+  (SELECT COUNT(*) FROM ({ANOMALIES_BY_GROUP_SQL}) AS g WHERE flag_anomalia) AS grupos_com_anomalia
+"""

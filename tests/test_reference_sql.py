@@ -23,6 +23,10 @@ CASES = {
     "quality_report": (calls.quality_report, calls.QUALITY_REPORT_SQL),
     "quality_alerts": (calls.quality_alerts, calls.QUALITY_ALERTS_SQL),
     "executive_summary": (calls.executive_summary, calls.EXECUTIVE_SUMMARY_SQL),
+    "anomalies_by_hour": (calls.anomalies_by_hour, calls.ANOMALIES_BY_HOUR_SQL),
+    "anomalies_by_group": (calls.anomalies_by_group, calls.ANOMALIES_BY_GROUP_SQL),
+    "anomalies_by_hour_group": (calls.anomalies_by_hour_group, calls.ANOMALIES_BY_HOUR_GROUP_SQL),
+    "anomaly_counts": (calls.anomaly_counts, calls.ANOMALY_COUNTS_SQL),
 }
 
 
