@@ -64,6 +64,15 @@ def _sla_ok(answered: Column, ring: Column, limit: int) -> Column:
     return F.when((answered == 1) & (ring <= F.lit(float(limit))), 1).otherwise(0)
 
 
+def _column(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df`` matched without regard to case (the warehouse upper-cases
+    names), so the view also resolves under a case-sensitive session."""
+    for c in df.columns:
+        if c.lower() == name.lower():
+            return df[c]
+    return F.col(name)
+
+
 def kpi_base(loaded: DataFrame) -> DataFrame:
     """Per-row base of the view over the loader's table (text or typed columns).
 
@@ -71,17 +80,21 @@ def kpi_base(loaded: DataFrame) -> DataFrame:
     and a negative one is NULL; both service-level flags are derived again from the ring
     time (stored flags are ignored). Labels are taken as stored.
     """
-    start = parse_strict_timestamp(F.col("CallStartDt").cast("string"))
-    answered = parse_whole_bigint(F.col("atendida").cast("string"))
-    ring = _non_negative(parse_decimal_number(F.col("ring_time_sec").cast("string")))
-    talk = _non_negative(parse_decimal_number(F.col("talk_time_sec").cast("string")))
-    duration = _non_negative(parse_decimal_number(F.col("call_duration_sec").cast("string")))
+
+    def text(name: str) -> Column:
+        return _column(loaded, name).cast("string")
+
+    start = parse_strict_timestamp(text("CallStartDt"))
+    answered = parse_whole_bigint(text("atendida"))
+    ring = _non_negative(parse_decimal_number(text("ring_time_sec")))
+    talk = _non_negative(parse_decimal_number(text("talk_time_sec")))
+    duration = _non_negative(parse_decimal_number(text("call_duration_sec")))
     return (
         loaded.select(
             F.to_date(start).alias("data"),
             F.hour(start).alias("hora"),
-            F.col("ResourceGroupDesc").cast("string").alias("ResourceGroupDesc"),
-            F.col("Disposition_Desc").cast("string").alias("Disposition_Desc"),
+            text("ResourceGroupDesc").alias("ResourceGroupDesc"),
+            text("Disposition_Desc").alias("Disposition_Desc"),
             answered.alias("atendida_i"),
             ring.alias("ring_time_sec_f"),
             talk.alias("talk_time_sec_f"),

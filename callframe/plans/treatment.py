@@ -79,9 +79,12 @@ def report_tables(calls: DataFrame, raw: DataFrame) -> dict[str, DataFrame]:
 CONCURRENT_REPORT_JOBS = 4
 
 
-def publish_report(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write each report table to ``folder/<name>`` (one Parquet file each: they are
-    aggregates) and return a manifest: order, table name, rows and location.
+def publish_report(
+    spark: SparkSession, tables: dict[str, DataFrame], folder: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Write each report table to ``folder/<name>`` (one file each: they are aggregates) as
+    Parquet or, with ``fmt="csv"``, as comma-separated text with a header; return a
+    manifest: order, table name, rows and location.
 
     The tables do not depend on each other, so their jobs are submitted from a few threads
     and Spark runs them side by side.
@@ -89,13 +92,22 @@ def publish_report(spark: SparkSession, tables: dict[str, DataFrame], folder: st
     paths = {name: f"{folder}/{name}" for name in tables}
 
     def write(name: str) -> None:
-        tables[name].coalesce(1).write.mode("overwrite").parquet(paths[name])
+        writer = tables[name].coalesce(1).write.mode("overwrite")
+        if fmt == "csv":
+            writer.option("header", True).option("escape", '"').csv(paths[name])
+        else:
+            writer.parquet(paths[name])
+
+    def read(name: str) -> DataFrame:
+        if fmt == "csv":
+            return spark.read.option("header", True).option("escape", '"').csv(paths[name])
+        return spark.read.parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=CONCURRENT_REPORT_JOBS) as pool:
         list(pool.map(write, tables))
     manifest = None
     for order, name in enumerate(tables, start=1):
-        entry = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("linhas")).select(
+        entry = read(name).agg(F.count(F.lit(1)).alias("linhas")).select(
             F.lit(order).alias("ordem"), F.lit(name).alias("tabela"), "linhas", F.lit(paths[name]).alias("caminho")
         )
         manifest = entry if manifest is None else manifest.unionByName(entry)

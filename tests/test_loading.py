@@ -87,3 +87,16 @@ def test_safe_csv_round_trip(spark, scratch):
     delimited.write_safe_csv(df, path)
     back = {r.k: r.v for r in delimited.read_table_csv(spark, path).collect()}
     assert back == {"a": "X 'q' Y", "b": None}
+
+
+def test_view_over_upper_case_table_in_case_sensitive_session(spark, scratch):
+    folder = tables("sf0.001")
+    source = read_table(spark, folder, "treated_export")
+    loader.load_bronze(spark, source, "bronze_test.cs_calls", scratch, view="vw_cs")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        got = view_ops.kpi_view(view_ops.kpi_base(spark.table("bronze_test.cs_calls")))
+        expected = loader.kpi_view(spark, folder)
+        assert_same_rows(got, expected.columns, expected.collect())
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")

@@ -102,3 +102,11 @@ def test_publish_report_manifest(spark):
 def test_quarantine_is_written(spark):
     got = exports.bad_line_quarantine(spark, tables("odd"))
     assert set(r.reason for r in got.collect()) <= {"INVALID_UTF8", "TOO_MANY_FIELDS"}
+
+
+def test_report_as_csv(spark, scratch):
+    calls_df = calls.treated_calls(spark, tables("sf0.001"))
+    raw = read_table(spark, tables("sf0.001"), "cdr_raw")
+    manifest = treatment.publish_report(spark, treatment.report_tables(calls_df, raw), scratch, fmt="csv")
+    rows = {r.tabela: r.linhas for r in manifest.collect()}
+    assert rows["qualidade_de_dados"] == 5 and rows["resumo_executivo"] in (3, 4)
