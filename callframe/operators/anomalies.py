@@ -34,6 +34,12 @@ def zscore(col: Column, window=None) -> Column:
     return F.when(flat, F.lit(0.0)).otherwise((x - F.avg(x).over(w)) / sd)
 
 
+def zscore_by(col: Column, by: str | list[str]) -> Column:
+    """:func:`zscore` within each group of ``by`` (whole-group frame)."""
+    keys = [by] if isinstance(by, str) else list(by)
+    return zscore(col, Window.partitionBy(*keys))
+
+
 def anomaly_reasons(volume_flag: Column, rate_flag: Column) -> Column:
     """Reason text: the volume and/or the rate reason joined by one space, else ''."""
     return F.concat_ws(" ", F.when(volume_flag, F.lit(VOLUME_REASON)), F.when(rate_flag, F.lit(RATE_REASON)))
@@ -97,7 +103,7 @@ def anomalies_by_hour_group(
     Cells with fewer than ``min_calls`` calls are dropped before scoring.
     """
     cells = min_volume(kpis_by_hour_group(calls), min_calls)
-    z = zscore(F.col("taxa_atendimento"), Window.partitionBy("ResourceGroupDesc"))
+    z = zscore_by(F.col("taxa_atendimento"), "ResourceGroupDesc")
     return cells.withColumn("z_taxa_atendimento_no_grupo", z).withColumn(
         "anomalia_taxa_no_grupo",
         F.coalesce(F.col("z_taxa_atendimento_no_grupo") <= F.lit(rate_z), F.lit(False)),

@@ -304,7 +304,7 @@ def duplicate_call_keys(keyed: DataFrame, fields: Sequence[str], file_col: str =
     )
     second = first.groupBy("chave_unica").agg(
         F.sum("n").alias("occurrences"),
-        F.count(F.lit(1)).alias("files"),
+        F.count(file_col).alias("files"),
         F.min("_lo1").alias("_lo1"),
         F.max("_hi1").alias("_hi1"),
         F.min("_lo2").alias("_lo2"),

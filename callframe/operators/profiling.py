@@ -62,6 +62,18 @@ def head_rows(df: DataFrame, order_by: Sequence[str], n: int = SAMPLE_SIZE) -> D
     return df.orderBy(*order_by).limit(n)
 
 
+def detect_kind(filled: Column, numeric: Column, dates: Column) -> Column:
+    """Kind of a text column from its counts: ``numeric`` when every non-NULL value is a
+    number, else ``datetime`` when more than 80% parse as timestamps, else ``string`` (also
+    when the column has no value)."""
+    return (
+        F.when(filled == 0, F.lit("string"))
+        .when(numeric == filled, F.lit("numeric"))
+        .when(dates > filled * F.lit(DATETIME_SHARE), F.lit("datetime"))
+        .otherwise(F.lit("string"))
+    )
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Profile text columns: detected kind, distinct values, NULLs, fill share, examples.
 
@@ -89,12 +101,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.array(*_examples(v)).alias("_candidates"),
     )
     filled = F.col("_rows") - F.col("valores_nulos")
-    kind = (
-        F.when(filled == 0, F.lit("string"))
-        .when(F.col("_numeric") == filled, F.lit("numeric"))
-        .when(F.col("_dates") > filled * F.lit(DATETIME_SHARE), F.lit("datetime"))
-        .otherwise(F.lit("string"))
-    )
+    kind = detect_kind(filled, F.col("_numeric"), F.col("_dates"))
     picked = F.slice(F.array_distinct(F.filter("_candidates", lambda x: x.isNotNull())), 1, EXAMPLES)
     examples = F.array_join(F.transform(picked, lambda x: F.substring(x, 1, EXAMPLE_WIDTH)), EXAMPLE_SEPARATOR)
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("coluna"))

@@ -139,3 +139,19 @@ def test_view_base_ring_rules(spark):
     )
     got = [(r.ring_time_sec_f, r.sla_15_ok) for r in kpi_base(df).collect()]
     assert got == [(None, 0), (None, 0), (15.0, 1)]
+
+
+def test_detect_kind_boundaries(spark):
+    from callframe.operators.profiling import detect_kind
+
+    # 10 values each: 8 dates (not more than 80%), 9 dates, 10 numbers, none.
+    rows = [(10, 0, 8), (10, 0, 9), (10, 10, 0), (0, 0, 0)]
+    df = spark.createDataFrame(rows, "filled long, numeric long, dates long")
+    kinds = [r.k for r in df.select(detect_kind(F.col("filled"), F.col("numeric"), F.col("dates")).alias("k")).collect()]
+    assert kinds == ["string", "datetime", "numeric", "string"]
+
+
+def test_zscore_by_group(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), ("b", 5.0)], "g string, v double")
+    got = {(r.g, r.v): r.z for r in df.select("g", "v", anomalies.zscore_by(F.col("v"), "g").alias("z")).collect()}
+    assert got == {("a", 1.0): -1.0, ("a", 3.0): 1.0, ("b", 5.0): 0.0}
