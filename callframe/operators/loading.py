@@ -78,6 +78,24 @@ def _non_zero_fraction(c: Column) -> Column:
     return c.rlike(r"\.\d*[1-9]")
 
 
+# Facts about one text value, OR-ed together per column during inference.
+_PRESENT, _NOT_DECIMAL, _FRACTION, _TOO_BIG, _NOT_DATE = 1, 2, 4, 8, 16
+
+
+def _cell_facts(v: Column) -> Column:
+    """Bit set of facts about one value (0 for NULL)."""
+    decimal = is_decimal_text(v)
+    is_date = parse_strict_timestamp(v, DATE_OR_TIMESTAMP_PATTERN).isNotNull()
+    facts = (
+        F.lit(_PRESENT)
+        + F.when(decimal, F.lit(0)).otherwise(F.lit(_NOT_DECIMAL))
+        + F.when(decimal & _non_zero_fraction(v), F.lit(_FRACTION)).otherwise(F.lit(0))
+        + F.when(decimal & _too_big(v), F.lit(_TOO_BIG)).otherwise(F.lit(0))
+        + F.when(is_date, F.lit(0)).otherwise(F.lit(_NOT_DATE))
+    )
+    return F.when(v.isNotNull(), facts).otherwise(F.lit(0))
+
+
 def infer_types(
     df: DataFrame, forced_text: Iterable[str] = FORCED_TEXT_FRAGMENTS
 ) -> list[tuple[int, str, str]]:
@@ -87,30 +105,22 @@ def infer_types(
     STRING; all decimal numbers is FLOAT64 when any has a non-zero fraction, else STRING
     when any magnitude exceeds int64, else INT64; all dates or timestamps is DATETIME;
     otherwise STRING. Returns ``(position, column_name, inferred_type)``.
+
+    One aggregate pass: each value becomes a small bit set of facts and the sets are
+    OR-ed per column (one fixed-width buffer per column, combined map-side).
     """
     cols = df.columns
     names = normalized_names(cols)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("string")
-        present = v.isNotNull()
-        decimal = is_decimal_text(v)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.count_if(present & ~decimal).alias(f"nd{i}"),
-            F.count_if(decimal & _non_zero_fraction(v)).alias(f"fr{i}"),
-            F.count_if(decimal & _too_big(v)).alias(f"bg{i}"),
-            F.count_if(present & parse_strict_timestamp(v, DATE_OR_TIMESTAMP_PATTERN).isNull()).alias(f"ndt{i}"),
-        ]
-    stats = df.agg(*aggs).first()
+    facts = df.agg(*[F.bit_or(_cell_facts(F.col(c).cast("string"))).alias(f"f{i}") for i, c in enumerate(cols)]).first()
     fragments = tuple(forced_text)
     out = []
     for i, name in enumerate(names):
-        if any(f in name for f in fragments) or stats[f"n{i}"] == 0:
+        seen = facts[f"f{i}"] or 0
+        if any(f in name for f in fragments) or not seen & _PRESENT:
             kind = "STRING"
-        elif stats[f"nd{i}"] == 0:
-            kind = "FLOAT64" if stats[f"fr{i}"] > 0 else ("STRING" if stats[f"bg{i}"] > 0 else "INT64")
-        elif stats[f"ndt{i}"] == 0:
+        elif not seen & _NOT_DECIMAL:
+            kind = "FLOAT64" if seen & _FRACTION else ("STRING" if seen & _TOO_BIG else "INT64")
+        elif not seen & _NOT_DATE:
             kind = "DATETIME"
         else:
             kind = "STRING"
