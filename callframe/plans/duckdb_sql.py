@@ -1,4 +1,4 @@
-"""Fragments for the reference SQL constants (DuckDB dialect).
+"""Fragments for the checking SQL constants (DuckDB dialect).
 
 They restate the cleaning rules in plain SQL over the raw tables, so that a query can be
 checked against an independent engine.

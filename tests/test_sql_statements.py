@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement gives the same rows as DuckDB running it."""
+"""Each query with a checking SQL statement gives the same rows as DuckDB running it."""
 
 import pytest
 
@@ -32,7 +32,7 @@ CASES = {
 
 @pytest.mark.parametrize("table_set", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, table_set):
+def test_matches_checking_sql(spark, name, table_set):
     query, sql = CASES[name]
     folder = tables(table_set)
     cols, rows = duck_rows(sql, folder)
