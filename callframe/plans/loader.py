@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,7 +110,8 @@ def load_bronze(
     replaced. The KPI view ``view`` is then (re)created over the table (when it has the
     view's input columns), an audit row is
     appended to ``location/_load_audit``, and the call raises if the loaded row count does
-    not match the source.
+    not match the source. Each load writes its data to a new folder under
+    ``location/<table name>/`` and then points the catalog table at it.
     """
     started = time.monotonic()
     loaded = view_ops.loader_nulls(source)
@@ -123,10 +125,14 @@ def load_bronze(
     database, _, name = table.rpartition(".")
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/{database}.db'")
-    path = f"{location}/{name}"
 
     def write(frame: DataFrame) -> None:
-        frame.write.mode("overwrite").option("path", path).saveAsTable(table)
+        # The new data goes to a folder of its own first; only when it is complete does the
+        # catalog entry move to it, so a failed load leaves the previous table readable.
+        path = f"{location}/{name}/load-{uuid.uuid4().hex}"
+        frame.write.mode("errorifexists").parquet(path)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=path, source="parquet")
 
     mode, error = "typed", ""
     if violations:

@@ -100,3 +100,15 @@ def test_view_over_upper_case_table_in_case_sensitive_session(spark, scratch):
         assert_same_rows(got, expected.columns, expected.collect())
     finally:
         spark.conf.set("spark.sql.caseSensitive", "false")
+
+
+def test_failed_load_keeps_previous_table(spark, scratch):
+    folder = tables("sf0.001")
+    source = read_table(spark, folder, "treated_export")
+    loader.load_bronze(spark, source, "bronze_test.kept", scratch, view="vw_kept")
+    before = spark.table("bronze_test.kept").count()
+    types = loading.infer_types(view_ops.loader_nulls(source)) + [(24, "BOOM", "STRING")]
+    broken = source.withColumn("boom", F.when(F.col("chave_unica").isNotNull(), F.raise_error(F.lit("disk full"))))
+    with pytest.raises(Exception):
+        loader.load_bronze(spark, broken, "bronze_test.kept", scratch, view="vw_kept", types=types)
+    assert spark.table("bronze_test.kept").count() == before
