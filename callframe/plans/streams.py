@@ -33,22 +33,24 @@ def incremental_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest.ingested_calls(spark, f"{folder}/treated")
 
 
+def _live_table(spark: SparkSession, result: DataFrame, label: str) -> DataFrame:
+    folder = run_folder(spark, label)
+    table = f"{label.replace('-', '_')}_{folder.rsplit('/', 1)[-1]}"
+    query = live_kpis.start_complete_table(result, f"{folder}/versions", f"{folder}/checkpoint", table=table)
+    query.awaitTermination()
+    return spark.table(table)
+
+
 def kpi_view_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPI view kept current over the stream of raw rows; returns the final view."""
-    folder = run_folder(spark, "kpi-stream")
     raw = live_kpis.raw_call_stream(spark, tables_dir, glob="cdr_raw.parquet")
-    query = live_kpis.start_complete_table(live_kpis.live_kpi_view(raw), f"{folder}/view", f"{folder}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{folder}/view")
+    return _live_table(spark, live_kpis.live_kpi_view(raw), "kpi-stream")
 
 
 def sla_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Service-level alerts kept current over the stream of raw rows; returns the final set."""
-    folder = run_folder(spark, "sla-alerts")
     raw = live_kpis.raw_call_stream(spark, tables_dir, glob="cdr_raw.parquet")
-    query = live_kpis.start_complete_table(live_kpis.sla_alerts(raw), f"{folder}/alerts", f"{folder}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{folder}/alerts")
+    return _live_table(spark, live_kpis.sla_alerts(raw), "sla-alerts")
 
 
 def reprocess_day(spark: SparkSession, tables_dir: str, day: str = REPROCESS_DAY) -> DataFrame:

@@ -69,17 +69,33 @@ def sla_alerts(raw: DataFrame, min_calls: int = ALERT_MIN_CALLS, target: float =
 
 
 def start_complete_table(
-    result: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
+    result: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate, rewriting ``out_path`` with the full result each trigger.
+    """Run a streaming aggregate and publish its full result at each trigger.
 
-    The state store is RocksDB unless the session picked another one (see
+    With ``table``, each trigger writes its result to ``out_path/batch-<n>`` (a replayed
+    batch rewrites only its own folder) and then points catalog table ``table`` at it, so
+    readers of the table always see one complete result. Without it, ``out_path`` itself is
+    rewritten. The state store is RocksDB unless the session picked another one (see
     :func:`prefer_rocksdb_state`).
     """
     prefer_rocksdb_state(result.sparkSession)
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out_path)
+        if table is None:
+            df.write.mode("overwrite").parquet(out_path)
+            return
+        path = f"{out_path}/batch-{batch_id:012d}"
+        df.write.mode("overwrite").parquet(path)
+        spark = df.sparkSession
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        else:
+            spark.catalog.createTable(table, path=path, source="parquet")
 
     writer = (
         result.writeStream.outputMode("complete")

@@ -114,3 +114,21 @@ def test_live_streams_resume_after_stop(spark, scratch):
     assert_same_rows(spark.read.parquet(os.path.join(scratch, "view")), view.columns, view.collect())
     alerts = live_kpis.sla_alerts(table)
     assert_same_rows(spark.read.parquet(os.path.join(scratch, "alerts")), alerts.columns, alerts.collect())
+
+
+def test_live_table_versions_switch_behind_catalog_table(spark, scratch):
+    folder = tables("sf0.001")
+    landing = os.path.join(scratch, "raw")
+    os.makedirs(landing)
+    raw = pq.read_table(f"{folder}/cdr_raw.parquet")
+    step = raw.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(raw.slice(i * step, step), os.path.join(landing, f"part-{i}.parquet"))
+    stream = live_kpis.raw_call_stream(spark, landing, max_files_per_trigger=1)
+    live_kpis.start_complete_table(
+        live_kpis.live_kpi_view(stream), os.path.join(scratch, "versions"), os.path.join(scratch, "ckpt"),
+        table="live_view_test",
+    ).awaitTermination()
+    assert len(os.listdir(os.path.join(scratch, "versions"))) == 3
+    expected = live_kpis.live_kpi_view(read_table(spark, folder, "cdr_raw"))
+    assert_same_rows(spark.table("live_view_test"), expected.columns, expected.collect())
