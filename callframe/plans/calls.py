@@ -255,10 +255,14 @@ def duplicate_call_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi_ops.duplicate_call_keys(calls, _RAW_COPIES, file_col="src_file")
 
 
+_RAW_WITH_COPIES_SQL = (
+    "(SELECT *, " + ", ".join(f"{c} AS raw_{c}" for c in EXPORT_FIELDS) + " FROM cdr_raw) AS r"
+)
+
 DUPLICATE_CALL_KEYS_SQL = f"""
-WITH t AS ({treated_calls_sql(extra=["src_file"] + [f"raw_{c}" for c in EXPORT_FIELDS]).replace("FROM cdr_raw", "FROM (SELECT *, " + ", ".join(f"{c} AS raw_{c}" for c in EXPORT_FIELDS) + " FROM cdr_raw) AS r")})
+WITH t AS ({treated_calls_sql(source=_RAW_WITH_COPIES_SQL, extra=["src_file", *_RAW_COPIES])})
 SELECT chave_unica, COUNT(*) AS occurrences, COUNT(DISTINCT src_file) AS files,
-  COUNT(DISTINCT ({", ".join(f"raw_{c}" for c in EXPORT_FIELDS)})) = 1 AS identical_rows
+  COUNT(DISTINCT ({", ".join(_RAW_COPIES)})) = 1 AS identical_rows
 FROM t GROUP BY chave_unica HAVING COUNT(*) > 1
 """
 
