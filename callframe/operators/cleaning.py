@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callframe.functions import (
     CLEANING_NULL_TOKENS,
-    null_cell,
+    null_cells,
     parse_strict_timestamp,
     parse_whole_bigint,
     strip_ws,
@@ -55,10 +55,7 @@ def normalize_nulls(
     tokens: Iterable[str] = CLEANING_NULL_TOKENS,
 ) -> DataFrame:
     """Turn whole-cell null tokens of ``columns`` into NULL, in one projection."""
-    wanted, toks = set(columns), list(tokens)
-    return df.select(
-        *[null_cell(F.col(c), toks).alias(c) if c in wanted else F.col(c) for c in df.columns]
-    )
+    return null_cells(df, columns, tokens)
 
 
 def require_start(df: DataFrame, tokens: Iterable[str] = CLEANING_NULL_TOKENS) -> DataFrame:

@@ -155,3 +155,13 @@ def test_zscore_by_group(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), ("b", 5.0)], "g string, v double")
     got = {(r.g, r.v): r.z for r in df.select("g", "v", anomalies.zscore_by(F.col("v"), "g").alias("z")).collect()}
     assert got == {("a", 1.0): -1.0, ("a", 3.0): 1.0, ("b", 5.0): 0.0}
+
+
+def test_union_batches_and_empty_rows(spark):
+    from callframe.operators import cleaning
+
+    a = spark.createDataFrame([("1", None)], "x string, y string")
+    b = spark.createDataFrame([(None, None), ("1", None)], "x string, y string")
+    both = cleaning.union_batches([a, b])
+    assert both.count() == 3
+    assert cleaning.drop_empty_rows(both, ["x", "y"]).count() == 2
