@@ -137,6 +137,8 @@ def run_treatment(
         "reports": f"{folder}/reports",
     }
     audit = delimited.stage_parquet(spark, lines_src.file_audit(lines), paths["file_audit"])
+    if audit.filter(F.col("readable")).isEmpty():
+        raise RuntimeError("no export file could be read: the input has no readable file")
     unreadable = audit.filter(~F.col("readable"))
     split = lines_src.unreadable_file_filter(lines, max_inline_files, unreadable=unreadable)
     records = lines_src.records_of(lines_src.decode_lines(split(lines, True))).select(

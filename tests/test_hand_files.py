@@ -106,3 +106,11 @@ def test_no_readable_file_fails(spark, tmp_path):
     bad = lines_src.read_export_files(spark, str(tmp_path))
     with pytest.raises(Exception, match="no export file could be read"):
         lines_src.file_audit(bad).collect()
+
+
+def test_treatment_job_fails_without_any_file(spark, tmp_path):
+    from callframe.plans import treatment
+
+    empty = spark.createDataFrame([], "file_name string, line_no int, raw binary, landed_at timestamp_ntz")
+    with pytest.raises(RuntimeError, match="no readable file"):
+        treatment.run_treatment(spark, empty, str(tmp_path / "run"))
