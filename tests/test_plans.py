@@ -54,3 +54,15 @@ def test_anomaly_counts_match_flag_tables(spark):
     hours = calls.anomalies_by_hour(spark, folder).filter("flag_anomalia").count()
     groups = calls.anomalies_by_group(spark, folder).filter("flag_anomalia").count()
     assert (counts.horas_com_anomalia, counts.grupos_com_anomalia) == (hours, groups)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_every_shuffle_moves_aggregated_rows(spark, name):
+    """Call rows are never shuffled raw: each hash exchange sits on an aggregate, so a hot
+    key (a third of all rows) reaches its reducer already combined per map task."""
+    plan = physical_plan(QUERIES[name](spark, tables("sf0.001"))).splitlines()
+    for i, line in enumerate(plan):
+        if "Exchange hashpartitioning" in line or "Exchange SinglePartition" in line:
+            below = (p for p in plan[i + 1:] if p.strip())
+            child = next(p for p in below if not any(k in p for k in ("Project [", "Filter ", "Sort [")))
+            assert "Aggregate" in child or "Window" in child, f"{name}: raw rows shuffled\n" + "\n".join(plan)
