@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -34,6 +35,7 @@ WAREHOUSE_TYPES: dict[str, DataType] = {
     "INT64": LongType(),
     "FLOAT64": DoubleType(),
     "DATETIME": TimestampNTZType(),
+    "DATE": DateType(),
 }
 
 
@@ -79,32 +81,35 @@ def _non_zero_fraction(c: Column) -> Column:
 
 
 # Facts about one text value, OR-ed together per column during inference.
-_PRESENT, _NOT_DECIMAL, _FRACTION, _TOO_BIG, _NOT_DATE = 1, 2, 4, 8, 16
+_PRESENT, _NOT_DECIMAL, _FRACTION, _TOO_BIG, _NOT_DATE, _NOT_MIDNIGHT = 1, 2, 4, 8, 16, 32
 
 
 def _cell_facts(v: Column) -> Column:
     """Bit set of facts about one value (0 for NULL)."""
     decimal = is_decimal_text(v)
-    is_date = parse_strict_timestamp(v, DATE_OR_TIMESTAMP_PATTERN).isNotNull()
+    parsed = parse_strict_timestamp(v, DATE_OR_TIMESTAMP_PATTERN)
+    midnight = parsed == F.to_timestamp_ntz(F.to_date(parsed))
     facts = (
         F.lit(_PRESENT)
         + F.when(decimal, F.lit(0)).otherwise(F.lit(_NOT_DECIMAL))
         + F.when(decimal & _non_zero_fraction(v), F.lit(_FRACTION)).otherwise(F.lit(0))
         + F.when(decimal & _too_big(v), F.lit(_TOO_BIG)).otherwise(F.lit(0))
-        + F.when(is_date, F.lit(0)).otherwise(F.lit(_NOT_DATE))
+        + F.when(parsed.isNotNull(), F.lit(0)).otherwise(F.lit(_NOT_DATE))
+        + F.when(midnight, F.lit(0)).otherwise(F.lit(_NOT_MIDNIGHT))
     )
     return F.when(v.isNotNull(), facts).otherwise(F.lit(0))
 
 
 def infer_types(
-    df: DataFrame, forced_text: Iterable[str] = FORCED_TEXT_FRAGMENTS
+    df: DataFrame, forced_text: Iterable[str] = FORCED_TEXT_FRAGMENTS, detect_dates: bool = False
 ) -> list[tuple[int, str, str]]:
     """Infer a warehouse type per column from all of its (null-normalised) text values.
 
     First matching rule: a name containing a forced-text fragment is STRING; no value is
     STRING; all decimal numbers is FLOAT64 when any has a non-zero fraction, else STRING
     when any magnitude exceeds int64, else INT64; all dates or timestamps is DATETIME;
-    otherwise STRING. Returns ``(position, column_name, inferred_type)``.
+    otherwise STRING. With ``detect_dates``, an all-date column whose values are all exactly
+    midnight is DATE instead of DATETIME. Returns ``(position, column_name, inferred_type)``.
 
     One aggregate pass: each value becomes a small bit set of facts and the sets are
     OR-ed per column (one fixed-width buffer per column, combined map-side).
@@ -121,7 +126,7 @@ def infer_types(
         elif not seen & _NOT_DECIMAL:
             kind = "FLOAT64" if seen & _FRACTION else ("STRING" if seen & _TOO_BIG else "INT64")
         elif not seen & _NOT_DATE:
-            kind = "DATETIME"
+            kind = "DATE" if detect_dates and not seen & _NOT_MIDNIGHT else "DATETIME"
         else:
             kind = "STRING"
         out.append((i + 1, name, kind))
@@ -144,6 +149,8 @@ def convert(c: Column, kind: str) -> Column:
         return F.when(is_decimal_text(text), text.try_cast("double"))
     if kind == "DATETIME":
         return parse_strict_timestamp(text, DATE_OR_TIMESTAMP_PATTERN)
+    if kind == "DATE":
+        return F.to_date(parse_strict_timestamp(text, DATE_OR_TIMESTAMP_PATTERN))
     return text
 
 

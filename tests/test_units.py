@@ -165,3 +165,15 @@ def test_union_batches_and_empty_rows(spark):
     both = cleaning.union_batches([a, b])
     assert both.count() == 3
     assert cleaning.drop_empty_rows(both, ["x", "y"]).count() == 2
+
+
+def test_date_detection_is_optional(spark):
+    df = loader_nulls(spark.createDataFrame([("2025-07-29",), ("2025-07-30 00:00:00",)], "d string"))
+    assert loading.infer_types(df)[0][2] == "DATETIME"
+    assert loading.infer_types(df, detect_dates=True)[0][2] == "DATE"
+    later = loader_nulls(spark.createDataFrame([("2025-07-29",), ("2025-07-30 00:00:01",)], "d string"))
+    assert loading.infer_types(later, detect_dates=True)[0][2] == "DATETIME"
+    typed = loading.apply_types(df, loading.infer_types(df, detect_dates=True))
+    assert dict(typed.dtypes)["D"] == "date" and typed.schema == loading.build_schema(
+        loading.infer_types(df, detect_dates=True)
+    )
