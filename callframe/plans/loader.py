@@ -99,12 +99,16 @@ def load_bronze(
     types: list[tuple[int, str, str]] | None = None,
     infer_rows: int | None = None,
     infer_order: tuple[str, ...] = ("chave_unica",),
+    forced_text: tuple[str, ...] = loading.FORCED_TEXT_FRAGMENTS,
+    detect_dates: bool = False,
 ) -> DataFrame:
     """Load the loader's text input into catalog table ``table`` stored under ``location``.
 
     Loader null words become NULL; column names and types are those inferred from all rows
-    (or ``types``, or the first ``infer_rows`` rows in ``infer_order``). The typed load is
-    used unless an INT64 column holds a fractional or
+    (or ``types``, or the first ``infer_rows`` rows in ``infer_order``); columns whose names
+    contain a ``forced_text`` fragment stay text, and ``detect_dates`` lets all-midnight
+    date columns load as DATE. The typed load is used unless an INT64 column holds a
+    fractional or
     out-of-range number, or the typed write raises; then every column is loaded as
     sanitised text. The decision is taken once for the whole table, before anything is
     replaced. The KPI view ``view`` is then (re)created over the table (when it has the
@@ -116,11 +120,12 @@ def load_bronze(
     started = time.monotonic()
     loaded = view_ops.loader_nulls(source)
     if types is None and infer_rows is None:
-        types = loading.infer_types(loaded)
+        types = loading.infer_types(loaded, forced_text, detect_dates)
         violations = 0
     else:
         if types is None:
-            types = loading.infer_types(profiling.head_rows(loaded, list(infer_order), infer_rows))
+            head = profiling.head_rows(loaded, list(infer_order), infer_rows)
+            types = loading.infer_types(head, forced_text, detect_dates)
         violations = loading.int64_violations(loaded, types)
     database, _, name = table.rpartition(".")
     if database:
