@@ -104,18 +104,20 @@ def load_bronze(
 ) -> DataFrame:
     """Load the loader's text input into catalog table ``table`` stored under ``location``.
 
-    Loader null words become NULL; column names and types are those inferred from all rows
-    (or ``types``, or the first ``infer_rows`` rows in ``infer_order``); columns whose names
-    contain a ``forced_text`` fragment stay text, and ``detect_dates`` lets all-midnight
-    date columns load as DATE. The typed load is used unless an INT64 column holds a
-    fractional or
-    out-of-range number, or the typed write raises; then every column is loaded as
-    sanitised text. The decision is taken once for the whole table, before anything is
-    replaced. The KPI view ``view`` is then (re)created over the table (when it has the
-    view's input columns), an audit row is
-    appended to ``location/_load_audit``, and the call raises if the loaded row count does
-    not match the source. Each load writes its data to a new folder under
-    ``location/<table name>/`` and then points the catalog table at it.
+    Loader null words become NULL. Column names are the warehouse names; types are inferred
+    from all rows (or given as ``types``, or inferred from the first ``infer_rows`` rows in
+    ``infer_order``). Columns whose names contain a ``forced_text`` fragment stay text, and
+    ``detect_dates`` lets all-midnight date columns load as DATE.
+
+    The typed load is used unless an INT64 column holds a fractional or out-of-range number,
+    or the typed write raises; then every column is loaded as sanitised text. The decision
+    is taken once for the whole table. Each load writes its data to a new folder under
+    ``location/<table name>/`` and only then points the catalog table at it, so a failed
+    load leaves the previous table readable.
+
+    The KPI view ``view`` is then (re)created over the table (when it has the view's input
+    columns), an audit row is appended to ``location/_load_audit``, and the call raises if
+    the loaded row count does not match the source. Returns the audit row.
     """
     started = time.monotonic()
     loaded = view_ops.loader_nulls(source)
