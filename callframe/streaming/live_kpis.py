@@ -4,9 +4,9 @@ Rows are treated as they arrive (stateless projections) and aggregated with Stru
 Streaming state keyed by date, hour and labels. There is deliberately no watermark: a late
 row, however late, still counts in the date and hour of its own start, so no row is ever
 dropped for lateness. State is bounded by the number of (date, hour, label) cells, not by
-the number of calls; for very many labels use the RocksDB state store provider. Each
-trigger rewrites the complete current result; the checkpoint makes a restart resume
-without double counting.
+the number of calls, and is kept in RocksDB unless the session chose another store. Each
+trigger publishes the complete current result, optionally as a new version behind a
+catalog table; the checkpoint makes a restart resume without double counting.
 """
 
 from __future__ import annotations
