@@ -195,18 +195,21 @@ def file_audit(lines: DataFrame, fail_when_none_readable: bool = True) -> DataFr
     return audit.withColumn("_guard", guard).filter(F.col("_guard")).drop("_guard")
 
 
-def read_export_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+def read_export_files(
+    spark: SparkSession, folder: str, glob: str = "*.csv", recursive: bool = True
+) -> DataFrame:
     """Read a folder of export files into the export-lines layout (one row per line).
 
     Each file is read whole (hourly exports are small) and split on LF; a trailing CR is
     removed and the empty piece after a final terminator is dropped. Splitting goes through
     ISO-8859-1, which maps every byte to one character and back, so ``raw`` keeps the exact
     bytes even for a file that is not valid UTF-8. ``landed_at`` is the file's modification
-    time.
+    time. With ``recursive``, files in subfolders (one per dialer, say) are read too.
     """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", recursive)
         .load(folder)
         .select(
             F.col("path").alias("file_name"),

@@ -40,7 +40,8 @@ def none_last(row):
 def lines(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("exports")
     (folder / "08.csv").write_bytes(b"\xef\xbb\xbf" + FILE_08.encode())
-    (folder / "09.csv").write_bytes(FILE_09.encode())
+    (folder / "dialer001").mkdir()
+    (folder / "dialer001" / "09.csv").write_bytes(FILE_09.encode())
     (folder / "10.csv").write_bytes(b"2025-07-29 10:00:00.000;1;1\xe7\xe3\n")
     (folder / "notes.txt").write_bytes(b"ignored")
     return lines_src.read_export_files(spark, str(folder)).cache()
