@@ -21,6 +21,7 @@ from callframe.functions import (
     parse_whole_bigint,
     ratio,
 )
+from callframe.functions.parsing import NUMBER_PATTERN, TIMESTAMP_PATTERN, WHOLE_NUMBER_PATTERN
 
 VIEW_KEYS: tuple[str, ...] = ("data", "hora", "ResourceGroupDesc", "Disposition_Desc")
 
@@ -225,8 +226,70 @@ def kpi_rollup(view: DataFrame, by: Sequence[str], where: Column | None = None)
     )
 
 
-def create_kpi_view(spark, table: str, view: str) -> DataFrame:
-    """Create or replace the session view ``view``: the KPI view over catalog table ``table``."""
+def _number_sql(name: str) -> str:
+    text = f"CAST({name} AS STRING)"
+    number = f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({text} AS DOUBLE) END"
+    return f"CASE WHEN {number} >= 0 THEN {number} END"
+
+
+def kpi_view_sql(table: str) -> str:
+    """The KPI view over ``table`` as Spark SQL text, for a view stored in the catalog.
+
+    It states the same rules as ``kpi_view(kpi_base(...))``: strict start time, numbers
+    read leniently and negative ones NULL, both service-level flags derived again.
+    """
+    start = "CAST(CallStartDt AS STRING)"
+    answered = "CAST(atendida AS STRING)"
+    return f"""
+SELECT data, hora, ResourceGroupDesc, Disposition_Desc,
+  COUNT(*) AS total_chamadas,
+  SUM(atendida_i) AS atendidas,
+  COUNT(*) - SUM(atendida_i) AS nao_atendidas,
+  try_divide(CAST(SUM(atendida_i) AS DOUBLE), CAST(NULLIF(COUNT(*), 0) AS DOUBLE)) AS taxa_atendimento,
+  SUM(sla_30_ok) AS sla_30_total,
+  SUM(sla_15_ok) AS sla_15_total,
+  try_divide(CAST(SUM(sla_15_ok) AS DOUBLE), CAST(NULLIF(SUM(atendida_i), 0) AS DOUBLE)) AS sla_15_rate,
+  try_divide(CAST(SUM(sla_30_ok) AS DOUBLE), CAST(NULLIF(SUM(atendida_i), 0) AS DOUBLE)) AS sla_30_rate,
+  SUM(ring_time_sec_f) AS ring_total,
+  COUNT(ring_time_sec_f) AS qtd_ring,
+  SUM(talk_time_sec_f) AS talk_total,
+  COUNT(talk_time_sec_f) AS qtd_talk,
+  AVG(ring_time_sec_f) AS ring_medio,
+  AVG(talk_time_sec_f) AS talk_medio,
+  AVG(call_duration_sec_f) AS duracao_media
+FROM (
+  SELECT *,
+    CASE WHEN atendida_i = 1 AND ring_time_sec_f <= 15 THEN 1 ELSE 0 END AS sla_15_ok,
+    CASE WHEN atendida_i = 1 AND ring_time_sec_f <= 30 THEN 1 ELSE 0 END AS sla_30_ok
+  FROM (
+    SELECT to_date(ts) AS data, hour(ts) AS hora,
+      CAST(ResourceGroupDesc AS STRING) AS ResourceGroupDesc,
+      CAST(Disposition_Desc AS STRING) AS Disposition_Desc,
+      CASE WHEN {answered} RLIKE r'{WHOLE_NUMBER_PATTERN}'
+        THEN try_cast(substring_index({answered}, '.', 1) AS BIGINT) END AS atendida_i,
+      {_number_sql("ring_time_sec")} AS ring_time_sec_f,
+      {_number_sql("talk_time_sec")} AS talk_time_sec_f,
+      {_number_sql("call_duration_sec")} AS call_duration_sec_f
+    FROM (
+      SELECT *, CASE WHEN {start} RLIKE r'{TIMESTAMP_PATTERN}' THEN try_cast({start} AS TIMESTAMP_NTZ) END AS ts
+      FROM {table}
+    ) AS typed
+  ) AS base
+) AS flagged
+GROUP BY data, hora, ResourceGroupDesc, Disposition_Desc
+"""
+
+
+def create_kpi_view(spark, table: str, view: str, persistent: bool = False) -> DataFrame:
+    """Create or replace ``view``: the KPI view over catalog table ``table``.
+
+    By default a session view built from :func:`kpi_view`; with ``persistent`` a catalog
+    view stored as SQL text (:func:`kpi_view_sql`), visible to other sessions and SQL
+    clients of the same metastore.
+    """
+    if persistent:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {kpi_view_sql(table)}")
+        return spark.table(view)
     result = kpi_view(kpi_base(spark.table(table)))
     result.createOrReplaceTempView(view)
     return result

@@ -101,6 +101,7 @@ def load_bronze(
     infer_order: tuple[str, ...] = ("chave_unica",),
     forced_text: tuple[str, ...] = loading.FORCED_TEXT_FRAGMENTS,
     detect_dates: bool = False,
+    persistent_view: bool = False,
 ) -> DataFrame:
     """Load the loader's text input into catalog table ``table`` stored under ``location``.
 
@@ -115,8 +116,8 @@ def load_bronze(
     ``location/<table name>/`` and only then points the catalog table at it, so a failed
     load leaves the previous table readable.
 
-    The KPI view ``view`` is then (re)created over the table (when it has the view's input
-    columns), an audit row is appended to ``location/_load_audit``, and the call raises if
+    The KPI view ``view`` is then (re)created over the table when it has the view's input
+    columns (as a catalog view stored as SQL with ``persistent_view``), an audit row is appended to ``location/_load_audit``, and the call raises if
     the loaded row count does not match the source. Returns the audit row.
     """
     started = time.monotonic()
@@ -156,7 +157,7 @@ def load_bronze(
         write(loading.text_load_frame(loaded))
     stored = spark.table(table)
     if VIEW_INPUTS <= {c.upper() for c in stored.columns}:
-        view_ops.create_kpi_view(spark, table, view)
+        view_ops.create_kpi_view(spark, table, view, persistent=persistent_view)
     source_rows = source.count()
     loaded_rows = stored.count()
     status = "ok" if source_rows == loaded_rows else "error"

@@ -112,3 +112,18 @@ def test_failed_load_keeps_previous_table(spark, scratch):
     with pytest.raises(Exception):
         loader.load_bronze(spark, broken, "bronze_test.kept", scratch, view="vw_kept", types=types)
     assert spark.table("bronze_test.kept").count() == before
+
+
+def test_persistent_view_equals_session_view(spark, scratch):
+    folder = tables("odd")
+    source = read_table(spark, folder, "treated_export")
+    loader.load_bronze(spark, source, "bronze_test.pv_calls", scratch, view="vw_pv_session")
+    persisted = view_ops.create_kpi_view(spark, "bronze_test.pv_calls", "bronze_test.vw_pv", persistent=True)
+    session = spark.table("vw_pv_session")
+    assert persisted.columns == session.columns
+    assert_same_rows(persisted, session.columns, session.collect())
+    text = loading.text_load_frame(view_ops.loader_nulls(source))
+    text.write.mode("overwrite").saveAsTable("bronze_test.pv_text")
+    persisted_text = view_ops.create_kpi_view(spark, "bronze_test.pv_text", "bronze_test.vw_pv_text", persistent=True)
+    expected = loader.kpi_view_text_fallback(spark, folder)
+    assert_same_rows(persisted_text, expected.columns, expected.collect())
