@@ -117,8 +117,9 @@ def load_bronze(
     load leaves the previous table readable.
 
     The KPI view ``view`` is then (re)created over the table when it has the view's input
-    columns (as a catalog view stored as SQL with ``persistent_view``), an audit row is appended to ``location/_load_audit``, and the call raises if
-    the loaded row count does not match the source. Returns the audit row.
+    columns (as a catalog view stored as SQL with ``persistent_view``). An audit row is
+    appended to ``location/_load_audit``, and the call raises if the loaded row count does
+    not match the source. Returns the audit row.
     """
     started = time.monotonic()
     loaded = view_ops.loader_nulls(source)
