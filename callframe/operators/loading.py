@@ -80,26 +80,6 @@ def _non_zero_fraction(c: Column) -> Column:
     return c.rlike(r"\.\d*[1-9]")
 
 
-# Facts about one text value, OR-ed together per column during inference.
-_PRESENT, _NOT_DECIMAL, _FRACTION, _TOO_BIG, _NOT_DATE, _NOT_MIDNIGHT = 1, 2, 4, 8, 16, 32
-
-
-def _cell_facts(v: Column) -> Column:
-    """Bit set of facts about one value (0 for NULL)."""
-    decimal = is_decimal_text(v)
-    parsed = parse_strict_timestamp(v, DATE_OR_TIMESTAMP_PATTERN)
-    midnight = parsed == F.to_timestamp_ntz(F.to_date(parsed))
-    facts = (
-        F.lit(_PRESENT)
-        + F.when(decimal, F.lit(0)).otherwise(F.lit(_NOT_DECIMAL))
-        + F.when(decimal & _non_zero_fraction(v), F.lit(_FRACTION)).otherwise(F.lit(0))
-        + F.when(decimal & _too_big(v), F.lit(_TOO_BIG)).otherwise(F.lit(0))
-        + F.when(parsed.isNotNull(), F.lit(0)).otherwise(F.lit(_NOT_DATE))
-        + F.when(midnight, F.lit(0)).otherwise(F.lit(_NOT_MIDNIGHT))
-    )
-    return F.when(v.isNotNull(), facts).otherwise(F.lit(0))
-
-
 def infer_types(
     df: DataFrame, forced_text: Iterable[str] = FORCED_TEXT_FRAGMENTS, detect_dates: bool = False
 ) -> list[tuple[int, str, str]]:
@@ -111,22 +91,45 @@ def infer_types(
     otherwise STRING. With ``detect_dates``, an all-date column whose values are all exactly
     midnight is DATE instead of DATETIME. Returns ``(position, column_name, inferred_type)``.
 
-    One aggregate pass: each value becomes a small bit set of facts and the sets are
-    OR-ed per column (one fixed-width buffer per column, combined map-side).
+    One pass: cells are unpivoted to (column, value) and a handful of counters is kept per
+    column, combined map-side; one row of counts per column reaches the driver.
     """
     cols = df.columns
     names = normalized_names(cols)
-    facts = df.agg(*[F.bit_or(_cell_facts(F.col(c).cast("string"))).alias(f"f{i}") for i, c in enumerate(cols)]).first()
+    # One (position, value) row per cell: a small generated aggregate over one value column
+    # instead of a very wide one over every column.
+    cells = df.select(*[F.col(c).cast("string").alias(f"c{i}") for i, c in enumerate(cols)]).unpivot(
+        [], [f"c{i}" for i in range(len(cols))], "pos", "v"
+    )
+    v = F.col("v")
+    present = v.isNotNull()
+    decimal = is_decimal_text(v)
+    parsed = parse_strict_timestamp(v, DATE_OR_TIMESTAMP_PATTERN)
+    aggs = [
+        F.count(v).alias("n"),
+        F.count_if(present & ~decimal).alias("nd"),
+        F.count_if(decimal & _non_zero_fraction(v)).alias("fr"),
+        F.count_if(decimal & _too_big(v)).alias("bg"),
+        F.count_if(present & parsed.isNull()).alias("ndt"),
+    ]
+    if detect_dates:
+        midnight = parsed == F.to_timestamp_ntz(F.to_date(parsed))
+        aggs.append(F.count_if(present & ~F.coalesce(midnight, F.lit(False))).alias("nm"))
+    per_column = {r["pos"]: r.asDict() for r in cells.groupBy("pos").agg(*aggs).collect()}
+    stats = {}
+    for i in range(len(cols)):
+        counts = per_column.get(f"c{i}", {})
+        for key in ("n", "nd", "fr", "bg", "ndt", "nm"):
+            stats[f"{key}{i}"] = counts.get(key, 0)
     fragments = tuple(forced_text)
     out = []
     for i, name in enumerate(names):
-        seen = facts[f"f{i}"] or 0
-        if any(f in name for f in fragments) or not seen & _PRESENT:
+        if any(f in name for f in fragments) or stats[f"n{i}"] == 0:
             kind = "STRING"
-        elif not seen & _NOT_DECIMAL:
-            kind = "FLOAT64" if seen & _FRACTION else ("STRING" if seen & _TOO_BIG else "INT64")
-        elif not seen & _NOT_DATE:
-            kind = "DATE" if detect_dates and not seen & _NOT_MIDNIGHT else "DATETIME"
+        elif stats[f"nd{i}"] == 0:
+            kind = "FLOAT64" if stats[f"fr{i}"] > 0 else ("STRING" if stats[f"bg{i}"] > 0 else "INT64")
+        elif stats[f"ndt{i}"] == 0:
+            kind = "DATE" if detect_dates and stats[f"nm{i}"] == 0 else "DATETIME"
         else:
             kind = "STRING"
         out.append((i + 1, name, kind))
