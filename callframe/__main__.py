@@ -33,6 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     ld.add_argument("treated_csv")
     ld.add_argument("table")
     ld.add_argument("location")
+    ld.add_argument("--persistent-view", action="store_true", help="store the KPI view in the catalog as SQL")
+    ld.add_argument("--detect-dates", action="store_true", help="load all-midnight date columns as DATE")
     rp = sub.add_parser("reprocess", help="replace one file day of the day-partitioned treated table")
     rp.add_argument("lines")
     rp.add_argument("table")
@@ -45,7 +47,15 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps(treatment.run_treatment(spark, _lines(spark, args.lines), args.out)))
     elif args.job == "load":
         source = delimited.read_table_csv(spark, args.treated_csv)
-        print(loader.load_bronze(spark, source, args.table, args.location).first().asDict())
+        audit = loader.load_bronze(
+            spark,
+            source,
+            args.table,
+            args.location,
+            persistent_view=args.persistent_view,
+            detect_dates=args.detect_dates,
+        )
+        print(audit.first().asDict())
     else:
         daily.ensure_treated_table(spark, args.table, args.location)
         rows = daily.reprocess_day(spark, _lines(spark, args.lines), args.table, args.day)

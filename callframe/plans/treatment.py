@@ -3,6 +3,7 @@
 Layout of a run folder::
 
     file_audit/      per-file audit (Parquet)
+    quarantine/      lines that could not be read as records, with the reason (Parquet)
     records/         export records as text (Parquet, staged once)
     treated/         treated calls (Parquet)
     treated_csv/     treated calls as comma-separated text with a header (the loader's input)
@@ -123,7 +124,8 @@ def run_treatment(
     """Run the whole cleaning job over export lines into ``folder``.
 
     1. Audit every file; the job fails here when no file is readable.
-    2. Stage the records of readable files (lines of at most 13 fields) as text.
+    2. Quarantine the lines that cannot be records; stage the records of readable files
+       (lines of at most 13 fields) as text.
     3. Treat them and write the treated calls as Parquet and as delimited text.
     4. Publish the eight report tables.
 
@@ -131,6 +133,7 @@ def run_treatment(
     """
     paths = {
         "file_audit": f"{folder}/file_audit",
+        "quarantine": f"{folder}/quarantine",
         "records": f"{folder}/records",
         "treated": f"{folder}/treated",
         "treated_csv": f"{folder}/treated_csv",
@@ -141,6 +144,7 @@ def run_treatment(
         raise RuntimeError("no export file could be read: the input has no readable file")
     unreadable = audit.filter(~F.col("readable"))
     split = lines_src.unreadable_file_filter(lines, max_inline_files, unreadable=unreadable)
+    lines_src.bad_line_quarantine(lines, split=split).write.mode("overwrite").parquet(paths["quarantine"])
     records = lines_src.records_of(lines_src.decode_lines(split(lines, True))).select(
         "file_name", "line_no", *EXPORT_FIELDS
     )

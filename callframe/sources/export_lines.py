@@ -125,13 +125,16 @@ def read_cdr_exports(lines: DataFrame, max_inline: int = MAX_INLINE_FILES) -> Da
     return records_of(decode_lines(readable)).select("file_name", "line_no", *EXPORT_FIELDS)
 
 
-def bad_line_quarantine(lines: DataFrame, max_inline: int = MAX_INLINE_FILES) -> DataFrame:
+def bad_line_quarantine(
+    lines: DataFrame, max_inline: int = MAX_INLINE_FILES, split=None
+) -> DataFrame:
     """Non-empty lines that are not turned into records, with the reason and the raw bytes.
 
     ``INVALID_UTF8`` for every non-empty line of an unreadable file (``n_fields`` NULL);
-    ``TOO_MANY_FIELDS`` for a line of a readable file with more than 13 fields.
+    ``TOO_MANY_FIELDS`` for a line of a readable file with more than 13 fields. ``split``
+    reuses a readability split from :func:`unreadable_file_filter`.
     """
-    split = unreadable_file_filter(lines, max_inline)
+    split = split or unreadable_file_filter(lines, max_inline)
     bad = (
         decode_lines(split(lines, False))
         .filter(~F.col("is_empty"))

@@ -87,6 +87,8 @@ def test_treatment_job_outputs(spark, scratch):
     assert audit.agg(F.sum("valid_rows")).first()[0] == treated.count()
     csv_rows = spark.read.option("header", True).csv(paths["treated_csv"])
     assert csv_rows.columns == treated.columns and csv_rows.count() == treated.count()
+    quarantined = spark.read.parquet(paths["quarantine"])
+    assert quarantined.count() == exports.bad_line_quarantine(spark, folder).count() > 0
     reports = sorted(os.listdir(paths["reports"]))
     assert reports == sorted(treatment.REPORT_TABLES)
     hours = pq.read_table(f"{paths['reports']}/anomalias_hora").to_pandas()
