@@ -28,6 +28,7 @@ def incremental_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
         f"{folder}/file_log",
         f"{folder}/checkpoint",
         glob="export_lines.parquet",
+        quarantine_path=f"{folder}/quarantine",
     )
     query.awaitTermination()
     return ingest.ingested_calls(spark, f"{folder}/treated")

@@ -30,8 +30,11 @@ def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def process_export_batch(batch: DataFrame, batch_id: int, table_path: str, log_path: str) -> None:
-    """Treat one micro-batch of export lines; write its calls and its per-file log."""
+def process_export_batch(
+    batch: DataFrame, batch_id: int, table_path: str, log_path: str, quarantine_path: str | None = None
+) -> None:
+    """Treat one micro-batch of export lines; write its calls, its per-file log and (when
+    ``quarantine_path`` is given) its unreadable lines."""
     batch = batch.persist()
     try:
         audit = lines_src.file_audit(batch, fail_when_none_readable=False)
@@ -42,6 +45,8 @@ def process_export_batch(batch: DataFrame, batch_id: int, table_path: str, log_p
         )
         _write_batch(treated_from_lines(batch), table_path, batch_id)
         _write_batch(log, log_path, batch_id)
+        if quarantine_path is not None:
+            _write_batch(lines_src.bad_line_quarantine(batch), quarantine_path, batch_id)
     finally:
         batch.unpersist()
 
@@ -55,6 +60,7 @@ def start_export_ingest(
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    quarantine_path: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream over ``landing_dir``.
 
@@ -68,7 +74,7 @@ def start_export_ingest(
     lines = reader.parquet(landing_dir)
     writer = (
         lines.writeStream
-        .foreachBatch(lambda df, bid: process_export_batch(df, bid, table_path, log_path))
+        .foreachBatch(lambda df, bid: process_export_batch(df, bid, table_path, log_path, quarantine_path))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -30,17 +30,22 @@ def test_ingest_resumes_without_loss_or_repeat(spark, scratch):
     folder = tables("odd")
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    out, log, ckpt = (os.path.join(scratch, x) for x in ("treated", "log", "ckpt"))
+    out, log, ckpt, bad = (os.path.join(scratch, x) for x in ("treated", "log", "ckpt", "bad"))
     n_files = land_files(folder, landing, 0, 40)
-    ingest.start_export_ingest(spark, landing, out, log, ckpt, max_files_per_trigger=7).awaitTermination()
+    ingest.start_export_ingest(
+        spark, landing, out, log, ckpt, max_files_per_trigger=7, quarantine_path=bad
+    ).awaitTermination()
     land_files(folder, landing, 40, n_files)
-    ingest.start_export_ingest(spark, landing, out, log, ckpt, max_files_per_trigger=50).awaitTermination()
+    ingest.start_export_ingest(
+        spark, landing, out, log, ckpt, max_files_per_trigger=50, quarantine_path=bad
+    ).awaitTermination()
     got = ingest.ingested_calls(spark, out)
     expected = treated_from_lines(read_table(spark, folder, "export_lines"))
     assert_same_rows(got.select(*expected.columns), expected.columns, expected.collect())
     files = spark.read.parquet(log)
     assert files.count() == n_files == files.select("file_name").distinct().count()
     assert files.agg(F.sum("rows_appended")).first()[0] == expected.count()
+    assert spark.read.parquet(bad).count() == exports.bad_line_quarantine(spark, folder).count()
 
 
 def test_incremental_query_equals_batch_job(spark):
