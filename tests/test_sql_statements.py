@@ -2,7 +2,7 @@
 
 import pytest
 
-from callframe.plans import calls
+from callframe.plans import calls, loader, streams
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import tables
 
@@ -27,6 +27,17 @@ CASES = {
     "anomalies_by_group": (calls.anomalies_by_group, calls.ANOMALIES_BY_GROUP_SQL),
     "anomalies_by_hour_group": (calls.anomalies_by_hour_group, calls.ANOMALIES_BY_HOUR_GROUP_SQL),
     "anomaly_counts": (calls.anomaly_counts, calls.ANOMALY_COUNTS_SQL),
+    "normalize_column_names": (loader.normalize_column_names, loader.NORMALIZE_COLUMN_NAMES_SQL),
+    "sanitize_text_columns": (loader.sanitize_text_columns, loader.SANITIZE_TEXT_COLUMNS_SQL),
+    "kpi_base": (loader.kpi_base, loader.KPI_BASE_SQL),
+    "kpi_view": (loader.kpi_view, loader.KPI_VIEW_SQL),
+    "kpi_rollup_by_hour": (loader.kpi_rollup_by_hour, loader.KPI_ROLLUP_BY_HOUR_SQL),
+    "kpi_rollup_by_group": (loader.kpi_rollup_by_group, loader.KPI_ROLLUP_BY_GROUP_SQL),
+    "kpi_rollup_by_date": (loader.kpi_rollup_by_date, loader.KPI_ROLLUP_BY_DATE_SQL),
+    "kpi_rollup_by_date_hour": (loader.kpi_rollup_by_date_hour, loader.KPI_ROLLUP_BY_DATE_HOUR_SQL),
+    "kpi_rollup_filtered": (loader.kpi_rollup_filtered, loader.KPI_ROLLUP_FILTERED_SQL),
+    "kpi_view_text_fallback": (loader.kpi_view_text_fallback, loader.KPI_VIEW_TEXT_FALLBACK_SQL),
+    "sla_alerts_stream": (streams.sla_alerts_stream, streams.SLA_ALERTS_STREAM_SQL),
 }
 
 
