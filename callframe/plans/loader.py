@@ -332,3 +332,37 @@ SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS source_name
   upper(regexp_replace(regexp_replace(column_name, '[^\p{L}\p{N}_]+', '_', 'g'), '^_+|_+$', '', 'g')) AS column_name
 FROM information_schema.columns WHERE table_name = 'treated_export'
 """
+
+
+_DECIMAL_SQL = r"[+-]?(\d+(\.\d*)?|\.\d+)"
+_DATE_OR_TS_SQL = r"\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?)?"
+_DIGITS_SQL = r"regexp_extract(v, '^[+-]?0*(\d*)', 1)"
+
+INFER_COLUMN_TYPES_SQL = f"""
+WITH cols AS (
+  SELECT ordinal_position AS position, column_name AS src,
+    upper(regexp_replace(regexp_replace(column_name, '[^\\p{{L}}\\p{{N}}_]+', '_', 'g'), '^_+|_+$', '', 'g')) AS name
+  FROM information_schema.columns WHERE table_name = 'treated_export'
+),
+cells AS (
+  SELECT col, v FROM (UNPIVOT (SELECT * FROM treated_export) ON COLUMNS(*) INTO NAME col VALUE v) AS u
+  WHERE v NOT IN ({LOADER_TOKENS_SQL})
+),
+stats AS (
+  SELECT col, COUNT(*) AS n,
+    COUNT(*) FILTER (NOT regexp_full_match(v, '{_DECIMAL_SQL}')) AS nd,
+    COUNT(*) FILTER (regexp_full_match(v, '{_DECIMAL_SQL}') AND regexp_matches(v, '\\.\\d*[1-9]')) AS fr,
+    COUNT(*) FILTER (regexp_full_match(v, '{_DECIMAL_SQL}') AND (length({_DIGITS_SQL}) > 19
+      OR (length({_DIGITS_SQL}) = 19 AND {_DIGITS_SQL} > '9223372036854775807'))) AS bg,
+    COUNT(*) FILTER (NOT (regexp_full_match(v, '{_DATE_OR_TS_SQL}') AND TRY_CAST(v AS TIMESTAMP) IS NOT NULL)) AS ndt
+  FROM cells GROUP BY col
+)
+SELECT CAST(position AS INTEGER) AS position, name AS column_name,
+  CASE
+    WHEN {" OR ".join(f"name LIKE '%{f}%'" for f in loading.FORCED_TEXT_FRAGMENTS)} OR COALESCE(n, 0) = 0 THEN 'STRING'
+    WHEN nd = 0 THEN CASE WHEN fr > 0 THEN 'FLOAT64' WHEN bg > 0 THEN 'STRING' ELSE 'INT64' END
+    WHEN ndt = 0 THEN 'DATETIME'
+    ELSE 'STRING'
+  END AS inferred_type
+FROM cols LEFT JOIN stats ON stats.col = cols.src
+"""

@@ -37,6 +37,7 @@ CASES = {
     "kpi_rollup_by_date_hour": (loader.kpi_rollup_by_date_hour, loader.KPI_ROLLUP_BY_DATE_HOUR_SQL),
     "kpi_rollup_filtered": (loader.kpi_rollup_filtered, loader.KPI_ROLLUP_FILTERED_SQL),
     "kpi_view_text_fallback": (loader.kpi_view_text_fallback, loader.KPI_VIEW_TEXT_FALLBACK_SQL),
+    "infer_column_types": (loader.infer_column_types, loader.INFER_COLUMN_TYPES_SQL),
     "sla_alerts_stream": (streams.sla_alerts_stream, streams.SLA_ALERTS_STREAM_SQL),
 }
 
