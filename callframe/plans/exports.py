@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callframe.plans import treatment
+from callframe.plans.duckdb_sql import CLEANING_TOKENS_SQL, treated_calls_sql
+from callframe.schema import EXPORT_FIELDS
 from callframe.session import run_folder
 from callframe.sources import export_lines as lines_src
 from callframe.sources.tables import read_table
@@ -37,3 +39,66 @@ def treat_cdr_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole cleaning job and return the treated calls it wrote."""
     paths = treatment.run_treatment(spark, _lines(spark, tables_dir), run_folder(spark, "treatment"))
     return spark.read.parquet(paths["treated"])
+
+
+# Checking SQL (DuckDB). With a ';' put in front of the line, every field is a ';' followed
+# by either a quoted field or a run of characters other than ';', which splits exactly like
+# the quote-aware rule for well-formed lines.
+_FIELD_SQL = r""";("(?:[^"]|"")*"|[^;]*)"""
+
+
+def _unquote_sql(f: str) -> str:
+    return (
+        f"CASE WHEN length({f}) >= 2 AND starts_with({f}, '\"') AND ends_with({f}, '\"') "
+        f"THEN replace({f}[2:length({f}) - 1], '\"\"', '\"') ELSE {f} END"
+    )
+
+
+_SPLIT_LINES_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, raw, try(decode(raw)) AS txt FROM export_lines
+),
+files AS (
+  SELECT file_name, bool_and(txt IS NOT NULL) AS readable, COUNT(*) AS n_lines FROM lines GROUP BY file_name
+),
+decoded AS (
+  SELECT l.file_name, l.line_no, l.raw, f.readable, f.n_lines,
+    CASE WHEN l.line_no = 1 AND starts_with(l.txt, chr(65279)) THEN substr(l.txt, 2) ELSE l.txt END AS t,
+    octet_length(l.raw) = 0 OR (l.line_no = 1 AND l.raw = '\\xEF\\xBB\\xBF'::BLOB) AS empty_line
+  FROM lines AS l JOIN files AS f USING (file_name)
+),
+split AS (
+  SELECT *, regexp_extract_all(';' || t, '{_FIELD_SQL}', 1) AS parts FROM decoded
+)"""
+
+READ_CDR_EXPORTS_SQL = (
+    _SPLIT_LINES_SQL
+    + "\nSELECT file_name, line_no, "
+    + ", ".join(f"{_unquote_sql(f'parts[{i + 1}]')} AS {c}" for i, c in enumerate(EXPORT_FIELDS))
+    + "\nFROM split WHERE readable AND NOT empty_line AND len(parts) <= 13\n"
+)
+
+BAD_LINE_QUARANTINE_SQL = (
+    _SPLIT_LINES_SQL
+    + """
+SELECT file_name, line_no, 'INVALID_UTF8' AS reason, CAST(NULL AS INTEGER) AS n_fields, raw
+FROM split WHERE NOT readable AND NOT empty_line
+UNION ALL
+SELECT file_name, line_no, 'TOO_MANY_FIELDS', CAST(len(parts) AS INTEGER), raw
+FROM split WHERE readable AND NOT empty_line AND len(parts) > 13
+"""
+)
+
+FILE_AUDIT_SQL = (
+    _SPLIT_LINES_SQL
+    + f"""
+SELECT file_name, readable, COUNT(*) AS lines,
+  CASE WHEN readable THEN COUNT(*) FILTER (NOT empty_line AND len(parts) <= 13) ELSE 0 END AS records,
+  CASE WHEN readable THEN COUNT(*) FILTER (NOT empty_line AND len(parts) > 13) ELSE 0 END AS skipped_lines,
+  CASE WHEN readable THEN COUNT(*) FILTER (NOT empty_line AND len(parts) <= 13
+    AND {_unquote_sql('parts[1]')} IS NOT NULL AND {_unquote_sql('parts[1]')} NOT IN ({CLEANING_TOKENS_SQL})) ELSE 0 END AS valid_rows
+FROM split GROUP BY file_name, readable
+"""
+)
+
+TREAT_CDR_EXPORTS_SQL = treated_calls_sql(source=f"({READ_CDR_EXPORTS_SQL}) AS records")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from callframe.plans import calls, loader, streams
+from callframe.plans import calls, exports, loader, streams
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import tables
 
@@ -38,6 +38,10 @@ CASES = {
     "kpi_rollup_filtered": (loader.kpi_rollup_filtered, loader.KPI_ROLLUP_FILTERED_SQL),
     "kpi_view_text_fallback": (loader.kpi_view_text_fallback, loader.KPI_VIEW_TEXT_FALLBACK_SQL),
     "infer_column_types": (loader.infer_column_types, loader.INFER_COLUMN_TYPES_SQL),
+    "read_cdr_exports": (exports.read_cdr_exports, exports.READ_CDR_EXPORTS_SQL),
+    "bad_line_quarantine": (exports.bad_line_quarantine, exports.BAD_LINE_QUARANTINE_SQL),
+    "file_audit": (exports.file_audit, exports.FILE_AUDIT_SQL),
+    "treat_cdr_exports": (exports.treat_cdr_exports, exports.TREAT_CDR_EXPORTS_SQL),
     "sla_alerts_stream": (streams.sla_alerts_stream, streams.SLA_ALERTS_STREAM_SQL),
 }
 
