@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callframe.plans.treatment import treated_from_lines
-from callframe.schema import EXPORT_LINES_SCHEMA
+from callframe.operators import cleaning
+from callframe.schema import EXPORT_FIELDS, EXPORT_LINES_SCHEMA
 from callframe.sources import export_lines as lines_src
 
 
@@ -43,10 +43,13 @@ def process_export_batch(
             "file_name", "landed_at", "readable", "lines", "records", "skipped_lines",
             F.col("valid_rows").alias("rows_appended"),
         )
-        _write_batch(treated_from_lines(batch), table_path, batch_id)
+        split = lines_src.unreadable_file_filter(batch)
+        records = lines_src.records_of(lines_src.decode_lines(split(batch, True)))
+        calls = cleaning.treat_calls(records.select("file_name", "line_no", *EXPORT_FIELDS), keep=("file_name",))
+        _write_batch(calls, table_path, batch_id)
         _write_batch(log, log_path, batch_id)
         if quarantine_path is not None:
-            _write_batch(lines_src.bad_line_quarantine(batch), quarantine_path, batch_id)
+            _write_batch(lines_src.bad_line_quarantine(batch, split=split), quarantine_path, batch_id)
     finally:
         batch.unpersist()
 
