@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callframe.llm.chat_windows import format_windows, read_windows
 from callframe.llm.exact_dedup import mark_duplicates
 from callframe.llm.mixing import mixture_copies
+from callframe.llm.packing import default_tokenizer, pack_documents
 from callframe.llm.quality import apply_quality_rules, fit_ratio
 
 
@@ -63,3 +64,8 @@ def chat_training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
         "formatted_chars", "n_windows",
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    return pack_documents(_table(spark, tables_dir, "documents"), default_tokenizer())
