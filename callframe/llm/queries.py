@@ -10,6 +10,8 @@ from callframe.llm.exact_dedup import mark_duplicates
 from callframe.llm.mixing import mixture_copies
 from callframe.llm.packing import default_tokenizer, pack_documents
 from callframe.llm.quality import apply_quality_rules, fit_ratio
+from callframe.llm.secrets import KINDS, scan_secrets
+from callframe.llm.substring_dedup import repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,3 +71,17 @@ def chat_training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     return pack_documents(_table(spark, tables_dir, "documents"), default_tokenizer())
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the pattern kinds and all spans."""
+    found = scan_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS], "base_sha256", "spans"
+    )
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of documents that occur earlier in the corpus."""
+    return repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -21,6 +21,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTES = _VALUES.copy()
 _VALUES[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 _VALUES[_BLANK] = 0
 _powers: dict[int, np.ndarray] = {}
@@ -77,6 +78,15 @@ def text_groups(column: pa.Array) -> Iterator[TextGroup]:
         row = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit digests of adjoining byte spans; upper and lower case differ."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    terms = _BYTES[data] * _power(_BASE, len(data))
+    sums = np.add.reduceat(terms, starts)
+    return mix(sums * _power(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
+
+
 @dataclass
 class Words:
     """Words of a text group: byte spans, hashes, and each text's first word (plus the end)."""
