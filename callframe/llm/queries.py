@@ -12,6 +12,7 @@ from callframe.llm.packing import default_tokenizer, pack_documents
 from callframe.llm.quality import apply_quality_rules, fit_ratio
 from callframe.llm.secrets import KINDS, scan_secrets
 from callframe.llm.substring_dedup import repeated_passages
+from callframe.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,3 +86,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of documents that occur earlier in the corpus."""
     return repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
