@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callframe.llm.chat_windows import format_windows, read_windows
 from callframe.llm.exact_dedup import mark_duplicates
+from callframe.llm.jaccard_join import similar_components
 from callframe.llm.mixing import mixture_copies
 from callframe.llm.packing import default_tokenizer, pack_documents
 from callframe.llm.quality import apply_quality_rules, fit_ratio
@@ -94,3 +95,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_toxicity(docs, _table(spark, tables_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return similar_components(docs, words=3, percent=90).select("doc_id", "n_shingles", "component_id")
