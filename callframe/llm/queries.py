@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callframe.llm.chat_windows import format_windows, read_windows
 from callframe.llm.exact_dedup import mark_duplicates
 from callframe.llm.jaccard_join import similar_components
+from callframe.llm.katz import score_texts
 from callframe.llm.mixing import mixture_copies
 from callframe.llm.packing import default_tokenizer, pack_documents
 from callframe.llm.quality import apply_quality_rules, fit_ratio
@@ -101,3 +102,10 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return similar_components(docs, words=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a backoff model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = score_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), ~held_out)
+    return scores.withColumn("held_out", held_out)
