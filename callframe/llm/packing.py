@@ -15,6 +15,7 @@ import math
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ WINDOW = 2048
 QUANTUM = 256
 END_OF_TEXT = 1
 #: Words whose ids a worker remembers; beyond this it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -63,24 +64,31 @@ class WordTokenizer:
                 last = token.endswith(end)
                 ranks[bytes(byte_of[c] for c in (token[: -len(end)] if last else token)) + b" " * last] = number
         self.merges = tiktoken.Encoding("word-pieces", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: Ids of each word, as 32-bit little-endian bytes.
+        self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        plain, rest = [], []
+        rest = []
         for word in words:
-            (plain if self._PLAIN.fullmatch(word) and not self.special.search(word) else rest).append(word)
-        for word in plain:
-            self.known[word] = tuple(self.merges.encode_ordinary(self._PIECE.sub(r"\1 ", word.lower())))
+            if word.isascii() and word.isalpha():
+                pieces = word.lower() + " "
+            elif self._PLAIN.fullmatch(word):
+                pieces = self._PIECE.sub(r"\1 ", word.lower())
+            else:
+                rest.append(word)
+                continue
+            self.known[word] = array("I", self.merges.encode_ordinary(pieces)).tobytes()
         if rest:
             for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-                self.known[word] = tuple(found.ids)
+                self.known[word] = array("I", found.ids).tobytes()
 
-    def ids(self, text: str) -> np.ndarray:
-        if self.special.search(text):  # may span words
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
-        words = re.split(r"[\x20\x09-\x0D]+", text)
+    def ids(self, text: str) -> bytes:
+        """Ids of a text as 32-bit little-endian bytes."""
+        if self.special.search(text):  # special tokens may hold or span words
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        words = _BLANKS.split(text)
         known = self.known
         fresh = [w for w in set(words) if w not in known]
         if fresh:
@@ -88,9 +96,10 @@ class WordTokenizer:
             self._learn(fresh)
             if len(known) < before:
                 self._learn([w for w in set(words) if w not in known])
-        return np.fromiter(itertools.chain.from_iterable(map(known.__getitem__, words)), np.int64)
+        return b"".join(map(known.__getitem__, words))
 
 
+_BLANKS = re.compile(r"[\x20\x09-\x0D]+")
 _tokenizers: dict[str, WordTokenizer] = {}
 
 
@@ -109,18 +118,18 @@ def tokenised_stretches(docs: DataFrame, tokenizer: str, text: str = "text", row
     schema = "stretch long, source string, n_tokens long, doc_ids array<long>, lengths array<long>, ids binary"
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = tokenizer_at(tokenizer)
+        model, end = tokenizer_at(tokenizer), END_OF_TEXT.to_bytes(4, "little")
         number = itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for at in range(0, len(batch), rows):
                 part = batch.iloc[at : at + rows]
                 out = []
                 for source, mine in part.groupby("source", dropna=False, sort=False):
-                    ids = [np.append(model.ids(t or ""), END_OF_TEXT).astype("<u4") for t in mine["text"]]
-                    lengths = [len(x) for x in ids]
+                    ids = [model.ids(t or "") + end for t in mine["text"]]
+                    lengths = [len(x) // 4 for x in ids]
                     out.append((next(number), source if isinstance(source, str) else None, sum(lengths),
                                 mine["doc_id"].astype(object).where(mine["doc_id"].notna(), None).tolist(),
-                                lengths, np.concatenate(ids).tobytes()))
+                                lengths, b"".join(ids)))
                 yield pd.DataFrame(out, columns=["stretch", "source", "n_tokens", "doc_ids", "lengths", "ids"])
 
     columns = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col(text).alias("text"))
