@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callframe.llm.components import components
-from callframe.llm.tables import with_results, written
+from callframe.llm.tables import possible_matches, with_results, written
 from callframe.llm.wordhash import mix, shingles_of, text_groups, words_of
 
 #: Parts compared per text and size level. Texts that allow fewer differences than this have
@@ -158,6 +158,7 @@ def joined_pairs(left: SignatureTree, right: SignatureTree, percent: int, joined
 
 def _join_trees(percent: int):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("id")  # repeated rows of one document
         sides = [rows[rows["block"] == b].reset_index(drop=True) for b in sorted(rows["block"].unique())]
         sets = [[np.frombuffer(s, np.uint64) for s in side["shingles"]] for side in sides]
         bits = 1024
@@ -228,10 +229,10 @@ def similar_components(docs: DataFrame, text: str = "text", words: int = 5, perc
         rows = [batch.column(i) for i in range(1, 5)] + [pa.array(parts, pa.binary())]
         yield pa.RecordBatch.from_arrays(rows, ["id", "family", "blocks", "block", "shingles"]).filter(pa.array(match))
 
-    texts = body.join(members, "id").select("text", "id", "family", "blocks", "block", "key")
+    texts = possible_matches(body, "id", members).join(members, "id").select("text", "id", "family", "blocks", "block", "key")
     full = _map_sets(texts, text, words, "id long, family long, blocks int, block int, shingles binary", whole)
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = full.dropDuplicates(["id", "family"]).withColumn("other", other).withColumn(
+    cells = full.withColumn("other", other).withColumn(
         "low", F.least("block", "other")
     ).withColumn("high", F.greatest("block", "other"))
     links = cells.groupBy("family", "low", "high").applyInPandas(_join_trees(percent), "a long, b long")

@@ -33,3 +33,29 @@ def with_results(df: DataFrame, **columns: Column) -> DataFrame:
     taken = {c.lower() for c in columns}
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in taken]
     return df.select(*kept, *[c.alias(n) for n, c in columns.items()])
+
+
+#: Bits of the filter in :func:`possible_matches`: 16 MiB in all, whatever the input.
+FILTER_BITS = 1 << 27
+
+
+def possible_matches(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` may be among those of ``wanted``, without a shuffle.
+
+    A row that has a match always stays. A few others stay too, so an exact join follows;
+    it then shuffles little more than the rows it returns.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bits = (
+        wanted.select(slot.alias("slot"))
+        .groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
+    )
+    place = F.bitmap_bit_position("_slot").cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        df.withColumn("_slot", slot).withColumn("_bucket", F.bitmap_bucket_number("_slot"))
+        .join(F.broadcast(bits), "_bucket")
+        .where(F.getbit(byte, place.bitwiseAND(F.lit(7))) == 1)
+        .drop("_slot", "_bucket", "_bits")
+    )
