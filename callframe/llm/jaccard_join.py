@@ -83,19 +83,33 @@ def _set_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(np.diff(bounds) > 0, mix(sums[bounds[1:]] - sums[bounds[:-1]]) | np.uint64(1), np.uint64(0)).view(np.int64)
 
 
+#: Widest bitmap. Up to this many shared shingles in a cell, bitmaps give exact overlaps.
+MOST_BITS = 1 << 17
+
+
+def _shared_slots(sets: list[np.ndarray]) -> tuple[list[np.ndarray], int]:
+    """Bit numbers of each set's shingles that other sets have too, and the bitmap width."""
+    ends = np.cumsum([len(s) for s in sets])
+    _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    slots = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[places]
+    width = min(-(-max(int(slots.max()) + 1, 1) // 64) * 64, MOST_BITS)
+    return [part[part >= 0] for part in np.split(slots, ends[:-1])], width
+
+
 class SignatureTree:
     """Sets in a balanced binary tree, each node with its OR-ed bitmap and size range."""
 
-    def __init__(self, sets: list[np.ndarray], bits: int):
+    def __init__(self, sets: list[np.ndarray], slots: list[np.ndarray], bits: int):
         self.order = sorted(range(len(sets)), key=lambda i: tuple(sets[i][:4].tolist()))
         self.sets = [sets[i] for i in self.order]
         self.sizes = np.array([len(s) for s in self.sets])
         self.maps = np.zeros((len(sets), bits // 64), np.uint64)
-        for i, s in enumerate(self.sets):
-            slots = mix(s) % np.uint64(bits)
-            np.bitwise_or.at(self.maps[i], (slots >> np.uint64(6)).astype(np.int64), np.uint64(1) << (slots & np.uint64(63)))
-        # Tokens that share a bit with another of the same set are not seen in the bitmap.
-        self.hidden = self.sizes - np.bitwise_count(self.maps).sum(1).astype(np.int64)
+        for i, place in enumerate(self.order):
+            flags = np.zeros(bits, bool)
+            flags[slots[place] % bits] = True
+            self.maps[i] = np.packbits(flags, bitorder="little").view(np.uint64)
+        # Shared shingles that meet another of the same set in one bit; none in a small cell.
+        self.hidden = np.array([len(slots[i]) for i in self.order]) - np.bitwise_count(self.maps).sum(1).astype(np.int64)
         self.nodes: dict[tuple[int, int], tuple[np.ndarray, int, int, int]] = {}
         self._build(0, len(sets))
 
@@ -143,14 +157,17 @@ def joined_pairs(left: SignatureTree, right: SignatureTree, percent: int, joined
         a, b = np.arange(*u), np.arange(*v)
         most = np.bitwise_count(left.maps[a][:, None] & right.maps[b]).sum(2).astype(np.int64) + np.minimum(left.hidden[a][:, None], right.hidden[b])
         maybe = most * (100 + percent) >= percent * (left.sizes[a][:, None] + right.sizes[b])
-        for i, j in np.argwhere(maybe):
-            i, j = int(a[i]), int(b[j])
+        roots = [np.array([root(t.order[i] + n) for i in part]) for t, part, n in ((left, a, 0), (right, b, shift))]
+        maybe &= roots[0][:, None] != roots[1]
+        exact = not left.hidden[a].any() and not right.hidden[b].any()
+        for x, y in np.argwhere(maybe):
+            i, j = int(a[x]), int(b[y])
             if left is right and j <= i:
                 continue
             one, two = root(left.order[i]), root(right.order[j] + shift)
             if one == two:
                 continue
-            both = len(np.intersect1d(left.sets[i], right.sets[j], assume_unique=True))
+            both = int(most[x, y]) if exact else len(np.intersect1d(left.sets[i], right.sets[j], assume_unique=True))
             if 100 * both >= percent * (len(left.sets[i]) + len(right.sets[j]) - both):
                 joined[two] = one
                 yield left.order[i], right.order[j]
@@ -161,10 +178,9 @@ def _join_trees(percent: int):
         rows = rows.drop_duplicates("id")  # repeated rows of one document
         sides = [rows[rows["block"] == b].reset_index(drop=True) for b in sorted(rows["block"].unique())]
         sets = [[np.frombuffer(s, np.uint64) for s in side["shingles"]] for side in sides]
-        bits = 1024
-        while bits < 16 * max(len(s) for side in sets for s in side) and bits < 1 << 17:
-            bits *= 2
-        trees = [SignatureTree(side, bits) for side in sets]
+        slots, bits = _shared_slots([s for side in sets for s in side])
+        cut = len(sets[0])
+        trees = [SignatureTree(side, part, bits) for side, part in zip(sets, (slots[:cut], slots[cut:]))]
         ids = np.concatenate([side["id"].to_numpy() for side in sides])
         joined = list(range(len(ids)))
         links = []
