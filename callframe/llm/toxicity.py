@@ -23,6 +23,8 @@ WINDOW, STRIDE, UNITS = 32, 16, 8
 TABLE = 1 << 18
 #: Labelled texts used for training, per class; which ones is fixed by a hash of their id.
 TRAINING_TEXTS = 3_000
+#: An item in this many labelled texts keeps half of its weight.
+SHARED = 12
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[ord("A") : ord("Z") + 1] += 32
 _FOLD[[9, 10, 11, 12, 13, 32]] = 0
@@ -89,7 +91,8 @@ def count_evidence(groups: list[tuple[TextGroup, np.ndarray]]) -> Evidence:
                 found[kind, value] += np.bincount(pairs[label == value] % TABLE, minlength=TABLE)
     rates = (found + 0.5) / (texts[None, :, None] + 1)
     seen = found.sum(1)
-    out = (np.log(rates[:, 1] / rates[:, 0]) * seen / (seen + 12)).astype(np.float32)
+    # Only evidence for toxicity counts, and only from items that several texts share.
+    out = (0.5 * np.log(np.maximum(rates[:, 1] / rates[:, 0], 1)) * seen**2 / (seen**2 + SHARED**2)).astype(np.float32)
     out[1, 0] = 0  # positions between words
     return Evidence(out[0], out[1])
 
@@ -207,7 +210,8 @@ def train_model(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """
     toxic = np.asarray(toxic, np.int64)
     xs, masks, ys = [], [], []
-    halves = [np.arange(len(toxic)) % 2 == k for k in (0, 1)]
+    side = np.random.default_rng(3).permutation(len(toxic)) % 2
+    halves = [side == k for k in (0, 1)]
     grouped = [
         [(g, toxic[half][g.first : g.first + g.rows]) for g in text_groups(texts.filter(pa.array(half)))] for half in halves
     ]
