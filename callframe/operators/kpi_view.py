@@ -202,7 +202,7 @@ def kpi_rollup(view: DataFrame, by: Sequence[str], where: Column | None = None)
     agg = rows.groupBy(*by).agg(
         F.sum("total_chamadas").alias("total_chamadas"),
         F.sum("atendidas").alias("atendidas"),
-        F.sum("nao_atendidas").alias("nao_atendidas"),
+        (F.sum("total_chamadas") - F.sum("atendidas")).alias("nao_atendidas"),
         F.sum("sla_15_total").alias("sla_15_total"),
         F.sum("sla_30_total").alias("sla_30_total"),
         F.sum("ring_total").alias("_ring_total"),

@@ -73,8 +73,8 @@ def kpis_by_hour_group(calls: DataFrame) -> DataFrame:
 
 
 def share_percent(part, whole) -> F.Column:
-    """``part / whole * 100`` rounded to two decimals, ties to even; NULL on a NULL/zero whole."""
-    return round_half_even(ratio(part, whole) * PERCENT, 2)
+    """``100 * part / whole`` rounded to two decimals, ties to even; NULL on a NULL/zero whole."""
+    return round_half_even(ratio(part * PERCENT, whole), 2)
 
 
 def disposition_share(calls: DataFrame) -> DataFrame:

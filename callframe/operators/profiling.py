@@ -112,7 +112,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "valores_unicos",
             "valores_nulos",
             filled.alias("valores_preenchidos"),
-            round_half_even(F.try_divide(filled.cast("double"), F.col("_rows")) * F.lit(100.0), 2).alias(
+            round_half_even(F.try_divide(filled * F.lit(100.0), F.col("_rows")), 2).alias(
                 "perc_preenchimento"
             ),
             examples.alias("exemplos"),

@@ -127,7 +127,7 @@ def disposition_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DISPOSITION_SHARE_SQL = f"""
 SELECT Disposition_Desc, COUNT(*) AS total_chamadas,
-  round_even(COUNT(*) / SUM(COUNT(*)) OVER () * 100, 2) AS perc_total
+  round_even(100 * COUNT(*) / SUM(COUNT(*)) OVER (), 2) AS perc_total
 FROM ({TREATED_CALLS_SQL}) AS t GROUP BY Disposition_Desc
 """
 
@@ -142,7 +142,7 @@ WITH t AS ({TREATED_CALLS_SQL}),
 c AS (SELECT hora, Disposition_Desc, COUNT(*) AS total_chamadas FROM t GROUP BY ALL),
 h AS (SELECT hora, COUNT(*) AS total_hora FROM t WHERE hora IS NOT NULL GROUP BY hora)
 SELECT c.hora, c.Disposition_Desc, c.total_chamadas, h.total_hora,
-  round_even(c.total_chamadas / h.total_hora * 100, 2) AS perc_na_hora
+  round_even(100 * c.total_chamadas / h.total_hora, 2) AS perc_na_hora
 FROM c LEFT JOIN h ON c.hora = h.hora
 """
 
@@ -215,7 +215,7 @@ def _inconsistency_sql(name: str, start: str, end: str) -> str:
     return f"""SELECT '{name}' AS metrica,
   COUNT(*) FILTER ({start} IS NOT NULL AND {end} IS NOT NULL AND {end} < {start}) AS negativos,
   COUNT(*) FILTER ({start} IS NULL OR {end} IS NULL) AS ausentes,
-  round_even(COUNT(*) FILTER ({start} IS NOT NULL AND {end} IS NOT NULL AND {end} < {start}) / NULLIF(COUNT(*), 0) * 100, 2) AS perc_negativos
+  round_even(100 * COUNT(*) FILTER ({start} IS NOT NULL AND {end} IS NOT NULL AND {end} < {start}) / NULLIF(COUNT(*), 0), 2) AS perc_negativos
 FROM t"""
 
 
@@ -301,12 +301,12 @@ s AS (
   FROM t
 )
 SELECT 'VALORES_AUSENTES' AS categoria, 'total_registros' AS metrica, n AS valor, 'INFO' AS severidade, CAST(NULL AS DOUBLE) AS percentual FROM s
-UNION ALL SELECT 'VALORES_AUSENTES', 'callid_nulo', cid, CASE WHEN cid > 0 THEN 'CRÍTICO' ELSE 'OK' END, round_even(cid / NULLIF(n, 0) * 100, 2) FROM s
-UNION ALL SELECT 'VALORES_AUSENTES', 'callstartdt_nulo', st, CASE WHEN st > 0 THEN 'CRÍTICO' ELSE 'OK' END, round_even(st / NULLIF(n, 0) * 100, 2) FROM s
-UNION ALL SELECT 'TEMPOS', 'wrap_time_nulo', wr, 'ALERTA', round_even(wr / NULLIF(n, 0) * 100, 2) FROM s
+UNION ALL SELECT 'VALORES_AUSENTES', 'callid_nulo', cid, CASE WHEN cid > 0 THEN 'CRÍTICO' ELSE 'OK' END, round_even(100 * cid / NULLIF(n, 0), 2) FROM s
+UNION ALL SELECT 'VALORES_AUSENTES', 'callstartdt_nulo', st, CASE WHEN st > 0 THEN 'CRÍTICO' ELSE 'OK' END, round_even(100 * st / NULLIF(n, 0), 2) FROM s
+UNION ALL SELECT 'TEMPOS', 'wrap_time_nulo', wr, 'ALERTA', round_even(100 * wr / NULLIF(n, 0), 2) FROM s
 UNION ALL SELECT 'DUPLICIDADE', 'duplicatas_chave_unica', dup,
   CASE WHEN dup > n * 0.01 THEN 'CRÍTICO' WHEN dup > 0 THEN 'ALERTA' ELSE 'OK' END,
-  round_even(dup / NULLIF(n, 0) * 100, 2) FROM s
+  round_even(100 * dup / NULLIF(n, 0), 2) FROM s
 """
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callframe.plans.treatment import treated_from_lines
 from callframe.schema import TREATED_COLUMNS
 
-FILE_DAY_PATTERN = r"cdr_(\d{8})_\d{2}(_r1)?\.csv$"
+FILE_DAY_PATTERN = r"cdr_(\d{8})_\d{2}"
 
 _TABLE_SCHEMA = (
     "chave_unica string, CallStartDt timestamp_ntz, SeqNum bigint, CallId bigint, "
@@ -25,7 +25,7 @@ _TABLE_SCHEMA = (
 
 def file_day(file_name: Column) -> Column:
     """The day an export file belongs to, from its name ``cdr_<yyyymmdd>_<hh>[_r1].csv``."""
-    return F.to_date(F.regexp_extract(file_name, FILE_DAY_PATTERN, 1), "yyyyMMdd")
+    return F.try_to_date(F.regexp_extract(file_name, FILE_DAY_PATTERN, 1), "yyyyMMdd")
 
 
 def ensure_treated_table(spark: SparkSession, table: str, location: str) -> None:

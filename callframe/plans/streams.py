@@ -18,16 +18,20 @@ from callframe.streaming import ingest, live_kpis
 REPROCESS_DAY = "2025-08-01"
 
 
+def _table_glob(tables_dir: str, name: str) -> str:
+    """A path that a file stream reads for a table of one file and of a folder of parts alike."""
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 def incremental_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the export-line files of the folder one batch of files at a time."""
     folder = run_folder(spark, "ingest")
     query = ingest.start_export_ingest(
         spark,
-        tables_dir,
+        _table_glob(tables_dir, "export_lines"),
         f"{folder}/treated",
         f"{folder}/file_log",
         f"{folder}/checkpoint",
-        glob="export_lines.parquet",
         quarantine_path=f"{folder}/quarantine",
     )
     query.awaitTermination()
@@ -44,13 +48,13 @@ def _live_table(spark: SparkSession, result: DataFrame, label: str) -> DataFrame
 
 def kpi_view_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPI view kept current over the stream of raw rows; returns the final view."""
-    raw = live_kpis.raw_call_stream(spark, tables_dir, glob="cdr_raw.parquet")
+    raw = live_kpis.raw_call_stream(spark, _table_glob(tables_dir, "cdr_raw"))
     return _live_table(spark, live_kpis.live_kpi_view(raw), "kpi-stream")
 
 
 def sla_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Service-level alerts kept current over the stream of raw rows; returns the final set."""
-    raw = live_kpis.raw_call_stream(spark, tables_dir, glob="cdr_raw.parquet")
+    raw = live_kpis.raw_call_stream(spark, _table_glob(tables_dir, "cdr_raw"))
     return _live_table(spark, live_kpis.sla_alerts(raw), "sla-alerts")
 
 

@@ -16,9 +16,9 @@ from callframe.schema import EXPORT_FIELDS
 
 FIELD_COUNT = len(EXPORT_FIELDS)
 SEPARATOR = ";"
-# A ';' followed by an even number of double quotes up to the end of the line lies outside
-# any quoted field.
-QUOTE_AWARE_SPLIT = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# With a ';' put before the line, every field is a ';' and either a closed quoted field or
+# anything up to the next ';'. A stray quote thus stays within its own field.
+QUOTED_FIELDS = r';("[^"]*+(?:""[^"]*+)*+"(?=;|\z)|[^;]*+)'
 BYTE_ORDER_MARK = "\ufeff"
 
 REASON_INVALID_UTF8 = "INVALID_UTF8"
@@ -56,7 +56,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """
     text = _line_text()
     has_quote = F.instr(text, '"') > 0
-    parts = F.when(has_quote, F.split(text, QUOTE_AWARE_SPLIT, -1)).otherwise(
+    parts = F.when(has_quote, F.regexp_extract_all(F.concat(F.lit(SEPARATOR), text), F.lit(QUOTED_FIELDS), F.lit(1))).otherwise(
         F.split(text, SEPARATOR, -1)
     )
     decoded = lines.select("*", text.alias("_text"), has_quote.alias("_quoted"), parts.alias("_parts"))
