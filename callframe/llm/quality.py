@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from callframe.llm.tables import with_results, words
 
-SYMBOLS = "[#*$%&|<>]"
+#: Everything between the characters that count as symbols.
+NO_SYMBOLS = "[^#*$%&|<>]++"
 #: Runs of letters, of digits, and of other marks.
 PIECES = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
 #: Trusted documents counted for the target; which ones is fixed by a hash of their id.
@@ -48,8 +49,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     return with_results(
         step,
         n_words=F.size("_words").cast("long"),
-        word_chars=(F.length(body) - F.regexp_count(body, F.lit(r"[\x20\x09-\x0D]"))).cast("long"),
-        n_symbols=F.regexp_count(body, F.lit(SYMBOLS)).cast("long"),
+        word_chars=F.length(F.array_join("_words", "")).cast("long"),
+        n_symbols=F.length(F.regexp_replace(body, NO_SYMBOLS, "")).cast("long"),
         n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         n_repeat_words=F.coalesce(_covered("_starts"), F.lit(0)).cast("long"),
     ).drop("_lines", "_half", "_hashes", "_starts")
@@ -64,12 +65,13 @@ def _window_hashes(name: str, width: int) -> Column:
 
 def _repeated_starts(name: str) -> Column:
     """Ascending positions whose window hash occurs more than once."""
-    placed = F.array_sort(F.transform(name, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    # sort_array compares structs natively; array_sort would run a lambda per comparison.
+    placed = F.sort_array(F.transform(name, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     # Neighbours in hash order tell repeats apart in one linear pass.
     firsts = F.slice(placed, F.lit(1), F.size(placed) - 1)
     rests = F.slice(placed, F.lit(2), F.size(placed) - 1)
     pairs = F.zip_with(firsts, rests, lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
-    return F.array_sort(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
+    return F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
 
 
 def _covered(name: str) -> Column:
