@@ -75,7 +75,7 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 128) ->
         F.concat(head, escape(F.col("text")), F.lit(END)).alias("text"),
     )
     grouped = rows.groupBy("conv_id", "window_id").agg(
-        F.array_sort(F.collect_list(part)).alias("parts"), F.count_if(context).alias("n_context")
+        F.sort_array(F.collect_list(part)).alias("parts"), F.count_if(context).alias("n_context")
     )
     spans = F.aggregate(
         "parts",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callframe.llm.tables import with_results, words
+from callframe.llm.tables import with_results, word_count
 
 #: Weights of the sources in code-point order (null last), repeating.
 WEIGHTS = (5, 2, 1)
@@ -52,7 +52,7 @@ def mixture_copies(docs: DataFrame, text: str = "text", seed: int = 17, size: Co
     source of its own. Rows that repeat one id are decided alike, and reruns agree. An empty
     table gives an empty result.
     """
-    measured = with_results(docs, size=(F.size(words(F.col(text))) if size is None else size).cast("long"))
+    measured = with_results(docs, size=(word_count(F.col(text)) if size is None else size).cast("long"))
     totals = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most).select(
         F.col("source").alias("_source"), F.col("source_size").alias("_size"), F.col("target").alias("_target")

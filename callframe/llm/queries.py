@@ -14,6 +14,7 @@ from callframe.llm.packing import default_tokenizer, pack_documents
 from callframe.llm.quality import apply_quality_rules, fit_ratio
 from callframe.llm.secrets import KINDS, scan_secrets
 from callframe.llm.substring_dedup import repeated_passages
+from callframe.llm.tables import word_count, written
 from callframe.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -29,7 +30,10 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the source mixture takes."""
-    mixed = mixture_copies(_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    docs = _table(spark, tables_dir, "documents")
+    # Sizes are read twice, for the totals and for the documents, so texts are counted once before.
+    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixture-sizes")
+    mixed = mixture_copies(sized, size=F.col("size"))
     return mixed.select(
         "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
@@ -57,7 +61,7 @@ def chat_training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     turns = _table(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
     windows = read_windows(format_windows(turns.unionByName(probe)))
     whole = windows.groupBy("conv_id").agg(
-        F.array_sort(F.collect_list(F.struct("window_id", "turns", "targets"))).alias("w"),
+        F.sort_array(F.collect_list(F.struct("window_id", "turns", "targets"))).alias("w"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_windows"),
     )

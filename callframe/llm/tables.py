@@ -16,6 +16,13 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")
 
 
+def word_count(text: Column) -> Column:
+    """How many words a text has, counted without building them; 0 for a null text."""
+    body = F.rtrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    # Each word, with the blanks before it, becomes one letter.
+    return F.length(F.regexp_replace(body, r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++", "w"))
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
