@@ -24,9 +24,9 @@ from callframe.llm.components import components
 from callframe.llm.tables import possible_matches, with_results, written
 from callframe.llm.wordhash import mix, shingles_of, text_groups, words_of
 
-#: Parts compared per text and size level. Texts that allow fewer differences than this have
-#: all their parts compared. Beyond it, two sets at the threshold agree in each part with
-#: probability 0.51 or more, so all of these parts differ less than once in 10**12 pairs.
+#: Most parts compared per text and size level. Texts that allow few differences have all
+#: their parts compared, and miss no link. Beyond that, two sets at the threshold share a
+#: filled part with probability 0.47 or more each, so all differ about once in 10**11 pairs.
 PARTS = 40
 PARTS_PER_DIFFERENCE = 1.5
 #: Shingles that one tree holds; a larger family is cut into blocks that meet pairwise.
@@ -35,7 +35,12 @@ LEAF = 16
 
 
 def _signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Part signatures of every set, with the number of the set they belong to."""
+    """Part signatures of every set, with the number of the set they belong to.
+
+    Parts without shingles agree in unrelated sets, so they are left out. With more parts than
+    differences and empty parts together, some filled part still agrees; only a set with too
+    many empty parts for that lists them too.
+    """
     sizes = np.diff(bounds)
     out, owner = [], []
     filled = np.flatnonzero(sizes)
@@ -45,9 +50,10 @@ def _signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
     for up in (0, 1):
         largest = ratio ** (level + up + 1e-9)
         differ = np.floor(2 * largest * (100 - percent) / (100 + percent)).astype(np.int64)
-        parts = np.where(differ < PARTS, differ + 1, np.ceil(differ * PARTS_PER_DIFFERENCE).astype(np.int64))
+        spare = np.where(differ > 0, differ // 3 + 3, 0)
+        complete = differ + 1 + spare <= PARTS
+        parts = np.where(complete, differ + 1 + spare, np.ceil(differ * PARTS_PER_DIFFERENCE).astype(np.int64))
         used = np.minimum(parts, PARTS)
-        which = np.repeat(filled, sizes[filled])
         mine = np.concatenate([np.arange(bounds[i], bounds[i + 1]) for i in filled]) if len(filled) else filled
         place = ((shingles[mine] >> np.uint64(32)) * np.repeat(parts, sizes[filled]).astype(np.uint64)) >> np.uint64(32)
         first = np.cumsum(used) - used
@@ -59,9 +65,13 @@ def _signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
         if len(opens):
             sums[slot[opens]] = np.add.reduceat(mix(shingles[mine][live]), opens)
         number = np.arange(len(sums)) - np.repeat(first, used)
-        out.append(mix(sums + mix((np.repeat(level + up, used) * 100_000 + number).astype(np.uint64) + np.uint64(1))))
-        owner.append(np.repeat(filled, used))
-        del which
+        listed = np.zeros(len(sums), bool)
+        listed[slot[opens]] = True
+        empty = used - (np.add.reduceat(listed.astype(np.int64), first) if len(first) else 0)
+        listed |= np.repeat(complete & (empty > spare), used)
+        signature = mix(sums + mix((np.repeat(level + up, used) * 100_000 + number).astype(np.uint64) + np.uint64(1)))
+        out.append(signature[listed])
+        owner.append(np.repeat(filled, used)[listed])
     return np.concatenate(out), np.concatenate(owner)
 
 
