@@ -33,7 +33,6 @@ def main(argv: list[str] | None = None) -> None:
     ld.add_argument("treated_csv")
     ld.add_argument("table")
     ld.add_argument("location")
-    ld.add_argument("--persistent-view", action="store_true", help="store the KPI view in the catalog as SQL")
     ld.add_argument("--detect-dates", action="store_true", help="load all-midnight date columns as DATE")
     rp = sub.add_parser("reprocess", help="replace one file day of the day-partitioned treated table")
     rp.add_argument("lines")
@@ -52,7 +51,6 @@ def main(argv: list[str] | None = None) -> None:
             source,
             args.table,
             args.location,
-            persistent_view=args.persistent_view,
             detect_dates=args.detect_dates,
         )
         print(audit.first().asDict())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,14 +23,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_strict_timestamp(col: Column | str, pattern: str = TIMESTAMP_PATTERN) -> Column:
+def parse_strict_timestamp(
+    col: Column | str, pattern: str = TIMESTAMP_PATTERN, formats: Sequence[str] = ()
+) -> Column:
     """Parse text as ``timestamp_ntz`` only when it has the exact shape of ``pattern``.
 
     Impossible dates (Feb 30, month 00, hour 24) become NULL through ``try_cast``; other
     shapes that Spark's cast would accept (a bare year, a date alone) are rejected first.
+    Text of another shape is then tried with each of ``formats`` (such as ``dd/MM/yyyy``),
+    read in the session's time zone.
     """
     c = _col(col)
-    return F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
+    strict = F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
+    return F.coalesce(strict, *[F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in formats])
 
 
 def is_decimal_text(col: Column | str) -> Column:

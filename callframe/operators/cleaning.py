@@ -68,11 +68,16 @@ def require_start(df: DataFrame, tokens: Iterable[str] = CLEANING_NULL_TOKENS) -
     return df.filter(start.isNotNull() & ~start.isin(list(tokens)))
 
 
-def parse_timestamps(df: DataFrame, columns: Iterable[str] = TIMESTAMP_FIELDS) -> DataFrame:
-    """Parse the call milestones as ``timestamp_ntz``; a value of any other shape is NULL."""
+def parse_timestamps(
+    df: DataFrame, columns: Iterable[str] = TIMESTAMP_FIELDS, formats: Sequence[str] = ()
+) -> DataFrame:
+    """Parse the call milestones as ``timestamp_ntz``; a value of any other shape is NULL.
+
+    ``formats`` lists further shapes to accept, such as ``dd/MM/yyyy HH:mm``.
+    """
     wanted = set(columns)
     return df.select(
-        *[parse_strict_timestamp(F.col(c)).alias(c) if c in wanted else F.col(c) for c in df.columns]
+        *[parse_strict_timestamp(F.col(c), formats=formats).alias(c) if c in wanted else F.col(c) for c in df.columns]
     )
 
 
@@ -147,18 +152,18 @@ def composite_key(df: DataFrame) -> DataFrame:
     return df.withColumn("chave_unica", key)
 
 
-def treat_calls(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def treat_calls(raw: DataFrame, keep: Sequence[str] = (), formats: Sequence[str] = ()) -> DataFrame:
     """Clean, type and enrich raw call attempts (13 text fields) into treated calls.
 
     ``keep`` names extra input columns (such as the source file) carried after the 23
-    treated columns. Rows whose start is a null cell are dropped; repeats are kept.
+    treated columns; ``formats`` further timestamp formats to accept. Rows whose start is a null cell are dropped; repeats are kept.
     """
     passthrough = [c for c in keep if c in raw.columns]
     df = raw.select(*EXPORT_FIELDS, *passthrough)
     return (
         df.transform(require_start)
         .transform(normalize_nulls)
-        .transform(parse_timestamps)
+        .transform(parse_timestamps, formats=formats)
         .transform(parse_ids)
         .transform(call_durations)
         .transform(answered_flag)

@@ -89,19 +89,13 @@ def disposition_share(calls: DataFrame) -> DataFrame:
     )
 
 
-def join_hour_totals(counts: DataFrame) -> DataFrame:
-    """Left-join per-(hour, disposition) counts to hourly totals.
+def with_hour_totals(counts: DataFrame) -> DataFrame:
+    """Add ``total_hora``, the calls of each hour, to per-(hour, disposition) counts.
 
-    Totals are summed from the counts of real hours only, so the NULL hour keeps NULL
-    totals (a plain, not null-safe, equi-join). The totals side has at most one row per hour
-    of day (24), so broadcasting it is always safe.
+    The window runs over counts, never over calls; the NULL hour keeps a NULL total.
     """
-    totals = (
-        counts.filter(F.col("hora").isNotNull())
-        .groupBy("hora")
-        .agg(F.sum("total_chamadas").alias("total_hora"))
-    )
-    return counts.join(F.broadcast(totals), on="hora", how="left")
+    total = F.sum("total_chamadas").over(Window.partitionBy("hora"))
+    return counts.withColumn("total_hora", F.when(F.col("hora").isNotNull(), total))
 
 
 def disposition_by_hour(calls: DataFrame) -> DataFrame:
@@ -109,8 +103,7 @@ def disposition_by_hour(calls: DataFrame) -> DataFrame:
     counts = calls.groupBy("hora", "Disposition_Desc").agg(
         F.count(F.lit(1)).alias("total_chamadas")
     )
-    joined = join_hour_totals(counts)
-    return joined.select(
+    return with_hour_totals(counts).select(
         "hora",
         "Disposition_Desc",
         "total_chamadas",

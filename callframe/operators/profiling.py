@@ -57,11 +57,6 @@ def _examples(value: Column) -> list[Column]:
     ]
 
 
-def head_rows(df: DataFrame, order_by: Sequence[str], n: int = SAMPLE_SIZE) -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order (a per-partition top-n, then a merge)."""
-    return df.orderBy(*order_by).limit(n)
-
-
 def detect_kind(filled: Column, numeric: Column, dates: Column) -> Column:
     """Kind of a text column from its counts: ``numeric`` when every non-NULL value is a
     number, else ``datetime`` when more than 80% parse as timestamps, else ``string`` (also
@@ -87,7 +82,11 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = rows.select(*[F.col(c).cast("string") for c in cols]).unpivot(
         [], cols, "coluna", "v"
     )
-    per_value = cells.groupBy("coluna", "v").agg(F.count(F.lit(1)).alias("n"))
+    # One weightless NULL per column, so that an empty input has its columns listed too.
+    listed = rows.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in cols])).alias("coluna"), F.lit(None).cast("string").alias("v"), F.lit(0).cast("bigint").alias("n")
+    )
+    per_value = cells.groupBy("coluna", "v").agg(F.count(F.lit(1)).alias("n")).unionByName(listed)
     v, n = F.col("v"), F.col("n")
     # The example picks keep a string in their aggregation buffer, so this level is a
     # sort-based aggregate; its partial step runs inside each map task and leaves at most

@@ -9,18 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callframe.plans.treatment import treated_from_lines
-from callframe.schema import TREATED_COLUMNS
+from callframe.schema import TREATED_COLUMNS, TREATED_SCHEMA
 
 FILE_DAY_PATTERN = r"cdr_(\d{8})_\d{2}"
 
-_TABLE_SCHEMA = (
-    "chave_unica string, CallStartDt timestamp_ntz, SeqNum bigint, CallId bigint, "
-    "DetectionDt timestamp_ntz, AnswerDt timestamp_ntz, WrapEndDt timestamp_ntz, "
-    "CallInsertDt timestamp_ntz, CallEndDt timestamp_ntz, TimePhoneStartingRinging timestamp_ntz, "
-    "DialedNum string, Disp_c string, Disposition_Desc string, ResourceGroupDesc string, "
-    "ring_time_sec double, talk_time_sec double, call_duration_sec double, wrap_time_sec double, "
-    "atendida int, sla_15s int, sla_30s int, hora int, data date, file_name string, file_day date"
-)
+_TABLE_SCHEMA = f"{TREATED_SCHEMA}, file_name string, file_day date"
 
 
 def file_day(file_name: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callframe.operators import kpi_view as view_ops
-from callframe.operators import loading, profiling
+from callframe.operators import loading
 from callframe.plans.duckdb_sql import LOADER_TOKENS_SQL, number_sql, strip_sql, whole_sql
 from callframe.session import run_folder
 from callframe.sources.delimited import sanitize_frame
@@ -90,6 +90,27 @@ def kpi_view_text_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return view_ops.kpi_view(view_ops.kpi_base(text))
 
 
+def point_table(spark: SparkSession, table: str, path: str) -> None:
+    """Make catalog table ``table`` show the Parquet data under ``path``.
+
+    With the same columns as before only its location changes. Otherwise the entry is made
+    anew, and the old one is put back if that fails. No data is deleted.
+    """
+    old = None
+    if spark.catalog.tableExists(table):
+        if spark.table(table).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            return
+        old = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()["data_type"]
+        spark.sql(f"DROP TABLE {table}")
+    try:
+        spark.catalog.createTable(table, path=path, source="parquet")
+    except Exception:
+        if old:
+            spark.catalog.createTable(table, path=old, source="parquet")
+        raise
+
+
 def load_bronze(
     spark: SparkSession,
     source: DataFrame,
@@ -97,17 +118,14 @@ def load_bronze(
     location: str,
     view: str = KPI_VIEW_NAME,
     types: list[tuple[int, str, str]] | None = None,
-    infer_rows: int | None = None,
-    infer_order: tuple[str, ...] = ("chave_unica",),
     forced_text: tuple[str, ...] = loading.FORCED_TEXT_FRAGMENTS,
     detect_dates: bool = False,
-    persistent_view: bool = False,
+    persistent_view: bool = True,
 ) -> DataFrame:
     """Load the loader's text input into catalog table ``table`` stored under ``location``.
 
     Loader null words become NULL. Column names are the warehouse names; types are inferred
-    from all rows (or given as ``types``, or inferred from the first ``infer_rows`` rows in
-    ``infer_order``). Columns whose names contain a ``forced_text`` fragment stay text, and
+    from all rows unless given as ``types``. Columns whose names contain a ``forced_text`` fragment stay text, and
     ``detect_dates`` lets all-midnight date columns load as DATE.
 
     The typed load is used unless an INT64 column holds a fractional or out-of-range number,
@@ -117,19 +135,17 @@ def load_bronze(
     load leaves the previous table readable.
 
     The KPI view ``view`` is then (re)created over the table when it has the view's input
-    columns (as a catalog view stored as SQL with ``persistent_view``). An audit row is
+    columns: stored in the catalog as SQL, or for this session only without
+    ``persistent_view``. An audit row is
     appended to ``location/_load_audit``, and the call raises if the loaded row count does
     not match the source. Returns the audit row.
     """
     started = time.monotonic()
     loaded = view_ops.loader_nulls(source)
-    if types is None and infer_rows is None:
+    if types is None:
         types = loading.infer_types(loaded, forced_text, detect_dates)
         violations = 0
     else:
-        if types is None:
-            head = profiling.head_rows(loaded, list(infer_order), infer_rows)
-            types = loading.infer_types(head, forced_text, detect_dates)
         violations = loading.int64_violations(loaded, types)
     database, _, name = table.rpartition(".")
     if database:
@@ -140,8 +156,7 @@ def load_bronze(
         # catalog entry move to it, so a failed load leaves the previous table readable.
         path = f"{location}/{name}/load-{uuid.uuid4().hex}"
         frame.write.mode("errorifexists").parquet(path)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=path, source="parquet")
+        point_table(spark, table, path)
 
     mode, error = "typed", ""
     if violations:
@@ -153,7 +168,7 @@ def load_bronze(
         try:
             write(typed)
         except Exception as exc:
-            mode, error = "text", f"typed write failed: {exc}"[:1000]
+            mode, error = "text", f"typed write failed: {exc}"
     if mode == "text":
         write(loading.text_load_frame(loaded))
     stored = spark.table(table)

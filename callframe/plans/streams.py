@@ -1,8 +1,8 @@
 """Streaming and incremental queries over a tables folder.
 
 Each query runs its stream to completion over what the folder holds (``availableNow``),
-with checkpoints and outputs in a fresh run folder under the shared checkpoint root, and
-returns the final table.
+with checkpoints and outputs in a fresh run folder under the shared checkpoint root or in a
+given state folder, and returns the final table.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from callframe.sources.tables import read_table
 from callframe.streaming import ingest, live_kpis
 
 REPROCESS_DAY = "2025-08-01"
+#: Part files of export lines that one ingest batch takes.
+FILES_PER_TRIGGER = 200
 
 
 def _table_glob(tables_dir: str, name: str) -> str:
@@ -23,46 +25,62 @@ def _table_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir}/{name}.parque[t]"
 
 
-def incremental_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the export-line files of the folder one batch of files at a time."""
-    folder = run_folder(spark, "ingest")
+def incremental_export_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ingest the export-line files of the folder, a bounded number of files at a time.
+
+    With the ``state_dir`` of an earlier call, only files that came since are ingested.
+    """
+    folder = state_dir or run_folder(spark, "ingest")
     query = ingest.start_export_ingest(
         spark,
         _table_glob(tables_dir, "export_lines"),
         f"{folder}/treated",
         f"{folder}/file_log",
         f"{folder}/checkpoint",
+        max_files_per_trigger=FILES_PER_TRIGGER,
         quarantine_path=f"{folder}/quarantine",
     )
     query.awaitTermination()
-    return ingest.ingested_calls(spark, f"{folder}/treated")
+    return ingest.ingested_calls(spark, f"{folder}/treated", f"{folder}/file_log")
 
 
-def _live_table(spark: SparkSession, result: DataFrame, label: str) -> DataFrame:
-    folder = run_folder(spark, label)
-    table = f"{label.replace('-', '_')}_{folder.rsplit('/', 1)[-1]}"
-    query = live_kpis.start_complete_table(result, f"{folder}/versions", f"{folder}/checkpoint", table=table)
-    query.awaitTermination()
-    return spark.table(table)
+def _live_result(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
+    live_kpis.start_complete_table(
+        result, f"{folder}/versions", f"{folder}/checkpoint", keep_versions=True
+    ).awaitTermination()
+    return live_kpis.latest_version(spark, f"{folder}/versions")
+
 
+def kpi_view_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """KPI view kept current over the stream of raw rows; returns the final view.
 
-def kpi_view_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """KPI view kept current over the stream of raw rows; returns the final view."""
+    With the ``state_dir`` of an earlier call, only files that came since are read.
+    """
     raw = live_kpis.raw_call_stream(spark, _table_glob(tables_dir, "cdr_raw"))
-    return _live_table(spark, live_kpis.live_kpi_view(raw), "kpi-stream")
+    return _live_result(spark, live_kpis.live_kpi_view(raw), state_dir or run_folder(spark, "kpi-view-stream"))
 
 
-def sla_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Service-level alerts kept current over the stream of raw rows; returns the final set."""
+def sla_alerts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Service-level alerts over the stream of raw rows; returns the final alerts.
+
+    With the ``state_dir`` of an earlier call, only files that came since are read.
+    """
     raw = live_kpis.raw_call_stream(spark, _table_glob(tables_dir, "cdr_raw"))
-    return _live_table(spark, live_kpis.sla_alerts(raw), "sla-alerts")
+    return _live_result(spark, live_kpis.sla_alerts(raw), state_dir or run_folder(spark, "sla-alerts-stream"))
+
 
+def reprocess_day(
+    spark: SparkSession, tables_dir: str, day: str = REPROCESS_DAY, table: str | None = None
+) -> DataFrame:
+    """Reprocess one day of export files into a day-partitioned treated table.
 
-def reprocess_day(spark: SparkSession, tables_dir: str, day: str = REPROCESS_DAY) -> DataFrame:
-    """Reprocess one day of export files into a day-partitioned treated table."""
-    folder = run_folder(spark, "daily")
-    table = f"treated_daily_{folder.rsplit('/', 1)[-1]}"
-    daily.ensure_treated_table(spark, table, f"{folder}/table")
+    ``table`` names an existing one, whose other days stay as they are; without it a new
+    table is made.
+    """
+    if table is None:
+        folder = run_folder(spark, "daily")
+        table = f"treated_daily_{folder.rsplit('/', 1)[-1]}"
+        daily.ensure_treated_table(spark, table, f"{folder}/table")
     return daily.reprocess_day(spark, read_table(spark, tables_dir, "export_lines"), table, day)
 
 

@@ -4,7 +4,7 @@ Layout of a run folder::
 
     file_audit/      per-file audit (Parquet)
     quarantine/      lines that could not be read as records, with the reason (Parquet)
-    records/         export records as text (Parquet, staged once)
+    lines/           export lines split into fields (Parquet, staged once)
     treated/         treated calls (Parquet)
     treated_csv/     treated calls as comma-separated text with a header (the loader's input)
     reports/<name>/  the eight report tables (Parquet, one file each)
@@ -58,15 +58,12 @@ def order_report(name: str, df: DataFrame) -> DataFrame:
 def report_tables(calls: DataFrame, raw: DataFrame) -> dict[str, DataFrame]:
     """The eight report tables of a treatment run, in publication order.
 
-    ``calls`` are treated calls; ``raw`` the export records as text (for the profile of a
-    seeded sample of 10,000 rows, as the cleaning run reports it).
+    ``calls`` are treated calls; ``raw`` the export records as text, for the column profile.
     """
     tables = {
         "resumo_executivo": quality.executive_summary(calls),
         "qualidade_de_dados": quality.quality_report(calls),
-        "tipagem_de_colunas": profiling.column_profile(
-            profiling.sample_rows(raw_profile_rows(raw)), EXPORT_FIELDS
-        ),
+        "tipagem_de_colunas": profiling.column_profile(raw_profile_rows(raw), EXPORT_FIELDS),
         "anomalias_hora": anomalies.anomalies_by_hour(calls),
         "anomalias_grupo": anomalies.anomalies_by_group(calls),
         "anomalias_hora_grupo": anomalies.anomalies_by_hour_group(calls),
@@ -115,18 +112,13 @@ def publish_report(
     return manifest
 
 
-def run_treatment(
-    spark: SparkSession,
-    lines: DataFrame,
-    folder: str,
-    max_inline_files: int = lines_src.MAX_INLINE_FILES,
-) -> dict[str, str]:
+def run_treatment(spark: SparkSession, lines: DataFrame, folder: str) -> dict[str, str]:
     """Run the whole cleaning job over export lines into ``folder``.
 
-    1. Audit every file; the job fails here when no file is readable.
-    2. Quarantine the lines that cannot be records; stage the records of readable files
-       (lines of at most 13 fields) as text.
-    3. Treat them and write the treated calls as Parquet and as delimited text.
+    1. Split every line into fields, once, and stage the result.
+    2. Audit every file; the job fails here when no file is readable. Quarantine the lines
+       that cannot be records.
+    3. Treat the records of readable files (lines of at most 13 fields) and write the treated calls as Parquet and as delimited text.
     4. Publish the eight report tables.
 
     Returns the locations of the outputs.
@@ -134,21 +126,18 @@ def run_treatment(
     paths = {
         "file_audit": f"{folder}/file_audit",
         "quarantine": f"{folder}/quarantine",
-        "records": f"{folder}/records",
+        "lines": f"{folder}/lines",
         "treated": f"{folder}/treated",
         "treated_csv": f"{folder}/treated_csv",
         "reports": f"{folder}/reports",
     }
-    audit = delimited.stage_parquet(spark, lines_src.file_audit(lines), paths["file_audit"])
+    decoded = delimited.stage_parquet(spark, lines_src.decode_lines(lines), paths["lines"])
+    audit = delimited.stage_parquet(spark, lines_src.audit_of(decoded).drop("landed_at"), paths["file_audit"])
     if audit.filter(F.col("readable")).isEmpty():
         raise RuntimeError("no export file could be read: the input has no readable file")
-    unreadable = audit.filter(~F.col("readable"))
-    split = lines_src.unreadable_file_filter(lines, max_inline_files, unreadable=unreadable)
-    lines_src.bad_line_quarantine(lines, split=split).write.mode("overwrite").parquet(paths["quarantine"])
-    records = lines_src.records_of(lines_src.decode_lines(split(lines, True))).select(
-        "file_name", "line_no", *EXPORT_FIELDS
-    )
-    records = delimited.stage_parquet(spark, records, paths["records"])
+    unreadable = audit.filter(~F.col("readable")).select("file_name")
+    lines_src.bad_lines_of(decoded, unreadable).write.mode("overwrite").parquet(paths["quarantine"])
+    records = lines_src.records_of(decoded, unreadable)
     calls = delimited.stage_parquet(spark, cleaning.treat_calls(records), paths["treated"])
     with ThreadPoolExecutor(max_workers=1) as pool:
         csv_done = pool.submit(delimited.write_treated_csv, calls, paths["treated_csv"])
@@ -157,7 +146,7 @@ def run_treatment(
     return paths
 
 
-def treated_from_lines(lines: DataFrame, max_inline_files: int = lines_src.MAX_INLINE_FILES) -> DataFrame:
+def treated_from_lines(lines: DataFrame) -> DataFrame:
     """Treated calls of export lines, each with the ``file_name`` of its file."""
-    records = lines_src.read_cdr_exports(lines, max_inline_files)
+    records = lines_src.read_cdr_exports(lines)
     return cleaning.treat_calls(records, keep=("file_name",))

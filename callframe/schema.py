@@ -57,6 +57,15 @@ TREATED_COLUMNS: tuple[str, ...] = (
     + ("atendida", "sla_15s", "sla_30s", "hora", "data")
 )
 
+TREATED_SCHEMA = (
+    "chave_unica string, CallStartDt timestamp_ntz, SeqNum bigint, CallId bigint, "
+    "DetectionDt timestamp_ntz, AnswerDt timestamp_ntz, WrapEndDt timestamp_ntz, "
+    "CallInsertDt timestamp_ntz, CallEndDt timestamp_ntz, TimePhoneStartingRinging timestamp_ntz, "
+    "DialedNum string, Disp_c string, Disposition_Desc string, ResourceGroupDesc string, "
+    "ring_time_sec double, talk_time_sec double, call_duration_sec double, wrap_time_sec double, "
+    "atendida int, sla_15s int, sla_30s int, hora int, data date"
+)
+
 GROUP_DEFAULT = "SEM_GRUPO"
 DISPOSITION_DEFAULT = "SEM_DISPOSITION"
 CALLID_PLACEHOLDER = "SEM_CALLID"

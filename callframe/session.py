@@ -52,7 +52,7 @@ def scale_settings(input_bytes: int, target_partition_bytes: int = TARGET_PARTIT
     data fits comfortably in executor memory; adaptive execution coalesces small shuffle
     partitions, splits skewed ones and picks broadcast joins from measured sizes.
     """
-    shuffle_partitions = max(8, min(100_000, input_bytes // target_partition_bytes + 1))
+    shuffle_partitions = max(8, input_bytes // target_partition_bytes + 1)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -24,10 +24,6 @@ BYTE_ORDER_MARK = "\ufeff"
 REASON_INVALID_UTF8 = "INVALID_UTF8"
 REASON_TOO_MANY_FIELDS = "TOO_MANY_FIELDS"
 
-# Up to this many unreadable files are excluded with an IN-list filter built into the plan;
-# beyond it the exclusion is an anti-join whose strategy Spark picks from measured sizes.
-MAX_INLINE_FILES = 2_000
-
 
 def valid_utf8(raw: Column) -> Column:
     """True when the bytes are valid UTF-8."""
@@ -77,87 +73,47 @@ def file_readability(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.bool_and(valid_utf8(F.col("raw"))).alias("readable"))
 
 
-def unreadable_file_filter(
-    lines: DataFrame, max_inline: int = MAX_INLINE_FILES, unreadable: DataFrame | None = None
-):
-    """Return a function ``split(df, readable)`` that keeps the lines of readable (or of
-    unreadable) files.
-
-    The unreadable file names come from ``unreadable`` (a frame with ``file_name``, such as
-    a stored file audit) or from a small aggregate over ``lines``. When there are at most
-    ``max_inline`` of them they become an IN-list in the plan; otherwise the split is a
-    semi/anti join whose strategy Spark chooses from the measured size.
-    """
-    if unreadable is None:
-        bad = file_readability(lines).filter(~F.col("readable")).select("file_name")
-    else:
-        bad = unreadable.select("file_name")
-    names = [r.file_name for r in bad.limit(max_inline + 1).collect()]
-
-    if len(names) <= max_inline:
-        in_bad = F.col("file_name").isin(names) if names else F.lit(False)
-
-        def split(df: DataFrame, readable: bool) -> DataFrame:
-            return df.filter(~in_bad if readable else in_bad)
-
-    else:
+def unreadable_files(lines: DataFrame) -> DataFrame:
+    """``file_name`` of every file that is not valid UTF-8 throughout."""
+    return file_readability(lines).filter(~F.col("readable")).select("file_name")
 
-        def split(df: DataFrame, readable: bool) -> DataFrame:
-            return df.join(bad, "file_name", "left_anti" if readable else "left_semi")
 
-    return split
+def records_of(decoded: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Records among decoded lines: not empty, at most 13 fields, and of a readable file."""
+    lines = decoded.filter(~F.col("is_empty") & (F.col("n_fields") <= FIELD_COUNT))
+    return lines.join(unreadable, "file_name", "left_anti").select("file_name", "line_no", *EXPORT_FIELDS)
 
 
-def records_of(decoded: DataFrame) -> DataFrame:
-    """Lines of readable files that are records: not empty and at most 13 fields."""
-    return decoded.filter(~F.col("is_empty") & (F.col("n_fields") <= FIELD_COUNT))
-
-
-def read_cdr_exports(lines: DataFrame, max_inline: int = MAX_INLINE_FILES) -> DataFrame:
+def read_cdr_exports(lines: DataFrame) -> DataFrame:
     """Records of export lines: file, line number and the 13 export fields as text.
 
     Files that are not valid UTF-8 are skipped whole; empty lines and lines with more than
     13 fields are skipped; everything else (a header-like line too) is a record, repeats
     included. Values are otherwise unchanged: no trimming, no null words.
     """
-    split = unreadable_file_filter(lines, max_inline)
-    readable = split(lines, True)
-    return records_of(decode_lines(readable)).select("file_name", "line_no", *EXPORT_FIELDS)
+    return records_of(decode_lines(lines), unreadable_files(lines))
 
 
-def bad_line_quarantine(
-    lines: DataFrame, max_inline: int = MAX_INLINE_FILES, split=None
-) -> DataFrame:
+def bad_lines_of(decoded: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """The decoded lines that :func:`records_of` leaves out, except empty ones, with the reason."""
+    marked = decoded.filter(~F.col("is_empty")).join(unreadable.withColumn("_unreadable", F.lit(True)), "file_name", "left")
+    whole_file = F.col("_unreadable").isNotNull()
+    return marked.filter(whole_file | (F.col("n_fields") > FIELD_COUNT)).select(
+        "file_name",
+        "line_no",
+        F.when(whole_file, F.lit(REASON_INVALID_UTF8)).otherwise(F.lit(REASON_TOO_MANY_FIELDS)).alias("reason"),
+        F.when(~whole_file, F.col("n_fields")).cast("int").alias("n_fields"),
+        "raw",
+    )
+
+
+def bad_line_quarantine(lines: DataFrame) -> DataFrame:
     """Non-empty lines that are not turned into records, with the reason and the raw bytes.
 
     ``INVALID_UTF8`` for every non-empty line of an unreadable file (``n_fields`` NULL);
-    ``TOO_MANY_FIELDS`` for a line of a readable file with more than 13 fields. ``split``
-    reuses a readability split from :func:`unreadable_file_filter`.
+    ``TOO_MANY_FIELDS`` for a line of a readable file with more than 13 fields.
     """
-    split = split or unreadable_file_filter(lines, max_inline)
-    bad = (
-        decode_lines(split(lines, False))
-        .filter(~F.col("is_empty"))
-        .select(
-            "file_name",
-            "line_no",
-            F.lit(REASON_INVALID_UTF8).alias("reason"),
-            F.lit(None).cast("int").alias("n_fields"),
-            "raw",
-        )
-    )
-    long_lines = (
-        decode_lines(split(lines, True))
-        .filter(~F.col("is_empty") & (F.col("n_fields") > FIELD_COUNT))
-        .select(
-            "file_name",
-            "line_no",
-            F.lit(REASON_TOO_MANY_FIELDS).alias("reason"),
-            F.col("n_fields").cast("int").alias("n_fields"),
-            "raw",
-        )
-    )
-    return bad.unionByName(long_lines)
+    return bad_lines_of(decode_lines(lines), unreadable_files(lines))
 
 
 def file_audit(lines: DataFrame, fail_when_none_readable: bool = True) -> DataFrame:
@@ -168,16 +124,21 @@ def file_audit(lines: DataFrame, fail_when_none_readable: bool = True) -> DataFr
     ``fail_when_none_readable``, evaluating the result raises if no file is readable (the
     check runs over the per-file rows only).
     """
-    d = decode_lines(lines)
+    return audit_of(decode_lines(lines), fail_when_none_readable).drop("landed_at")
+
+
+def audit_of(decoded: DataFrame, fail_when_none_readable: bool = True) -> DataFrame:
+    """:func:`file_audit` of lines that are decoded already; adds ``landed_at`` of each file."""
     record = ~F.col("is_empty") & (F.col("n_fields") <= FIELD_COUNT)
     too_long = ~F.col("is_empty") & (F.col("n_fields") > FIELD_COUNT)
     start_ok = F.col("CallStartDt").isNotNull() & ~F.col("CallStartDt").isin(list(CLEANING_NULL_TOKENS))
-    per_file = d.groupBy("file_name").agg(
+    per_file = decoded.groupBy("file_name").agg(
         F.bool_and(valid_utf8(F.col("raw"))).alias("readable"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(record).alias("_records"),
         F.count_if(too_long).alias("_skipped"),
         F.count_if(record & start_ok).alias("_valid"),
+        F.min("landed_at").alias("landed_at"),
     )
     readable = F.col("readable")
     zero = F.lit(0).cast("bigint")
@@ -188,6 +149,7 @@ def file_audit(lines: DataFrame, fail_when_none_readable: bool = True) -> DataFr
         F.when(readable, F.col("_records")).otherwise(zero).alias("records"),
         F.when(readable, F.col("_skipped")).otherwise(zero).alias("skipped_lines"),
         F.when(readable, F.col("_valid")).otherwise(zero).alias("valid_rows"),
+        "landed_at",
     )
     if not fail_when_none_readable:
         return audit

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callframe.operators import cleaning
-from callframe.schema import EXPORT_FIELDS, EXPORT_LINES_SCHEMA
+from callframe.schema import EXPORT_LINES_SCHEMA, TREATED_SCHEMA
 from callframe.sources import export_lines as lines_src
 
 
@@ -35,23 +35,21 @@ def process_export_batch(
 ) -> None:
     """Treat one micro-batch of export lines; write its calls, its per-file log and (when
     ``quarantine_path`` is given) its unreadable lines."""
-    batch = batch.persist()
+    decoded = lines_src.decode_lines(batch).persist()
     try:
-        audit = lines_src.file_audit(batch, fail_when_none_readable=False)
-        landed = batch.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-        log = audit.join(landed, "file_name").select(
+        audit = lines_src.audit_of(decoded, fail_when_none_readable=False)
+        unreadable = audit.filter(~F.col("readable")).select("file_name")
+        log = audit.select(
             "file_name", "landed_at", "readable", "lines", "records", "skipped_lines",
             F.col("valid_rows").alias("rows_appended"),
         )
-        split = lines_src.unreadable_file_filter(batch)
-        records = lines_src.records_of(lines_src.decode_lines(split(batch, True)))
-        calls = cleaning.treat_calls(records.select("file_name", "line_no", *EXPORT_FIELDS), keep=("file_name",))
+        calls = cleaning.treat_calls(lines_src.records_of(decoded, unreadable), keep=("file_name",))
         _write_batch(calls, table_path, batch_id)
         _write_batch(log, log_path, batch_id)
         if quarantine_path is not None:
-            _write_batch(lines_src.bad_line_quarantine(batch, split=split), quarantine_path, batch_id)
+            _write_batch(lines_src.bad_lines_of(decoded, unreadable), quarantine_path, batch_id)
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def start_export_ingest(
@@ -84,6 +82,13 @@ def start_export_ingest(
     return writer.start()
 
 
-def ingested_calls(spark: SparkSession, table_path: str) -> DataFrame:
-    """All ingested treated calls with their ``file_name``."""
-    return spark.read.parquet(table_path).drop("batch_id")
+def ingested_calls(spark: SparkSession, table_path: str, log_path: str | None = None) -> DataFrame:
+    """All ingested treated calls with their ``file_name``.
+
+    With ``log_path``, a file whose lines came in several batches is judged whole: when one
+    of its parts is not valid UTF-8, its rows from other batches are left out too.
+    """
+    calls = spark.read.schema(f"{TREATED_SCHEMA}, file_name string, batch_id int").parquet(table_path).drop("batch_id")
+    if log_path is None:
+        return calls
+    return calls.join(spark.read.parquet(log_path).filter(~F.col("readable")).select("file_name"), "file_name", "left_anti")

@@ -74,25 +74,31 @@ def start_complete_table(
     checkpoint: str,
     available_now: bool = True,
     table: str | None = None,
+    keep_versions: bool = False,
 ) -> StreamingQuery:
     """Run a streaming aggregate and publish its full result at each trigger.
 
     With ``table``, each trigger writes its result to ``out_path/batch-<n>`` (a replayed
     batch rewrites only its own folder) and then points catalog table ``table`` at it, so
-    readers of the table always see one complete result. Without it, ``out_path`` itself is
-    rewritten. The state store is RocksDB unless the session picked another one (see
+    readers of the table always see one complete result. With ``keep_versions`` the versions
+    are written without a table; :func:`latest_version` reads the newest. Otherwise
+    ``out_path`` itself is rewritten. The state store is RocksDB unless the session picked another one (see
     :func:`prefer_rocksdb_state`).
     """
     prefer_rocksdb_state(result.sparkSession)
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        if table is None:
+        if table is None and not keep_versions:
             df.write.mode("overwrite").parquet(out_path)
             return
         path = f"{out_path}/batch-{batch_id:012d}"
         df.write.mode("overwrite").parquet(path)
         spark = df.sparkSession
-        if spark.catalog.tableExists(table):
+        if table is None:
+            spark.range(1).select(F.lit(batch_id).cast("long").alias("version"), F.lit(path).alias("path")).write.mode(
+                "append"
+            ).parquet(f"{out_path}/published")
+        elif spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         else:
             spark.catalog.createTable(table, path=path, source="parquet")
@@ -104,3 +110,9 @@ def start_complete_table(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def latest_version(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest complete result that a stream with ``keep_versions`` published."""
+    newest = spark.read.parquet(f"{out_path}/published").agg(F.max_by("path", "version")).first()[0]
+    return spark.read.parquet(newest)

@@ -59,16 +59,27 @@ def test_rollup_equals_direct_aggregation(spark, by):
     assert_same_rows(rolled, direct.columns, direct.collect())
 
 
-def test_head_row_inference_falls_back_when_later_rows_break_int64(spark, scratch):
-    # Made-up loader input: the first rows are whole numbers, a later one is fractional.
+def test_given_types_fall_back_when_values_break_int64(spark, scratch):
+    # Made-up loader input: whole numbers and one fractional one.
     rows = [(f"{i:03d}", str(i)) for i in range(20)] + [("999", "7.5")]
     source = spark.createDataFrame(rows, "chave_unica string, talk_time_sec string")
-    audit = loader.load_bronze(spark, source, "bronze_test.head_rows", scratch, view="vw_head", infer_rows=10).first()
+    types = [(1, "CHAVE_UNICA", "STRING"), (2, "TALK_TIME_SEC", "INT64")]
+    audit = loader.load_bronze(spark, source, "bronze_test.given_types", scratch, view="vw_given", types=types).first()
     assert audit.load_mode == "text" and audit.status == "ok"
-    log = spark.read.parquet(f"{scratch}/_load_audit").filter("table_name = 'bronze_test.head_rows'").first()
+    log = spark.read.parquet(f"{scratch}/_load_audit").filter("table_name = 'bronze_test.given_types'").first()
     assert "INT64" in log.error
 
 
+def test_reload_moves_the_table_or_keeps_it(spark, scratch):
+    for name, frame in (("a", spark.range(3)), ("b", spark.range(5)), ("c", spark.range(2).selectExpr("id AS other"))):
+        frame.write.parquet(f"{scratch}/{name}")
+        loader.point_table(spark, "moved_table", f"{scratch}/{name}")
+        assert spark.table("moved_table").count() == frame.count()
+    with pytest.raises(Exception):
+        loader.point_table(spark, "moved_table", f"{scratch}/missing")
+    assert spark.table("moved_table").columns == ["other"]
+
+
 def test_append_table_skips_empty(spark, scratch):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS append_test LOCATION '{scratch}/append_test.db'")
     df = spark.createDataFrame([(1,)], "x int")

@@ -112,3 +112,8 @@ def test_report_as_csv(spark, scratch):
     manifest = treatment.publish_report(spark, treatment.report_tables(calls_df, raw), scratch, fmt="csv")
     rows = {r.tabela: r.linhas for r in manifest.collect()}
     assert rows["qualidade_de_dados"] == 5 and rows["resumo_executivo"] in (3, 4)
+
+
+def test_profile_lists_every_column_of_an_empty_input(spark):
+    rows = profiling.column_profile(spark.createDataFrame([], "a string, b string"), ["a", "b"]).collect()
+    assert [(r.coluna, r.tipo_detectado, r.valores_unicos, r.valores_nulos) for r in rows] == [("a", "string", 0, 0), ("b", "string", 0, 0)]

@@ -137,3 +137,49 @@ def test_live_table_versions_switch_behind_catalog_table(spark, scratch):
     assert len(os.listdir(os.path.join(scratch, "versions"))) == 3
     expected = live_kpis.live_kpi_view(read_table(spark, folder, "cdr_raw"))
     assert_same_rows(spark.table("live_view_test"), expected.columns, expected.collect())
+
+
+def test_registered_streams_resume_over_part_files(spark, scratch):
+    folder = tables("odd")
+    raw = pq.read_table(f"{folder}/cdr_raw.parquet")
+    lines = pq.read_table(f"{folder}/export_lines.parquet")
+    for name in ("cdr_raw", "export_lines"):
+        os.makedirs(f"{scratch}/{name}.parquet")
+    for i in range(2):
+        for name, table in (("cdr_raw", raw), ("export_lines", lines)):
+            half = table.num_rows // 2 + 1
+            # The cut goes through a file, so it must be judged from both parts.
+            pq.write_table(table.slice(i * half, half), f"{scratch}/{name}.parquet/part-{i}.parquet")
+        view = streams.kpi_view_stream(spark, scratch, f"{scratch}/view")
+        alerts = streams.sla_alerts_stream(spark, scratch, f"{scratch}/alerts")
+        calls = streams.incremental_export_ingest(spark, scratch, f"{scratch}/ingest")
+    for got, expected in (
+        (view, live_kpis.live_kpi_view(read_table(spark, folder, "cdr_raw"))),
+        (alerts, live_kpis.sla_alerts(read_table(spark, folder, "cdr_raw"))),
+        (calls, treated_from_lines(read_table(spark, folder, "export_lines"))),
+    ):
+        assert_same_rows(got.select(*expected.columns), expected.columns, expected.collect())
+
+
+def test_file_split_over_batches_is_judged_whole(spark, scratch):
+    # Made-up lines: the second part of file "a" is not valid UTF-8; file "b" has no valid row.
+    good, bad = b"2025-08-01 10:00:00;1;7", b"\xff;1;7"
+    os.makedirs(f"{scratch}/landing")
+    for i, (name, raw) in enumerate([("a", good), ("a", bad), ("b", b"NULL;1;2")]):
+        part = pa.table(
+            {"file_name": [name], "line_no": pa.array([i + 1], pa.int32()), "raw": [raw], "landed_at": pa.array([0], pa.timestamp("us"))}
+        )
+        pq.write_table(part, f"{scratch}/landing/part-{i}.parquet")
+    paths = [f"{scratch}/{x}" for x in ("treated", "log", "checkpoint")]
+    ingest.start_export_ingest(spark, f"{scratch}/landing", *paths, max_files_per_trigger=1).awaitTermination()
+    assert ingest.ingested_calls(spark, paths[0]).count() == 1
+    assert ingest.ingested_calls(spark, *paths[:2]).count() == 0
+
+
+def test_reprocess_day_in_an_existing_table(spark, scratch):
+    folder = tables("sf0.001")
+    daily.ensure_treated_table(spark, "kept_days_test", f"{scratch}/table")
+    daily.load_days(spark, read_table(spark, folder, "export_lines"), "kept_days_test")
+    before = spark.table("kept_days_test").collect()
+    streams.reprocess_day(spark, folder, "2025-08-01", table="kept_days_test")
+    assert_same_rows(spark.table("kept_days_test"), spark.table("kept_days_test").columns, before)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from callframe.functions import sanitize_text
+from callframe.functions import parse_strict_timestamp, sanitize_text
 from callframe.operators import anomalies, loading, quality
 from callframe.operators.kpi_view import kpi_base, loader_nulls
 
@@ -177,3 +177,9 @@ def test_date_detection_is_optional(spark):
     assert dict(typed.dtypes)["D"] == "date" and typed.schema == loading.build_schema(
         loading.infer_types(df, detect_dates=True)
     )
+
+
+def test_further_timestamp_formats(spark):
+    df = spark.createDataFrame([("2025-08-01 10:00:00",), ("02/08/2025",), ("31/02/2025",), ("x",)], "t string")
+    got = [r[0] and r[0].isoformat() for r in df.select(parse_strict_timestamp("t", formats=["dd/MM/yyyy"])).collect()]
+    assert got == ["2025-08-01T10:00:00", "2025-08-02T00:00:00", None, None]
