@@ -34,9 +34,12 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         edges = _stars(_stars(edges, larger=True), larger=False).checkpoint()
         # Finished when every node hangs on one root and no root hangs on another.
-        open_ends = edges.select("b").distinct().join(edges.select(F.col("a").alias("b")), "b", "left_semi")
-        several = edges.groupBy("a").count().where("count > 1")
-        if open_ends.isEmpty() and several.isEmpty():
+        ends = edges.select(F.explode(F.array(
+            F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+            F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")),
+        )).alias("end")).select("end.*")
+        unfinished = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1")
+        if unfinished.isEmpty():
             break
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
