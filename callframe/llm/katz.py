@@ -5,13 +5,15 @@ proportion to the word model, with a weight per context that makes its probabili
 to one exactly. The word model does the same for one class of unseen words.
 
 Tables are cut into partitions by hash. Long stretches of text send each partition their
-distinct words (later word pairs) as packed arrays, so what moves is far smaller than one
-row per token, and no table is ever held whole.
+distinct words, later their distinct word pairs, as packed arrays and get corpus counts back,
+so what moves is far smaller than one row per token, and no table is ever held whole. The
+pairs of one first word lie in all partitions; its sums over them are added up separately.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,8 +35,10 @@ DISCOUNTED = 5
 
 def packed(values: np.ndarray) -> bytes:
     """Compress an array, bytes of equal weight together, as most high bytes are zero."""
+    if not len(values):
+        return b""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True) if len(values) else b""
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
@@ -131,100 +135,203 @@ def _total_words(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _pair_requests(parts: int, n: int, v: int):
-    """Send each partition the word pairs whose first word it owns, with the texts they are in."""
+@dataclass
+class StretchPairs:
+    """Distinct word pairs of a stretch; contexts are START, then the stretch's words."""
+
+    first: np.ndarray
+    second: np.ndarray
+    #: The pair of every token.
+    places: np.ndarray
+    #: The pairs dealt by partition, and where each partition's share starts.
+    order: np.ndarray
+    cuts: np.ndarray
+
+
+def pairs_of(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, parts: int) -> StretchPairs:
+    """Find a stretch's pairs. Both words choose the partition, so a frequent one is spread out."""
+    # A text's first token follows START; the others follow their neighbour.
+    pairs = np.zeros(len(tokens), np.int64)
+    pairs[1:] = tokens[:-1]
+    pairs[1:] += 1
+    pairs[np.cumsum(lengths) - lengths] = 0
+    pairs *= len(words)
+    pairs += tokens
+    # As np.unique does, with a third of its memory.
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    fresh = np.append(True, pairs[1:] != pairs[:-1])
+    places = np.empty(len(tokens), np.int32)
+    places[order] = np.cumsum(fresh, dtype=np.int32) - 1
+    del order
+    first, second = np.divmod(pairs[fresh], len(words))
+    owner = _partition(mix(mix(np.append(START, words))[first] + words[second]), parts)
+    order = np.argsort(owner, kind="stable")
+    return StretchPairs(first, second, places, order, np.searchsorted(owner[order], np.arange(parts + 1)))
+
+
+def _stretch_pairs(row, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, StretchPairs]:
+    """Words, their corpus counts, tokens, text lengths and pairs of a stretch."""
+    words, tokens = unpacked(row.words, np.uint64), unpacked(row.tokens, np.uint32)
+    totals, lengths = _joined(row.answers, "totals", np.uint64).astype(np.int64), unpacked(row.lengths, np.int64)
+    return words, totals, tokens, lengths, pairs_of(words, tokens, lengths, parts)
+
+
+def _joined(answers: list, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([unpacked(a[name], kind) for a in sorted(answers, key=lambda a: a["part"])])
+
+
+def _pair_requests(parts: int):
+    """Send each partition its distinct pairs of a stretch, with their counts in learned texts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                words, tokens = unpacked(row.words, np.uint64), unpacked(row.tokens, np.uint32).astype(np.int64)
-                totals = np.concatenate([unpacked(t["totals"], np.uint64) for t in sorted(row.answers, key=lambda t: t["part"])])
-                lengths, ids = unpacked(row.lengths, np.int64), unpacked(row.ids, np.int64)
-                learn = unpacked(row.learn, np.uint8)
-                text = np.repeat(np.arange(len(lengths)), lengths)
-                # A text's first token follows START; the others follow their neighbour.
-                before = np.append(START, words[tokens[:-1]])
-                before[np.cumsum(lengths) - lengths] = START
-                owner = _partition(mix(before), parts)
-                base = np.log10((totals + 0.5) / (n + 0.5 * (v + 1)))[tokens]
-                known = totals[tokens] > 0
-                order = np.lexsort((tokens, before, owner))
-                cuts = np.searchsorted(owner[order], np.arange(parts + 1))
-                for p, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    mine = order[a:b]
-                    first, second = before[mine], tokens[mine]
-                    opens = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))[: len(mine)])
-                    heads = np.flatnonzero(np.append(True, first[opens][1:] != first[opens][:-1])[: len(opens)])
-                    size = len(lengths)
-                    sums = [np.bincount(text[mine], x, size) for x in (np.ones(len(mine)), known[mine], base[mine])]
+                words, totals, _, lengths, pairs = _stretch_pairs(row, parts)
+                learn = np.repeat(unpacked(row.learn, np.uint8), lengths)
+                counts = np.bincount(pairs.places, learn, len(pairs.first)).astype(np.uint32)
+                contexts = np.append(START, words)
+                for p, (a, b) in enumerate(zip(pairs.cuts, pairs.cuts[1:])):
+                    mine = pairs.order[a:b]
+                    first, second = pairs.first[mine], pairs.second[mine]
+                    heads = np.flatnonzero(np.append(True, first[1:] != first[:-1])[: len(mine)])
                     yield pd.DataFrame(
-                        [(p, row.stretch, packed(ids), packed(learn), packed(first[opens][heads]),
-                          packed(np.diff(heads, append=len(opens)).astype(np.uint32)),
+                        [(p, row.stretch, packed(contexts[first[heads]]), packed(np.diff(heads, append=len(mine)).astype(np.uint32)),
                           # Six bytes tell the followers of one word apart.
-                          packed((words[second[opens]] >> np.uint64(16))), packed(totals[second[opens]].astype(np.uint64)),
-                          packed(np.diff(opens, append=len(mine)).astype(np.uint32)), packed(text[mine].astype(np.uint32)),
-                          packed(sums[0]), packed(sums[1]), packed(sums[2]))],
-                        columns=_PAIR_COLUMNS,
+                          packed(words[second] >> np.uint64(16)), packed(totals[second].astype(np.uint64)), packed(counts[mine]))],
+                        columns=["part", "stretch", "firsts", "followers", "seconds", "totals", "counts"],
                     )
 
     return run
 
 
-_PAIR_COLUMNS = ["part", "stretch", "ids", "learn", "firsts", "followers", "seconds", "totals", "times", "texts", "n", "known", "base"]
+#: Sums over a context's learned pairs: their counts, the second words' own probabilities, and
+#: how many pairs were seen once, twice, ... up to DISCOUNTED times.
+CONTEXT = np.dtype([("total", "f8"), ("lower", "f8"), ("rare", "u4", (DISCOUNTED,))])
+
+
+def context_sums(first: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """CONTEXT sums of the contexts numbered by ``first``."""
+    sums = np.zeros(first.max(initial=-1) + 1, CONTEXT)
+    sums["total"] = np.bincount(first, counts, len(sums))
+    sums["lower"] = np.bincount(first, np.where(counts > 0, lower, 0), len(sums))
+    for r in range(1, DISCOUNTED + 1):
+        sums["rare"][:, r - 1] = np.bincount(first[counts == r], minlength=len(sums))
+    return sums
 
 
-def backoff_scores(first: np.ndarray, counts: np.ndarray, lower: np.ndarray, factors: np.ndarray) -> np.ndarray:
+def backoff_scores(
+    first: np.ndarray, counts: np.ndarray, lower: np.ndarray, factors: np.ndarray, contexts: np.ndarray | None = None
+) -> np.ndarray:
     """log10 probability of each distinct pair.
 
     ``first`` numbers the contexts, ``counts`` are the pairs' counts (0: unseen) and
-    ``lower`` the second word's own probability.
+    ``lower`` the second word's own probability. ``contexts`` has the contexts' sums over all
+    learned pairs; without it, the given pairs are all there are.
     """
-    total = np.bincount(first, counts)
-    kept = discounted(counts, factors)
-    mass = np.bincount(first, kept) / np.maximum(total, 1)
+    if contexts is None:
+        contexts = context_sums(first, counts, lower)
+    total = contexts["total"]
+    taken = contexts["rare"] @ (np.arange(1, DISCOUNTED + 1) * (1 - factors[1:]))
+    mass = (total - taken) / np.maximum(total, 1)
     # A context whose counts are all high frees nothing; one part in its count + 1 is kept free.
     most = total / (total + 1)
     shrink = np.where(mass > most, most / np.maximum(mass, 1e-300), 1.0)
     free = 1 - mass * shrink
-    others = 1 - np.bincount(first, np.where(counts > 0, lower, 0))
-    weight = np.where(total > 0, free / np.maximum(others, 1e-12), 1.0)
-    seen = kept * shrink[first] / np.maximum(total, 1)[first]
+    weight = np.where(total > 0, free / np.maximum(1 - contexts["lower"], 1e-12), 1.0)
+    seen = discounted(counts, factors) * (shrink / np.maximum(total, 1))[first]
     return np.log10(np.where(counts > 0, seen, weight[first] * lower))
 
 
-def _score_pairs(n: int, factors: np.ndarray, unseen: float):
+def _word_chances(totals: np.ndarray, n: int, factors: np.ndarray, unseen: float) -> np.ndarray:
+    return np.where(totals > 0, discounted(totals, factors) / max(n, 1), unseen)
+
+
+def _total_pairs(n: int, factors: np.ndarray, unseen: float):
+    """Corpus counts of each stretch's pairs; the first row also carries the partition's sums."""
+
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         get = lambda name, kind: [unpacked(x, kind) for x in rows[name]]
         firsts = np.concatenate([np.repeat(f, k) for f, k in zip(get("firsts", np.uint64), get("followers", np.uint32))])
+        learned = get("counts", np.uint32)
         seconds, totals = np.concatenate(get("seconds", np.uint64)), np.concatenate(get("totals", np.uint64)).astype(np.int64)
-        times, texts, learn = get("times", np.uint32), get("texts", np.uint32), get("learn", np.uint8)
-        learned = [
-            np.bincount(np.repeat(np.arange(len(k)), k), lrn[t], len(k)) for k, t, lrn in zip(times, texts, learn)
-        ]
         order = np.lexsort((seconds, firsts))
         f, s = firsts[order], seconds[order]
         new_first = np.append(True, f[1:] != f[:-1])[: len(f)]
         new_pair = new_first | np.append(True, s[1:] != s[:-1])[: len(f)]
         pair = np.cumsum(new_pair) - 1
         counts = np.bincount(pair, np.concatenate(learned)[order]).astype(np.int64)
-        context = (np.cumsum(new_first) - 1)[new_pair]
-        total = totals[order][new_pair]
-        lower = np.where(total > 0, discounted(total, factors) / max(n, 1), unseen)
+        sums = context_sums((np.cumsum(new_first) - 1)[new_pair], counts, _word_chances(totals[order][new_pair], n, factors, unseen))
         of_counts = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[: DISCOUNTED + 2]
-        scores = np.empty(len(f))
-        if len(f):
-            scores[order] = backoff_scores(context, counts, lower, discounts(of_counts))[pair]
-        out, at = [], 0
-        for i, ids in enumerate(get("ids", np.int64)):
-            mine = scores[at : at + len(times[i])]
-            at += len(mine)
-            part = pd.DataFrame({
-                "row": np.arange(len(ids)), "doc_id": ids,
-                **{c: unpacked(rows[c].iloc[i], np.float64) for c in ("n", "known", "base")},
-                "score": np.bincount(texts[i], np.repeat(mine, times[i]), len(ids)),
-            })
-            out.append(part[part["n"] > 0].assign(stretch=rows["stretch"].iloc[i]))
-        return pd.concat(out)
+        found = np.empty(len(f), np.uint64)
+        found[order] = counts[pair]
+        ends, others = np.cumsum([len(k) for k in learned]), len(rows) - 1
+        return pd.DataFrame(
+            {
+                "stretch": rows["stretch"], "part": rows["part"],
+                "counts": [packed(found[e - len(k) : e]) for k, e in zip(learned, ends)],
+                "words": [packed(f[new_first])] + [b""] * others, "sums": [packed(sums)] + [b""] * others,
+                "of_counts": [of_counts.tolist()] + [[0] * len(of_counts)] * others,
+            }
+        )
+
+    return run
+
+
+def _context_requests(parts: int):
+    """Send each partition its contexts: with sums to add up, or without to ask for them."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                words, sums = unpacked(row.words, np.uint64), unpacked(row.sums, CONTEXT)
+                if not len(sums):
+                    words = np.append(START, words)
+                cuts = np.searchsorted(_partition(words, parts), np.arange(parts + 1))
+                yield pd.DataFrame(
+                    [(p, row.stretch, packed(words[a:b]), packed(sums[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))],
+                    columns=["part", "stretch", "words", "sums"],
+                )
+
+    return run
+
+
+def _total_contexts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Corpus sums of the contexts that each stretch asked for."""
+    words = [unpacked(w, np.uint64) for w in rows["words"]]
+    distinct, places = np.unique(np.concatenate(words), return_inverse=True)
+    totals, shares, at = np.zeros(len(distinct), CONTEXT), [], 0
+    for stretch, w, sums in zip(rows["stretch"], words, rows["sums"]):
+        mine = places[at : at + len(w)]
+        at += len(w)
+        if stretch >= 0:
+            shares.append((stretch, mine))
+        elif len(w):  # a context occurs once in a row
+            part = unpacked(sums, CONTEXT)
+            for name in CONTEXT.names:
+                totals[name][mine] += part[name]
+    out = [(stretch, rows["part"].iloc[0], packed(totals[mine])) for stretch, mine in shares]
+    return pd.DataFrame(out, columns=["stretch", "part", "sums"])
+
+
+def _score_stretches(parts: int, n: int, v: int, factors: np.ndarray, unseen: float, pair_factors: np.ndarray):
+    """Add up the scores of each text's tokens."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                _, totals, tokens, lengths, pairs = _stretch_pairs(row, parts)
+                counts = np.empty(len(pairs.first), np.int64)
+                counts[pairs.order] = _joined(row.pairs, "counts", np.uint64)
+                lower = _word_chances(totals, n, factors, unseen)[pairs.second]
+                scores = backoff_scores(pairs.first, counts, lower, pair_factors, _joined(row.contexts, "sums", CONTEXT))
+                base = np.log10((totals + 0.5) / (n + 0.5 * (v + 1)))
+                starts = np.cumsum(lengths) - lengths  # every text has a token
+                yield pd.DataFrame({
+                    "doc_id": unpacked(row.ids, np.int64), "n": lengths,
+                    "known": np.add.reduceat((totals > 0)[tokens].astype(np.int64), starts),
+                    "base": np.add.reduceat(base[tokens], starts), "score": np.add.reduceat(scores[pairs.places], starts),
+                })
 
     return run
 
@@ -259,18 +366,35 @@ def score_texts(docs: DataFrame, learn, text: str = "text") -> DataFrame:
     low = np.arange(1, DISCOUNTED + 1)
     # What the discounts of rare words free is the chance of an unseen word.
     unseen = float((sums[2 : 2 + DISCOUNTED] * low * (1 - factors[1:])).sum() / n) if n else 1.0
-    by_stretch = answers.groupBy("stretch").agg(F.collect_list(F.struct("part", "totals")).alias("answers"))
-    pair_schema = "part int, stretch long, " + ", ".join(f"{c} binary" for c in _PAIR_COLUMNS[2:])
-    scored = (
-        stretches.drop("counts").join(by_stretch, "stretch")
-        .mapInPandas(_pair_requests(parts, n, v), pair_schema)
+    unseen = max(unseen, 1e-12)
+    gathered = lambda df, name, column: df.groupBy("stretch").agg(F.collect_list(F.struct("part", column)).alias(name))
+    known = stretches.drop("counts").join(gathered(answers, "answers", "totals"), "stretch")
+    pairs = written(
+        known.drop("ids").mapInPandas(
+            _pair_requests(parts),
+            "part int, stretch long, firsts binary, followers binary, seconds binary, totals binary, counts binary",
+        )
         .groupBy("part")
-        .applyInPandas(_score_pairs(n, factors, max(unseen, 1e-12)),
-                       "row long, doc_id long, n double, known double, base double, score double, stretch long")
+        .applyInPandas(_total_pairs(n, factors, unseen),
+                       "stretch long, part int, counts binary, words binary, sums binary, of_counts array<long>"),
+        "katz-pairs",
+    )
+    of_counts = pairs.select(F.posexplode("of_counts")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
+    pair_factors = discounts(np.array([r["n"] for r in sorted(of_counts)] or [0] * (DISCOUNTED + 2)))
+    contexts = (
+        stretches.select("stretch", "words", F.lit(b"").alias("sums"))
+        .unionByName(pairs.where(F.length("sums") > 0).select(F.lit(-1).cast("long").alias("stretch"), "words", "sums"))
+        .mapInPandas(_context_requests(parts), "part int, stretch long, words binary, sums binary")
+        .groupBy("part").applyInPandas(_total_contexts, "stretch long, part int, sums binary")
+    )
+    scored = (
+        known.drop("learn").join(gathered(pairs, "pairs", "counts"), "stretch")
+        .join(gathered(contexts, "contexts", "sums"), "stretch")
+        .mapInPandas(_score_stretches(parts, n, v, factors, unseen, pair_factors),
+                     "doc_id long, n long, known long, base double, score double")
     )
-    whole = scored.groupBy("stretch", "row", "doc_id").agg(*[F.sum(c).alias(c) for c in ("n", "known", "base", "score")])
-    return whole.select(
-        F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")).alias("doc_id"), F.col("n").cast("long").alias("n_tokens"),
-        F.col("known").cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
+    return scored.select(
+        F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")).alias("doc_id"), F.col("n").alias("n_tokens"),
+        F.col("known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         F.col("base").alias("base_score"), "score",
     )
