@@ -30,9 +30,15 @@ PATTERNS = {
 KINDS = [*PATTERNS, "guess"]
 #: A cheap test that every text with a span of any kind passes.
 POSSIBLE = r"(?i:pass(word|wd|phrase|code)|pwd|secret|token|credential|api[_-]?key|private[_-]?key)|AKIA|[0-9a-f]{16}"
+#: What ends an unquoted value, besides a blank: a closing quote, markup, or a separator
+#: before a further field. Other separators can belong to a password.
+VALUE_END = r"""["'](?:[,;:&)}\]>]|$)|</?[a-z]+[\s/>]|["')}\]]*[&;,][{\[]*\\*["']?[a-z_][\w.\x20-]{0,40}\\*["']?\x20*[:=]"""
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[_-]?key|private[_-]?key)["']?"""
-    r"""\x20*(?:\x20is\x20|[:=]>?)\x20*["']?([!-~]{6,})""",
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[_-]?key|private[_-]?key)\\*["']?"""
+    r"""\x20*(?:\x20is\x20|[:=]>?)\x20*"""
+    # A quoted value ends at the same quote (in quoted JSON: with its backslashes).
+    r"""(?:(?P<quote>\\*["'])(?P<quoted>(?:(?!(?P=quote))(?:\\[!-~]|[!-~])){6,})"""
+    rf"""|(?!\\*["'])(?P<bare>(?:(?!{VALUE_END})[!-~]){{6,}}))""",
     re.I | re.A,
 )
 #: Words that people put into passwords, most common first.
@@ -93,8 +99,10 @@ def find_spans(text: str, least_cost: float) -> list[tuple[int, int, int]]:
         spans += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if len(m[group]) >= least]
     covered = sorted((s, e) for s, _, e in spans)
     for m in CONTEXT.finditer(text):
-        value = m[1].rstrip("\"',;.)")
-        start, end = m.start(1), m.start(1) + len(value)
+        value, start = m[m.lastgroup], m.start(m.lastgroup)
+        if not (m["quote"] and text.startswith(m["quote"], m.end())):
+            value = value.rstrip("\"',;.)")
+        end = start + len(value)
         if not any(s < end and start < e for s, e in covered) and guess_cost(value) >= least_cost:
             spans.append((start, len(PATTERNS), end))
     return sorted(spans)
