@@ -50,12 +50,32 @@ COMMON_WORDS = (
 ).split()
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
+#: Letter pairs that make up most of English text, and runs of letters that can be a word.
+COMMON_PAIRS = set(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic "
+    "ne ea ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un "
+    "lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev "
+    "ld ry mp fe bl ab gh ty op wo sa ay ex ke fr oo av ag if ap gr od bo sp rd do uc bu ei ov by rm ep tt oc fa ef cu rn".split()
+)
+RUN = re.compile(r"(?<![A-Za-z])[A-Za-z][a-z]{3,}|(?<=[a-z])[A-Z][a-z]{3,}|[A-Z]{4,}")
 _LEET = str.maketrans("0134578@$!", "oleastbasi")
 _RANK = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
 _LONGEST = max(map(len, COMMON_WORDS))
 _STEPS = {(a, b) for row in KEYBOARD_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 #: Each further part also has to be guessed in its place.
 PART_COST = 0.5
+#: Values from this cost on are secrets: random ones of eight characters, but no ten-digit number.
+LEAST_COST = 10.1
+
+
+def character_costs(value: str) -> tuple[float, float, float]:
+    """log10 of the choices for one digit, letter and mark, by the alphabet that a value uses."""
+    if not re.search("[A-Za-z]", value):
+        return 1.0, 1.41, 1.5
+    # A leading capital alone does not make mixed case.
+    mixed = re.search("[a-z]", value) and re.search("[A-Z]", value[1:])
+    size = (52 if mixed else 26) + 10 * bool(re.search("[0-9]", value)) + 33 * bool(re.search("[^A-Za-z0-9]", value))
+    return (math.log10(size),) * 3
 
 
 def guess_cost(value: str) -> float:
@@ -68,8 +88,13 @@ def guess_cost(value: str) -> float:
         best[j] = min(best[j], best[i] + cost)
 
     same = walk = 0  # ends of the run and of the walk around position i
+    digit, letter, mark = character_costs(value)
     for i, c in enumerate(value):
-        reach(i, i + 1, 1.0 if c.isdigit() else 1.41 if c.isalpha() else 1.5)
+        reach(i, i + 1, digit if c.isdigit() else letter if c.isalpha() else mark)
+        if run := RUN.match(value, i):
+            pairs = [lower[k : k + 2] in COMMON_PAIRS for k in range(i, run.end() - 1)]
+            if sum(pairs) >= 0.7 * len(pairs):  # reads like a word, or like several if long
+                reach(i, run.end(), max(5.0, 0.45 * len(run[0])) + PART_COST)
         for j in range(i + 3, min(i + _LONGEST, n) + 1):
             rank = _RANK.get(lower[i:j]) or 2 * _RANK.get(plain[i:j], 0)
             if rank:
@@ -92,7 +117,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_spans(text: str, least_cost: float) -> list[tuple[int, int, int]]:
+def find_spans(text: str, least_cost: float = LEAST_COST) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of all spans in a text, in order, in characters."""
     spans = []
     for kind, (pattern, group, least) in enumerate(PATTERNS.values()):
@@ -108,7 +133,7 @@ def find_spans(text: str, least_cost: float) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def scan_secrets(docs: DataFrame, text: str = "text", least_cost: float = 11.0) -> DataFrame:
+def scan_secrets(docs: DataFrame, text: str = "text", least_cost: float = LEAST_COST) -> DataFrame:
     """Add ``secrets`` (``kind``, ``start``, ``end``), ``spans`` and ``base_sha256`` to every row.
 
     ``spans`` lists ``kind:start:end`` by start, then kind, joined by commas; positions are
