@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callframe.llm.tables import BLANKS, with_results, written
@@ -24,6 +24,8 @@ PROBES = 3
 BITS_PER_ROW = 16
 #: Largest filter: 2**14 blocks of 1 KiB, 16 MiB in all.
 MAX_BLOCKS = 1 << 14
+#: Shares into which copies with one id are dealt.
+SHARES = 1 << 10
 
 
 def text_digest(text: Column) -> Column:
@@ -78,6 +80,36 @@ def repeated_bits(digests: DataFrame, blocks: int) -> DataFrame:
     return merged.select("block", F.col("twice").alias("bits"))
 
 
+def _with_maybe(df: DataFrame, digest: str, bits: DataFrame, blocks: int) -> DataFrame:
+    """Add ``_maybe``: whether the filter holds the digest as possibly repeated."""
+    byte = lambda p: F.conv(F.hex(F.substring("_bits", F.shiftright(p, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    hit = F.lit(True)
+    for p in _probes(F.col(digest)):
+        hit = hit & (F.getbit(byte(p), p.bitwiseAND(F.lit(7))) == 1)
+    return (
+        df.withColumn("_block", F.pmod(F.xxhash64(digest), F.lit(blocks)).cast("int"))
+        .join(bits.select(F.col("block").alias("_block"), F.col("bits").alias("_bits")), "_block", "left")
+        .withColumn("_maybe", F.coalesce(hit, F.lit(False)))
+        .drop("_block", "_bits")
+    )
+
+
+def _one_first(rows: DataFrame) -> DataFrame:
+    """Leave ``_first`` true for one row per digest, where several rows share the smallest id.
+
+    Rows are dealt into SHARES per digest, and the first of each share then meet, so no task
+    gets all copies of one text.
+    """
+    number = lambda share: F.row_number().over(Window.partitionBy("text_sha256", "_first", share).orderBy(share))
+    return (
+        rows.withColumn("_share", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(SHARES)))
+        .withColumn("_final", F.when(F.col("_first") & (number("_share") == 1), -1).otherwise(F.col("_share")))
+        .withColumn("_number", number("_final"))
+        .withColumn("_first", F.col("_first") & (F.col("_final") == -1) & (F.col("_number") == 1))
+        .drop("_share", "_final", "_number")
+    )
+
+
 def mark_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``text_sha256``, ``keep_id``, ``group_size`` and ``kept`` to every row.
 
@@ -87,33 +119,28 @@ def mark_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     result are replaced. An empty table gives an empty result.
     """
     step = with_results(docs, text_sha256=text_digest(F.col(text)))
-    digests = written(step.select(F.col("text_sha256").alias("digest")), "exact-dedup-digests")
+    digests = written(step.select(F.col("text_sha256").alias("digest"), "doc_id"), "exact-dedup-digests")
     rows = digests.count()  # from the files' footers
     blocks = 1
     while blocks < MAX_BLOCKS and blocks * BLOCK_BITS < rows * BITS_PER_ROW:
         blocks *= 2
     # At most MAX_BLOCKS rows of 1 KiB, whatever the input.
     bits = F.broadcast(repeated_bits(digests, blocks))
-    byte = lambda p: F.conv(F.hex(F.substring("_bits", F.shiftright(p, 3) + 1, F.lit(1))), 16, 10).cast("int")
-    hit = F.lit(True)
-    for p in _probes(F.col("text_sha256")):
-        hit = hit & (F.getbit(byte(p), p.bitwiseAND(F.lit(7))) == 1)
-    step = (
-        step.withColumn("_block", F.pmod(F.xxhash64("text_sha256"), F.lit(blocks)).cast("int"))
-        .join(bits.select(F.col("block").alias("_block"), F.col("bits").alias("_bits")), "_block", "left")
-        .withColumn("_maybe", F.coalesce(hit, F.lit(False)))
-        .drop("_block", "_bits")
-    )
+    step = _with_maybe(step, "text_sha256", bits, blocks)
     unique = with_results(
         step.where("NOT _maybe"), keep_id=F.col("doc_id"), group_size=F.lit(1).cast("long"), kept=F.lit(True)
     ).drop("_maybe")
     maybe = step.where("_maybe").drop("_maybe")
     # One row per digest; its copies join it, and a hot digest's copies can be split over tasks.
-    groups = maybe.groupBy("text_sha256").agg(
-        F.min("doc_id").alias("_keep"), F.count("*").alias("_size")
+    groups = written(
+        _with_maybe(digests, "digest", bits, blocks).where("_maybe")
+        .groupBy("digest", "doc_id").agg(F.count("*").alias("n"))
+        .groupBy(F.col("digest").alias("text_sha256"))
+        .agg(F.min("doc_id").alias("_keep"), F.sum("n").alias("_size"), F.max("n").alias("_same_id")),
+        "exact-dedup-groups",
     )
-    joined = with_results(
-        maybe.join(groups, "text_sha256"), keep_id=F.col("_keep"), group_size=F.col("_size"),
-        kept=F.col("doc_id").eqNullSafe(F.col("_keep")),
-    ).drop("_keep", "_size")
+    joined = maybe.join(groups.drop("_same_id"), "text_sha256").withColumn("_first", F.col("doc_id").eqNullSafe(F.col("_keep")))
+    if not groups.where("_same_id > 1").isEmpty():
+        joined = _one_first(joined)
+    joined = with_results(joined, keep_id=F.col("_keep"), group_size=F.col("_size"), kept=F.col("_first")).drop("_keep", "_size", "_first")
     return unique.unionByName(joined)
