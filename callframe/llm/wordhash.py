@@ -79,12 +79,13 @@ def text_groups(column: pa.Array) -> Iterator[TextGroup]:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit digests of adjoining byte spans; upper and lower case differ."""
+    """64-bit digests of byte spans; upper and lower case differ."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     terms = _BYTES[data] * _power(_BASE, len(data))
-    sums = np.add.reduceat(terms, starts)
-    return mix(sums * _power(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(terms, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
 
 
 @dataclass
