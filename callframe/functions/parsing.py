@@ -30,12 +30,21 @@ def parse_strict_timestamp(
 
     Impossible dates (Feb 30, month 00, hour 24) become NULL through ``try_cast``; other
     shapes that Spark's cast would accept (a bare year, a date alone) are rejected first.
-    Text of another shape is then tried with each of ``formats`` (such as ``dd/MM/yyyy``),
-    read in the session's time zone.
+    Text of another shape is then tried with each of ``formats`` (see :func:`parse_format`).
     """
     c = _col(col)
     strict = F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
-    return F.coalesce(strict, *[F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in formats])
+    return F.coalesce(strict, *[parse_format(c, f) for f in formats])
+
+
+def parse_format(col: Column | str, fmt: str) -> Column:
+    """Read a wall-clock time written as ``fmt`` (such as ``dd/MM/yyyy HH:mm``), else NULL.
+
+    The whole text must fit and the date and time must exist. The session's time zone plays
+    no part: the text is read as UTC, so hours that a clock change skips are kept.
+    """
+    utc = F.try_to_timestamp(F.concat(_col(col), F.lit(" +00:00")), F.lit(f"{fmt} XXX"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(utc), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def is_decimal_text(col: Column | str) -> Column:

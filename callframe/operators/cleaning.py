@@ -173,3 +173,19 @@ def treat_calls(raw: DataFrame, keep: Sequence[str] = (), formats: Sequence[str]
         .transform(composite_key)
         .select(*TREATED_COLUMNS, *passthrough)
     )
+
+
+#: Other ways in which dialers write a time; a fraction of a second is optional.
+OTHER_TIME_FORMATS: tuple[str, ...] = ("dd/MM/yyyy HH:mm:ss[.SSSSSSSSS]",)
+
+
+def repair_call_starts(raw: DataFrame, formats: Sequence[str] = OTHER_TIME_FORMATS) -> DataFrame:
+    """Attempts whose start is not in the usual format, read by further ``formats``.
+
+    One row per such attempt, repeats kept, with its text in ``start_text``. A start that no
+    format fits, or a date that does not exist, stays NULL. Other milestones are read the
+    same way, so the duration is that of the repaired times.
+    """
+    unread = raw.where(parse_strict_timestamp(F.col("CallStartDt")).isNull())
+    rows = treat_calls(unread.withColumn("start_text", F.col("CallStartDt")), keep=("src_file", "start_text"), formats=formats)
+    return rows.select("chave_unica", "src_file", "start_text", "CallStartDt", "hora", "data", "call_duration_sec")

@@ -192,9 +192,18 @@ def text_load_frame(df: DataFrame) -> DataFrame:
     return clean.select(*[F.nullif(F.col(c), F.lit("")).alias(n) for c, n in zip(df.columns, names)])
 
 
-def append_table(df: DataFrame, table: str) -> bool:
-    """Append ``df`` to catalog table ``table``; an empty frame is skipped. True if written."""
+def append_table(df: DataFrame, table: str, batch: str | None = None) -> bool:
+    """Append ``df`` to catalog table ``table``; an empty frame is skipped. True if written.
+
+    With ``batch``, a folder of its own in the table's location, the rows replace those that
+    an earlier run put there, so repeating an append doubles nothing. The table must read
+    its subfolders (``recursiveFileLookup``).
+    """
     if df.isEmpty():
         return False
-    df.write.mode("append").saveAsTable(table)
+    if batch is None:
+        df.write.mode("append").saveAsTable(table)
+    else:
+        df.write.mode("overwrite").parquet(batch)
+        df.sparkSession.catalog.refreshTable(table)
     return True

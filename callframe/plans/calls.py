@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callframe.operators import anomalies as anomaly_ops
-from callframe.operators import cleaning
+from callframe.operators import agent_load, cleaning
 from callframe.operators import kpi_view as view_ops
 from callframe.operators import kpis as kpi_ops
 from callframe.functions import null_cell
 from callframe.operators import profiling
 from callframe.operators import quality as quality_ops
 from callframe.plans import treatment
-from callframe.plans.duckdb_sql import LOADER_TOKENS_SQL, treated_calls_sql
+from callframe.plans.duckdb_sql import LOADER_TOKENS_SQL, secs_sql, treated_calls_sql, ts_sql
 from callframe.schema import EXPORT_FIELDS
 from callframe.session import run_folder
 from callframe.sources.delimited import stage_parquet
@@ -414,3 +414,60 @@ ANOMALY_COUNTS_SQL = f"""
 SELECT (SELECT COUNT(*) FROM ({ANOMALIES_BY_HOUR_SQL}) AS h WHERE flag_anomalia) AS horas_com_anomalia,
   (SELECT COUNT(*) FROM ({ANOMALIES_BY_GROUP_SQL}) AS g WHERE flag_anomalia) AS grupos_com_anomalia
 """
+
+
+def agent_load_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staffing: how long agents were busy, and how many at once, per hour and group."""
+    return agent_load.agent_load_by_hour(treated(spark, tables_dir))
+
+
+AGENT_LOAD_BY_HOUR_SQL = f"""
+WITH busy AS (
+  SELECT DISTINCT chave_unica, ResourceGroupDesc, AnswerDt, WrapEndDt
+  FROM ({TREATED_CALLS_SQL}) AS t WHERE talk_time_sec > 0
+),
+pieces AS (
+  SELECT ResourceGroupDesc, h, greatest(AnswerDt, h) AS a, least(WrapEndDt, h + INTERVAL 1 HOUR) AS b
+  FROM (
+    SELECT *, unnest(generate_series(date_trunc('hour', AnswerDt),
+      date_trunc('hour', WrapEndDt - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS h FROM busy
+  ) AS hours
+),
+sums AS (
+  SELECT h, ResourceGroupDesc, COUNT(*) AS calls, SUM(epoch_us(b) - epoch_us(a)) / 1000000.0 AS busy_seconds
+  FROM pieces GROUP BY ALL
+),
+moments AS (
+  SELECT h, ResourceGroupDesc, moment, SUM(change) AS change
+  FROM (SELECT *, a AS moment, 1 AS change FROM pieces UNION ALL SELECT *, b, -1 FROM pieces) AS e GROUP BY ALL
+),
+peaks AS (
+  SELECT h, ResourceGroupDesc, MAX(level) AS peak_busy
+  FROM (SELECT *, SUM(change) OVER (PARTITION BY h, ResourceGroupDesc ORDER BY moment) AS level FROM moments) AS l GROUP BY ALL
+)
+SELECT CAST(h AS DATE) AS data, CAST(hour(h) AS INTEGER) AS hora, ResourceGroupDesc, calls, busy_seconds, peak_busy
+FROM sums JOIN peaks USING (h, ResourceGroupDesc)
+"""
+
+
+def repair_call_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call starts in other date formats, read where possible."""
+    return cleaning.repair_call_starts(read_table(spark, tables_dir, RAW_TABLE))
+
+
+def _any_time_sql(column: str) -> str:
+    shape = r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}(\.\d{1,9})?"
+    iso = f"{column}[7:10] || '-' || {column}[4:5] || '-' || {column}[1:2] || {column}[11:]"
+    return f"COALESCE({ts_sql(column)}, CASE WHEN regexp_full_match({column}, '{shape}') THEN TRY_CAST({iso} AS TIMESTAMP) END)"
+
+
+REPAIR_CALL_STARTS_SQL = f"""
+SELECT chave_unica, src_file, start_text, start AS CallStartDt, CAST(hour(start) AS INTEGER) AS hora,
+  CAST(start AS DATE) AS data, {secs_sql("start", "finish")} AS call_duration_sec
+FROM (
+  SELECT *, {_any_time_sql("start_text")} AS start, {_any_time_sql("end_text")} AS finish
+  FROM ({treated_calls_sql(source="(SELECT *, CallStartDt AS start_text, CallEndDt AS end_text FROM cdr_raw)",
+                           extra=("src_file", "start_text", "end_text"))}) AS t
+  WHERE CallStartDt IS NULL
+) AS times
+"""

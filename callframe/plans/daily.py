@@ -1,4 +1,4 @@
-"""Reprocessing one day of export files into a treated table partitioned by file day."""
+"""The treated table divided by file day: loading all days, reprocessing single ones."""
 
 from __future__ import annotations
 
@@ -21,23 +21,50 @@ def file_day(file_name: Column) -> Column:
     return F.try_to_date(F.regexp_extract(file_name, FILE_DAY_PATTERN, 1), "yyyyMMdd")
 
 
-def ensure_treated_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the day-partitioned treated table (and its namespace) if absent."""
+def create_namespace(spark: SparkSession, table: str, location: str) -> None:
+    """Create the database of ``table``, if it names one, unless it exists."""
     database, _, _ = table.rpartition(".")
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/_{database}.db'")
+
+
+def ensure_treated_table(spark: SparkSession, table: str, location: str) -> None:
+    """Create the day-partitioned treated table (and its namespace) if absent."""
+    create_namespace(spark, table, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({_TABLE_SCHEMA}) USING parquet "
         f"PARTITIONED BY (file_day) LOCATION '{location}'"
     )
 
 
+def replace_partitions(rows: DataFrame, table: str) -> None:
+    """Replace those partitions of catalog table ``table`` that ``rows`` has rows for."""
+    conf, mode = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    # Inserts into catalog tables follow the session's setting, not a writer option.
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(mode, before)
+
+
 def load_days(spark: SparkSession, lines: DataFrame, table: str) -> None:
     """Treat all export lines and overwrite the partitions of the days they cover."""
     rows = treated_from_lines(lines).withColumn("file_day", file_day(F.col("file_name")))
-    rows.select(*TREATED_COLUMNS, "file_name", "file_day").write.option(
-        "partitionOverwriteMode", "dynamic"
-    ).insertInto(table, overwrite=True)
+    replace_partitions(rows.select(*TREATED_COLUMNS, "file_name", "file_day"), table)
+
+
+def treated_by_day(spark: SparkSession, lines: DataFrame, table: str, location: str) -> DataFrame:
+    """Create ``table`` under ``location`` if absent, load all days of ``lines`` and return it.
+
+    Rows belong to the day in their file's name; files without a valid one share the NULL
+    day. Each day that ``lines`` covers is replaced, others stay, so loading days one by one,
+    in any order or again, gives the same table.
+    """
+    ensure_treated_table(spark, table, location)
+    load_days(spark, lines, table)
+    return spark.table(table)
 
 
 def reprocess_day(spark: SparkSession, lines: DataFrame, table: str, day: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callframe.plans import treatment
+from callframe.operators import deliveries
+from callframe.plans import merging, treatment
 from callframe.plans.duckdb_sql import CLEANING_TOKENS_SQL, treated_calls_sql
 from callframe.schema import EXPORT_FIELDS
 from callframe.session import run_folder
@@ -41,6 +42,20 @@ def treat_cdr_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["treated"])
 
 
+def missing_export_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working hours for which a dialer delivered no usable export file."""
+    return deliveries.missing_hours(lines_src.file_audit(_lines(spark, tables_dir), fail_when_none_readable=False))
+
+
+def merge_redelivered_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all export files into a new table with one current row per call attempt."""
+    folder = run_folder(spark, "merged-calls")
+    table = f"current_calls_{folder.rsplit('/', 1)[-1]}"
+    merging.ensure_current_table(spark, table, f"{folder}/table")
+    merging.merge_files(spark, _lines(spark, tables_dir), table)
+    return merging.current_calls(spark, table)
+
+
 # Checking SQL (DuckDB). With a ';' put in front of the line, every field is a ';' followed
 # by either a quoted field or a run of characters other than ';', which splits exactly like
 # the quote-aware rule for well-formed lines.
@@ -102,3 +117,40 @@ FROM split GROUP BY file_name, readable
 )
 
 TREAT_CDR_EXPORTS_SQL = treated_calls_sql(source=f"({READ_CDR_EXPORTS_SQL}) AS records")
+
+MISSING_EXPORT_HOURS_SQL = f"""
+WITH named AS (
+  SELECT *, regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS folder, regexp_extract(file_name, '[^/]*$') AS base
+  FROM ({FILE_AUDIT_SQL}) AS a
+),
+d AS (
+  SELECT *, CAST(try_strptime(base[5:12], '%Y%m%d') AS DATE) AS data, CAST(base[14:15] AS INTEGER) AS hora
+  FROM named WHERE regexp_matches(base, '^cdr_[0-9]{{8}}_[0-9]{{2}}')
+),
+expected AS (
+  SELECT folder, data, CAST(hora AS INTEGER) AS hora
+  FROM (SELECT DISTINCT folder FROM d WHERE data IS NOT NULL)
+  CROSS JOIN (SELECT DISTINCT data FROM d WHERE data IS NOT NULL) CROSS JOIN range(8, 24) AS r(hora)
+)
+SELECT e.folder, e.data, e.hora,
+  CASE WHEN COUNT(d.file_name) = 0 THEN 'MISSING' WHEN NOT bool_or(d.readable) THEN 'UNREADABLE' ELSE 'EMPTY' END AS status,
+  COUNT(d.file_name) AS files
+FROM expected AS e LEFT JOIN d ON d.folder = e.folder AND d.data = e.data AND d.hora = e.hora
+GROUP BY e.folder, e.data, e.hora
+HAVING COALESCE(SUM(d.valid_rows), 0) = 0
+"""
+
+MERGE_REDELIVERED_CALLS_SQL = f"""
+WITH t AS (
+  SELECT t.*, landed_at FROM ({treated_calls_sql(source=f"({READ_CDR_EXPORTS_SQL}) AS records", extra=("file_name", "line_no"))}) AS t
+  JOIN (SELECT file_name, line_no, MAX(landed_at) AS landed_at FROM export_lines GROUP BY file_name, line_no) AS l
+  USING (file_name, line_no)
+)
+SELECT * EXCLUDE (line_no, landed_at), 1 AS copies FROM t WHERE CallId IS NULL OR SeqNum IS NULL
+UNION ALL
+SELECT * EXCLUDE (line_no, landed_at, place, copies), copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY chave_unica ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS place,
+    COUNT(*) OVER (PARTITION BY chave_unica) AS copies
+  FROM t WHERE CallId IS NOT NULL AND SeqNum IS NOT NULL
+) AS ranked WHERE place = 1
+"""

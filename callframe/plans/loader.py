@@ -8,16 +8,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callframe.functions import parse_strict_timestamp
 from callframe.operators import kpi_view as view_ops
 from callframe.operators import loading
+from callframe.plans.daily import create_namespace
 from callframe.plans.duckdb_sql import LOADER_TOKENS_SQL, number_sql, strip_sql, whole_sql
 from callframe.session import run_folder
-from callframe.sources.delimited import sanitize_frame
+from callframe.sources.delimited import read_csv_lines, sanitize_frame, write_safe_csv
 from callframe.sources.tables import read_table
 
 EXPORT_TABLE = "treated_export"
 BRONZE_TABLE = "bronze.base_callcenter"
 KPI_VIEW_NAME = "vw_callcenter_kpis"
+# Batch of rows without a call date.
+UNDATED = "undated"
 # Columns of the loaded table that the KPI view reads.
 VIEW_INPUTS = frozenset(
     {"CALLSTARTDT", "RESOURCEGROUPDESC", "DISPOSITION_DESC", "ATENDIDA", "RING_TIME_SEC", "TALK_TIME_SEC", "CALL_DURATION_SEC"}
@@ -202,6 +206,62 @@ def load_bronze(
     return audit
 
 
+def append_days(
+    spark: SparkSession, source: DataFrame, table: str, location: str, view: str = KPI_VIEW_NAME
+) -> DataFrame:
+    """Append the loader's text input to catalog table ``table``, one batch per call date.
+
+    Batches go in by date, rows without one last. A new table gets the types inferred from
+    all rows; later runs convert to the types that the table has. Each batch is a folder of
+    its own under ``location``, replaced when its date is loaded again, so a load can be
+    repeated after a failure without doubling rows. The KPI view ``view`` over the table is
+    stored in the catalog for other sessions.
+
+    Returns one row per batch: ``data``, ``source_rows``, ``table_rows`` (rows of the table up
+    to this batch), and what the view counts for the date: ``total_chamadas``, ``atendidas``.
+    Raises if a batch in the table does not have as many rows as its source.
+    """
+    folder = run_folder(spark, "daily-batches")
+    loaded = view_ops.loader_nulls(source)
+    if spark.catalog.tableExists(table):
+        kinds = {kind: name for name, kind in loading.WAREHOUSE_TYPES.items()}
+        types = [(i, f.name, kinds[f.dataType]) for i, f in enumerate(spark.table(table).schema, start=1)]
+    else:
+        types = loading.infer_types(loaded)
+        create_namespace(spark, table, location)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in loading.build_schema(types))
+        # Batches lie in subfolders, which are no partitions: their date is not a column.
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{location}/batches'")
+    day = F.coalesce(F.to_date(parse_strict_timestamp(F.col("CallStartDt"))).cast("string"), F.lit(UNDATED))
+    # One pass over the source lays out all batches; each append then reads its own rows only.
+    loading.apply_types(loaded.withColumn("_batch", day), [*types, (len(types) + 1, "_batch", "STRING")]).write.partitionBy(
+        "_batch"
+    ).parquet(f"{folder}/staged")
+    staged = spark.read.schema(f"{_columns_of(spark, table)}, _batch string").parquet(f"{folder}/staged")
+    sizes = {r["_batch"]: r["count"] for r in staged.groupBy("_batch").count().collect()}
+    for batch in sorted(sizes):  # 'undated' sorts after every date
+        loading.append_table(staged.where(F.col("_batch") == batch).drop("_batch"), table, f"{location}/batches/{batch}")
+    view_ops.create_kpi_view(spark, table, view, persistent=True)
+
+    in_table = spark.table(table).groupBy(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("batch")).count().collect()
+    stored = {r["batch"]: r["count"] for r in in_table}
+    wrong = {b: (n, stored.get(b, 0)) for b, n in sizes.items() if stored.get(b, 0) != n}
+    if wrong:
+        raise RuntimeError(f"batches of {table} incomplete (source rows, table rows): {wrong}")
+    rows = [(b, n, sum(m for other, m in stored.items() if other <= b)) for b, n in sorted(sizes.items())]
+    batches = spark.createDataFrame(rows, "batch string, source_rows bigint, table_rows bigint")
+    counted = spark.table(view).groupBy(F.coalesce(F.col("data").cast("string"), F.lit(UNDATED)).alias("batch")).agg(
+        F.sum("total_chamadas").alias("total_chamadas"), F.sum("atendidas").alias("atendidas")
+    )
+    return batches.join(counted, "batch", "left").select(
+        F.col("batch").try_cast("date").alias("data"), "source_rows", "table_rows", "total_chamadas", "atendidas"
+    )
+
+
+def _columns_of(spark: SparkSession, table: str) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.table(table).schema)
+
+
 def _has_file_metadata(df: DataFrame) -> bool:
     try:
         df.select("_metadata.file_size")
@@ -215,6 +275,20 @@ def load_bronze_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_bronze(spark, _export(spark, tables_dir), BRONZE_TABLE, run_folder(spark, "bronze"))
 
 
+def append_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily load: append each date's typed calls to a new table; one row per batch."""
+    folder = run_folder(spark, "daily-table")
+    run = folder.rsplit("/", 1)[-1]
+    return append_days(spark, _export(spark, tables_dir), f"daily_calls_{run}", folder, view=f"vw_daily_kpis_{run}")
+
+
+def export_quoted_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the loader's input as fully quoted files for a bulk loader; returns their lines."""
+    path = f"{run_folder(spark, 'quoted-export')}/csv"
+    write_safe_csv(loading.normalize_columns(_loaded(spark, tables_dir)), path)
+    return read_csv_lines(spark, path)
+
+
 def _loader_null_sql(c: str) -> str:
     return f"CASE WHEN {c} IN ({LOADER_TOKENS_SQL}) THEN NULL ELSE {c} END"
 
@@ -381,3 +455,18 @@ SELECT CAST(position AS INTEGER) AS position, name AS column_name,
   END AS inferred_type
 FROM cols LEFT JOIN stats ON stats.col = cols.src
 """
+
+APPEND_DAILY_BATCHES_SQL = f"""
+SELECT data, COUNT(*) AS source_rows, SUM(COUNT(*)) OVER (ORDER BY data NULLS LAST) AS table_rows,
+  COUNT(*) AS total_chamadas, SUM(atendida_i) AS atendidas
+FROM ({KPI_BASE_SQL}) AS b GROUP BY data
+"""
+
+_QUOTED_SQL = " || ',' || ".join(
+    f"""'"' || COALESCE(replace({c}, '\\', '\\\\'), '') || '"'""" for c in _EXPORT_COLUMNS
+)
+EXPORT_QUOTED_CSV_SQL = f"""
+SELECT {_QUOTED_SQL} AS line FROM (
+  SELECT {", ".join(f"{_sanitize_sql(_loader_null_sql(c))} AS {c}" for c in _EXPORT_COLUMNS)} FROM treated_export
+) AS t
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callframe.plans import daily
 from callframe.plans.calls import TREATED_CALLS_SQL
+from callframe.plans.duckdb_sql import treated_calls_sql
+from callframe.plans.exports import FILE_AUDIT_SQL, READ_CDR_EXPORTS_SQL
 from callframe.session import run_folder
 from callframe.sources.tables import read_table
 from callframe.streaming import ingest, live_kpis
@@ -30,6 +32,21 @@ def incremental_export_ingest(spark: SparkSession, tables_dir: str, state_dir: s
 
     With the ``state_dir`` of an earlier call, only files that came since are ingested.
     """
+    folder = _ingest(spark, tables_dir, state_dir)
+    return ingest.ingested_calls(spark, f"{folder}/treated", f"{folder}/file_log")
+
+
+def incremental_file_log(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """What the ingest did with each export file: its lines, records and appended rows.
+
+    With the ``state_dir`` of an earlier call, only files that came since are ingested; the
+    log covers them all.
+    """
+    return ingest.file_log(spark, f"{_ingest(spark, tables_dir, state_dir)}/file_log")
+
+
+def _ingest(spark: SparkSession, tables_dir: str, state_dir: str | None) -> str:
+    """Ingest what has landed in the tables folder; returns the folder with the results."""
     folder = state_dir or run_folder(spark, "ingest")
     query = ingest.start_export_ingest(
         spark,
@@ -41,7 +58,7 @@ def incremental_export_ingest(spark: SparkSession, tables_dir: str, state_dir: s
         quarantine_path=f"{folder}/quarantine",
     )
     query.awaitTermination()
-    return ingest.ingested_calls(spark, f"{folder}/treated", f"{folder}/file_log")
+    return folder
 
 
 def _live_result(spark: SparkSession, result: DataFrame, folder: str) -> DataFrame:
@@ -69,6 +86,13 @@ def sla_alerts_stream(spark: SparkSession, tables_dir: str, state_dir: str | Non
     return _live_result(spark, live_kpis.sla_alerts(raw), state_dir or run_folder(spark, "sla-alerts-stream"))
 
 
+def treated_table_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every day of export files into a new treated table divided by file day."""
+    folder = run_folder(spark, "treated-by-day")
+    table = f"treated_by_day_{folder.rsplit('/', 1)[-1]}"
+    return daily.treated_by_day(spark, read_table(spark, tables_dir, "export_lines"), table, f"{folder}/table")
+
+
 def reprocess_day(
     spark: SparkSession, tables_dir: str, day: str = REPROCESS_DAY, table: str | None = None
 ) -> DataFrame:
@@ -92,3 +116,14 @@ WHERE data IS NOT NULL
 GROUP BY data, hora, ResourceGroupDesc
 HAVING COUNT(*) >= 30 AND SUM(atendida) > 0 AND SUM(sla_15s) / SUM(atendida) < 0.80
 """
+
+INCREMENTAL_FILE_LOG_SQL = f"""
+SELECT file_name, landed_at, readable, lines, records, valid_rows AS rows_appended
+FROM ({FILE_AUDIT_SQL}) AS a
+JOIN (SELECT file_name, MIN(landed_at) AS landed_at FROM export_lines GROUP BY file_name) AS l USING (file_name)
+"""
+
+TREATED_TABLE_BY_DAY_SQL = f"""
+SELECT *, CAST(try_strptime(regexp_extract(file_name, 'cdr_(\\d{{8}})_\\d{{2}}', 1), '%Y%m%d') AS DATE) AS file_day
+FROM ({treated_calls_sql(source=f"({READ_CDR_EXPORTS_SQL}) AS records", extra=("file_name",))}) AS t
+"""

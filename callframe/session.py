@@ -40,30 +40,3 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder name under :func:`shared_root` for one run of job ``label``."""
     return f"{shared_root(spark)}/callframe/{label}/{uuid.uuid4().hex}"
-
-
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-
-
-def scale_settings(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
-    """Session settings sized for an input of ``input_bytes``.
-
-    Scan splits and post-shuffle partitions aim at ``target_partition_bytes`` so a task's
-    data fits comfortably in executor memory; adaptive execution coalesces small shuffle
-    partitions, splits skewed ones and picks broadcast joins from measured sizes.
-    """
-    shuffle_partitions = max(8, input_bytes // target_partition_bytes + 1)
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
-    }
-
-
-def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
-    """Set session SQL settings (for example those of :func:`scale_settings`)."""
-    for key, value in settings.items():
-        spark.conf.set(key, value)

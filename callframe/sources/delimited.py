@@ -55,13 +55,18 @@ def sanitize_frame(df: DataFrame) -> DataFrame:
 
 
 def write_safe_csv(df: DataFrame, path: str) -> None:
-    """Write text columns sanitised for a quoted load: every field quoted, LF line ends."""
+    """Write text columns sanitised for a quoted load: every field quoted, LF line ends.
+
+    Each file starts with a header line. A NULL or empty value is ``""`` and a backslash is
+    doubled, so backslash is the escape character when reading.
+    """
     (
         sanitize_frame(df)
         .write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
-        .option("escape", '"')
+        .option("escape", "\\")
+        .option("emptyValue", "")
         .option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -69,6 +74,20 @@ def write_safe_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines of delimited files as they are, one ``line`` column, without the header lines."""
+    # A separator that sanitised text cannot hold makes each line a single field.
+    return (
+        spark.read.schema("line string")
+        .option("header", True)
+        .option("enforceSchema", True)
+        .option("sep", "\u0001")
+        .option("quote", "")
+        .option("lineSep", "\n")
+        .csv(path)
+    )
+
+
 def stage_parquet(
     spark: SparkSession, df: DataFrame, path: str, rows_per_file: int = STAGE_ROWS_PER_FILE
 ) -> DataFrame:

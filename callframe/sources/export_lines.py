@@ -8,6 +8,8 @@ a partial aggregate (one row per file) and never from shuffling lines by file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,20 +80,23 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
     return file_readability(lines).filter(~F.col("readable")).select("file_name")
 
 
-def records_of(decoded: DataFrame, unreadable: DataFrame) -> DataFrame:
-    """Records among decoded lines: not empty, at most 13 fields, and of a readable file."""
+def records_of(decoded: DataFrame, unreadable: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Records among decoded lines: not empty, at most 13 fields, and of a readable file.
+
+    ``keep`` names further columns of the lines to carry along.
+    """
     lines = decoded.filter(~F.col("is_empty") & (F.col("n_fields") <= FIELD_COUNT))
-    return lines.join(unreadable, "file_name", "left_anti").select("file_name", "line_no", *EXPORT_FIELDS)
+    return lines.join(unreadable, "file_name", "left_anti").select("file_name", "line_no", *keep, *EXPORT_FIELDS)
 
 
-def read_cdr_exports(lines: DataFrame) -> DataFrame:
+def read_cdr_exports(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Records of export lines: file, line number and the 13 export fields as text.
 
     Files that are not valid UTF-8 are skipped whole; empty lines and lines with more than
     13 fields are skipped; everything else (a header-like line too) is a record, repeats
     included. Values are otherwise unchanged: no trimming, no null words.
     """
-    return records_of(decode_lines(lines), unreadable_files(lines))
+    return records_of(decode_lines(lines), unreadable_files(lines), keep)
 
 
 def bad_lines_of(decoded: DataFrame, unreadable: DataFrame) -> DataFrame:

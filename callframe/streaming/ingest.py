@@ -7,6 +7,9 @@ processing them; ``foreachBatch`` then treats the batch and writes its rows and
 log under ``batch_id=<n>`` with dynamic partition overwrite. A batch replayed after a
 failure therefore replaces its own output instead of appending it twice: every file is
 processed exactly once in the final tables.
+
+A batch's log is written last and makes the batch count: readers that know the log leave out
+rows of a batch without one, so a file's rows and its log entry appear together.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callframe.operators import cleaning
-from callframe.schema import EXPORT_LINES_SCHEMA, TREATED_SCHEMA
+from callframe.schema import EXPORT_LINES_SCHEMA, TREATED_COLUMNS, TREATED_SCHEMA
 from callframe.sources import export_lines as lines_src
 
 
@@ -45,9 +48,9 @@ def process_export_batch(
         )
         calls = cleaning.treat_calls(lines_src.records_of(decoded, unreadable), keep=("file_name",))
         _write_batch(calls, table_path, batch_id)
-        _write_batch(log, log_path, batch_id)
         if quarantine_path is not None:
             _write_batch(lines_src.bad_lines_of(decoded, unreadable), quarantine_path, batch_id)
+        _write_batch(log, log_path, batch_id)
     finally:
         decoded.unpersist()
 
@@ -82,13 +85,32 @@ def start_export_ingest(
     return writer.start()
 
 
+def file_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """One row per ingested file: ``file_name``, ``landed_at``, ``readable``, ``lines``,
+    ``records`` and ``rows_appended``.
+
+    A file whose lines came in several batches has one row, with its parts added up. If any
+    part is not valid UTF-8 the file is unreadable and gives no records.
+    """
+    readable = F.bool_and("readable")
+    total = lambda c: F.when(readable, F.sum(c)).otherwise(F.lit(0)).alias(c)
+    return spark.read.parquet(log_path).groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"), readable.alias("readable"), F.sum("lines").alias("lines"),
+        total("records"), total("rows_appended"),
+    )
+
+
 def ingested_calls(spark: SparkSession, table_path: str, log_path: str | None = None) -> DataFrame:
     """All ingested treated calls with their ``file_name``.
 
-    With ``log_path``, a file whose lines came in several batches is judged whole: when one
-    of its parts is not valid UTF-8, its rows from other batches are left out too.
+    With ``log_path``, only batches that have been logged count, and a file whose lines came
+    in several batches is judged whole: when one of its parts is not valid UTF-8, its rows
+    from other batches are left out too.
     """
-    calls = spark.read.schema(f"{TREATED_SCHEMA}, file_name string, batch_id int").parquet(table_path).drop("batch_id")
-    if log_path is None:
-        return calls
-    return calls.join(spark.read.parquet(log_path).filter(~F.col("readable")).select("file_name"), "file_name", "left_anti")
+    calls = spark.read.schema(f"{TREATED_SCHEMA}, file_name string, batch_id int").parquet(table_path)
+    if log_path is not None:
+        log = spark.read.parquet(log_path)
+        calls = calls.join(log.select("batch_id").distinct(), "batch_id", "left_semi").join(
+            log.filter(~F.col("readable")).select("file_name"), "file_name", "left_anti"
+        )
+    return calls.select(*TREATED_COLUMNS, "file_name")

@@ -42,6 +42,14 @@ CASES = {
     "bad_line_quarantine": (exports.bad_line_quarantine, exports.BAD_LINE_QUARANTINE_SQL),
     "file_audit": (exports.file_audit, exports.FILE_AUDIT_SQL),
     "treat_cdr_exports": (exports.treat_cdr_exports, exports.TREAT_CDR_EXPORTS_SQL),
+    "agent_load_by_hour": (calls.agent_load_by_hour, calls.AGENT_LOAD_BY_HOUR_SQL),
+    "repair_call_starts": (calls.repair_call_starts, calls.REPAIR_CALL_STARTS_SQL),
+    "missing_export_hours": (exports.missing_export_hours, exports.MISSING_EXPORT_HOURS_SQL),
+    "merge_redelivered_calls": (exports.merge_redelivered_calls, exports.MERGE_REDELIVERED_CALLS_SQL),
+    "incremental_file_log": (streams.incremental_file_log, streams.INCREMENTAL_FILE_LOG_SQL),
+    "treated_table_by_day": (streams.treated_table_by_day, streams.TREATED_TABLE_BY_DAY_SQL),
+    "append_daily_batches": (loader.append_daily_batches, loader.APPEND_DAILY_BATCHES_SQL),
+    "export_quoted_csv": (loader.export_quoted_csv, loader.EXPORT_QUOTED_CSV_SQL),
     "sla_alerts_stream": (streams.sla_alerts_stream, streams.SLA_ALERTS_STREAM_SQL),
 }
 
