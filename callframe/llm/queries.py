@@ -14,6 +14,7 @@ from callframe.llm.packing import default_tokenizer, pack_documents
 from callframe.llm.quality import apply_quality_rules, fit_ratio
 from callframe.llm.secrets import KINDS, scan_secrets
 from callframe.llm.substring_dedup import repeated_passages
+from callframe.llm.suffix_dedup import remove_repeated_bytes
 from callframe.llm.tables import word_count, written
 from callframe.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -113,3 +114,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = score_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document earlier documents have, and a digest of what remains."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    length = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return remove_repeated_bytes(docs).select(
+        "doc_id", length.alias("n_bytes"), (length - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +67,40 @@ def possible_matches(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
         .where(F.getbit(byte, place.bitwiseAND(F.lit(7))) == 1)
         .drop("_slot", "_bucket", "_bits")
     )
+
+
+#: Largest bitmap that :func:`key_filter` sends to every task, in bits: 32 MiB.
+MOST_BITS = 1 << 28
+
+
+class KeyFilter:
+    """Tells tasks which 64-bit keys may be in a set: all that are, and a few others."""
+
+    def __init__(self, bitmap=None):
+        self.bitmap = bitmap
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        if self.bitmap is None:
+            return np.ones(len(keys), bool)
+        bitmap = np.frombuffer(self.bitmap.value, np.uint8)
+        slots = keys.astype(np.int64, copy=False) & (len(bitmap) * 8 - 1)
+        return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 > 0
+
+
+def key_filter(keys: DataFrame, most_bits: int = MOST_BITS) -> KeyFilter:
+    """A filter for the well-mixed keys in the ``key`` column, read twice.
+
+    The bitmap grows with the keys. If they need more than ``most_bits``, every key passes:
+    results are then the same, as an exact comparison follows, and only more rows shuffle.
+    """
+    bits = 1 << max(15, (8 * keys.count()).bit_length())
+    if bits > most_bits:
+        return KeyFilter()
+    slot = F.col("key").bitwiseAND(F.lit(bits - 1))
+    parts = keys.groupBy(F.shiftright(slot, 15).alias("part")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")
+    )
+    bitmap = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for row in parts.collect():
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return KeyFilter(keys.sparkSession.sparkContext.broadcast(bitmap.tobytes()))
