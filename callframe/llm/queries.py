@@ -13,6 +13,7 @@ from callframe.llm.mixing import mixture_copies
 from callframe.llm.packing import default_tokenizer, pack_documents
 from callframe.llm.quality import apply_quality_rules, fit_ratio
 from callframe.llm.secrets import KINDS, scan_secrets
+from callframe.llm.spelling import corpus_words, spelling_forms
 from callframe.llm.substring_dedup import repeated_passages
 from callframe.llm.suffix_dedup import remove_repeated_bytes
 from callframe.llm.tables import word_count, written
@@ -124,3 +125,13 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", length.alias("n_bytes"), (length - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+#: One run of letters in this many gets a spelling mistake, so that variants are there to find.
+SLIP_EVERY = 31
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents with their usual spelling, after known mistakes were put in."""
+    words = corpus_words(_table(spark, tables_dir, "documents"), slip_every=SLIP_EVERY)
+    return spelling_forms(written(words.where("n > 1"), "spelling-words"))
