@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callframe.llm.chat_windows import format_windows, read_windows
+from callframe.llm.collocations import collocations
 from callframe.llm.exact_dedup import mark_duplicates
 from callframe.llm.jaccard_join import similar_components
 from callframe.llm.katz import score_texts
@@ -135,3 +136,8 @@ def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of all documents with their usual spelling, after known mistakes were put in."""
     words = corpus_words(_table(spark, tables_dir, "documents"), slip_every=SLIP_EVERY)
     return spelling_forms(written(words.where("n > 1"), "spelling-words"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, tables_dir, "documents"))
