@@ -6,9 +6,10 @@ and a group that one document has to itself drops out after each pass:
 
 1. The wide first digit is the hash of 16 bytes. Of the 35 such digits in a window the least
    one stands for it, so neighbouring windows mostly share one digit and travel as one row.
-2. The bytes around a shared digit form a block of neighbouring windows. Equal blocks need no
-   further pass: all but the earliest document's are repeats.
-3. Suffixes of different blocks with the same digit are sorted by 8-byte digits to the end.
+2. The bytes around a shared digit form a block of neighbouring windows; blocks with one digit
+   meet in one task. Equal blocks need no further pass: all but the earliest document's are
+   repeats.
+3. Suffixes of different blocks with the same digit are sorted there by 8-byte digits to the end.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ STRETCH = 1 << 21
 #: Most windows in one block.
 BLOCK = 64
 #: Blocks with one digit that a task sorts; with more, each window is compared by itself.
-CROWD = 1 << 14
+CROWD = 1 << 17
 #: Blocks that one task sorts at a time.
 SORTED_BLOCKS = 1 << 15
 
@@ -76,16 +77,12 @@ def blocks_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
 
 
 def _digit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each digit of a group of texts, and whether one (1) or more (2) of them have it."""
+    """Each digit of a group of texts, and how many blocks have it."""
     for batch in batches:
         for group in text_groups(batch.column(0)):
-            for digits, text, _, _ in blocks_of(group.data, group.offsets):
-                if len(digits):
-                    order = np.argsort(digits)
-                    digits, text = digits[order], text[order]
-                    cuts = np.flatnonzero(np.append(True, digits[1:] != digits[:-1]))
-                    several = np.maximum.reduceat(text, cuts) > np.minimum.reduceat(text, cuts)
-                    yield pa.RecordBatch.from_arrays([pa.array(digits[cuts]), pa.array(1 + several.astype(np.int8))], ["key", "n"])
+            for digits, _, _, _ in blocks_of(group.data, group.offsets):
+                digits, counts = np.unique(digits, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(digits), pa.array(counts.astype(np.int32))], ["key", "n"])
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -95,7 +92,8 @@ def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[places])])
 
 
-_BLOCK_ROWS = "digit long, block binary, low long, docs array<long>, texts array<long>, starts array<long>"
+_BLOCK_ROWS = "digit long, block binary, low long, docs array<long>, texts array<int>, starts array<int>"
+_CUTS = "doc_id long, text_mark int, start int, end int"
 
 
 def _block_rows(wanted):
@@ -117,7 +115,7 @@ def _block_rows(wanted):
                     text, start = text[order], start[order]
                     doc = ids[group.first + text]
                     lists = np.append(cuts, len(order)).astype(np.int32)
-                    listed = [pa.ListArray.from_arrays(lists, pa.array(v)) for v in (doc, marks[group.first + text], start - group.offsets[text])]
+                    listed = [pa.ListArray.from_arrays(lists, pa.array(v)) for v in (doc, marks[group.first + text], (start - group.offsets[text]).astype(np.int32))]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(digits[order][cuts]), blocks.dictionary, pa.array(np.minimum.reduceat(doc, cuts)), *listed],
                         ["digit", "block", "low", "docs", "texts", "starts"],
@@ -146,71 +144,108 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, depth: int = DEPTH) ->
     return left, group
 
 
-def _sort_blocks(table: pa.Table) -> pa.Table:
-    """Windows of these blocks that a block of an earlier document has too."""
-    table = table.combine_chunks()
-    blocks = table["block"].cast(pa.large_binary()).combine_chunks()
-    if isinstance(blocks, pa.ChunkedArray):
-        blocks = blocks.chunk(0)
-    offsets = np.frombuffer(blocks.buffers()[1], np.int64)[blocks.offset : blocks.offset + len(blocks) + 1]
+def _repeated_places(blocks: pa.Array, low: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows in the ``wanted`` blocks that a block of an earlier document has too.
+
+    ``low`` is the first document with each block. Returns block numbers, and the first and the
+    last window of each run.
+    """
+    offsets = np.frombuffer(blocks.buffers()[1], np.int32)[: len(blocks) + 1].astype(np.int64)
     data = np.frombuffer(blocks.buffers()[2], np.uint8)
-    windows = np.diff(offsets) - DEPTH + 1
-    block = np.repeat(np.arange(len(blocks)), windows)
+    windows = np.diff(offsets)[wanted] - DEPTH + 1
+    block = np.repeat(wanted, windows)
     place = np.arange(len(block)) - np.repeat(np.cumsum(windows) - windows, windows)
     left, group = equal_suffixes(data, offsets[block] + place)
-    first = table["first"].to_numpy()[block[left]]
     if len(left):
         cuts = np.flatnonzero(np.diff(group, prepend=-1))
-        earliest = np.repeat(np.minimum.reduceat(first, cuts), np.diff(np.append(cuts, len(group))))
-        left = left[first > earliest]
-    return pa.table({"id": pa.array(table["id"].to_numpy()[block[left]]), "place": pa.array(place[left].astype(np.int32))})
+        earliest = np.repeat(np.minimum.reduceat(low[block[left]], cuts), np.diff(np.append(cuts, len(group))))
+        left = np.sort(left[low[block[left]] > earliest])
+    # Windows are numbered block by block, so those of a run follow each other.
+    opens = np.append(True, (np.diff(left) > 1) | (np.diff(block[left]) > 0))[: len(left)]
+    closes = np.append(opens[1:], True)[: len(left)]
+    return block[left[opens]], place[left[opens]], place[left[closes]]
 
 
-def repeated_windows(docs: DataFrame, text: str = "text", most_bits: int = MOST_BITS, crowd: int = CROWD) -> DataFrame:
-    """Byte stretches of each text that a document with a smaller ``doc_id`` has as well.
-
-    Columns: ``doc_id``, ``text_mark`` (a hash that tells rows with one id apart) and ``cuts``
-    (start and end of overlapping stretches, unordered). Texts without repeats have no row.
-    """
-    rows = docs.where("doc_id IS NOT NULL").select(
-        F.col(text).alias("text"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("mark")
-    )
-    counted = rows.select("text").mapInArrow(_digit_rows, "key long, n byte")
-    shared = written(counted.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key"), "suffix-digits")
-    wanted = key_filter(shared, most_bits)
-    blocks = rows.mapInArrow(_block_rows(wanted), _BLOCK_ROWS)
-    if wanted.bitmap is None:
-        blocks = blocks.join(shared, blocks["digit"] == shared["key"], "left_semi")
-    blocks = written(blocks, "suffix-blocks")
-
-    # Equal blocks: where the first document with each lies.
-    firsts = blocks.groupBy("block").agg(F.min("low").alias("first"), F.min("digit").alias("digit"))
-    firsts = written(firsts.withColumn("id", F.monotonically_increasing_id()), "suffix-firsts")
-    crowds = firsts.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1")
-    varied = written(firsts.join(crowds, "digit"), "suffix-varied")
-    tasks = 1 + varied.count() // SORTED_BLOCKS
-    inner = (
-        varied.where(F.col("n") <= crowd).select("id", "first", "block", F.pmod("digit", F.lit(tasks)).alias("task"))
-        .groupBy("task").applyInArrow(_sort_blocks, "id long, place int")
+def _sort_blocks(table: pa.Table) -> pa.Table:
+    """Stretches of all texts in which an earlier document has the same windows."""
+    table = table.combine_chunks()
+    column = lambda name: table[name].chunk(0)
+    coded = column("block").dictionary_encode()
+    code, blocks = coded.indices.to_numpy(), coded.dictionary
+    owner = np.repeat(code, np.diff(column("docs").offsets.to_numpy()))
+    docs, texts, starts = (column(c).flatten().to_numpy() for c in ("docs", "texts", "starts"))
+    low = np.full(len(blocks), np.iinfo(np.int64).max)
+    np.minimum.at(low, code, table["low"].to_numpy())
+    digit = np.empty(len(blocks), np.int64)
+    digit[code] = table["digit"].to_numpy()
+    _, which, crowd = np.unique(digit, return_inverse=True, return_counts=True)
+    block, first, last = _repeated_places(blocks, low, np.flatnonzero(crowd[which] > 1))
+
+    later = docs > low[owner]
+    sizes = np.diff(np.frombuffer(blocks.buffers()[1], np.int32)[: len(blocks) + 1])
+    # A block's runs belong to each of its places in its first document.
+    own = np.flatnonzero(~later)
+    own = own[np.argsort(owner[own], kind="stable")]
+    from_, to = np.searchsorted(owner[own], block), np.searchsorted(owner[own], block, "right")
+    run = np.repeat(np.arange(len(block)), to - from_)
+    member = own[np.arange(len(run)) + np.repeat(from_ - np.cumsum(to - from_) + to - from_, to - from_)]
+    rows = np.append(np.flatnonzero(later), member)
+    start = np.append(starts[later], starts[member] + first[run])
+    end = np.append(starts[later] + sizes[owner[later]], starts[member] + last[run] + DEPTH)
+    return pa.table({"doc_id": docs[rows], "text_mark": texts[rows], "start": start.astype(np.int32), "end": end.astype(np.int32)})
+
+
+def _crowded_cuts(blocks: DataFrame) -> DataFrame:
+    """Like :func:`_sort_blocks` for digits with very many blocks: windows are compared one by one."""
+    firsts = written(
+        blocks.groupBy("block").agg(F.min("low").alias("first")).withColumn("id", F.monotonically_increasing_id()), "suffix-firsts"
     )
     window = lambda i: F.substring(F.col("block"), i, F.lit(DEPTH))
-    single = varied.where(F.col("n") > crowd).select(
+    single = firsts.select(
         "id", "first", F.posexplode(F.transform(F.sequence(F.lit(1), F.octet_length("block") - DEPTH + 1), window)).alias("place", "window")
     )
     lows = single.groupBy("window").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
-    inner = inner.unionByName(single.join(lows, "window").where("first > low").select("id", "place"))
-    partly = inner.groupBy("id").agg(F.collect_list("place").alias("places"))
-
-    whole = F.array(F.struct(F.col("start"), (F.col("start") + F.octet_length("block")).alias("end")))
-    some = F.transform("places", lambda p: F.struct((F.col("start") + p).alias("start"), (F.col("start") + p + DEPTH).alias("end")))
+    partly = single.join(lows, "window").where("first > low").groupBy("id").agg(F.collect_list("place").alias("places"))
+    end = lambda start, size: F.struct(start.alias("start"), (start + size).alias("end"))
+    whole = F.array(end(F.col("start"), F.octet_length("block")))
+    some = F.transform("places", lambda p: end(F.col("start") + p, F.lit(DEPTH)))
     return (
-        blocks.join(firsts.select("block", "first", "id"), "block").join(partly, "id", "left")
+        blocks.join(firsts, "block").join(partly, "id", "left")
         .select("block", "first", "places", F.explode(F.arrays_zip("docs", "texts", "starts")).alias("m"))
         .select("block", "first", "places", F.col("m.docs").alias("doc_id"), F.col("m.texts").alias("text_mark"), F.col("m.starts").alias("start"))
         .where("doc_id > first OR places IS NOT NULL")
-        .select("doc_id", "text_mark", F.when(F.col("doc_id") > F.col("first"), whole).otherwise(some).alias("cuts"))
-        .groupBy("doc_id", "text_mark").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
+        .select("doc_id", "text_mark", F.explode(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(some)).alias("cut"))
+        .select("doc_id", "text_mark", "cut.*")
+    )
+
+
+def repeated_windows(docs: DataFrame, text: str = "text", most_bits: int = MOST_BITS, crowd: int = CROWD) -> DataFrame:
+    """Byte stretches of each text that a document with a smaller ``doc_id`` has as well.
+
+    Columns: ``doc_id``, ``text_mark`` (a hash that tells rows with one id apart) and ``cuts``
+    (start and end of stretches that may overlap, unordered). Texts without repeats have no row.
+    """
+    rows = docs.where("doc_id IS NOT NULL").select(
+        F.col(text).alias("text"), F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("mark")
     )
+    counted = rows.select("text").mapInArrow(_digit_rows, "key long, n int")
+    shared = written(counted.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"), "suffix-digits")
+    wanted = key_filter(shared.select("key"), most_bits)
+    blocks = rows.mapInArrow(_block_rows(wanted), _BLOCK_ROWS)
+    if wanted.bitmap is None:
+        blocks = blocks.join(shared, blocks["digit"] == shared["key"], "left_semi")
+    sizes = shared.agg(F.sum("n").alias("all"), F.max("n").alias("most")).first()
+    crowded = None
+    if (sizes["most"] or 0) > crowd:
+        blocks = written(blocks, "suffix-blocks")
+        many = shared.where(F.col("n") > crowd).select(F.col("key").alias("digit"))
+        crowded = _crowded_cuts(blocks.join(many, "digit", "left_semi"))
+        blocks = blocks.join(many, "digit", "left_anti")
+    tasks = 1 + (sizes["all"] or 0) // SORTED_BLOCKS
+    cuts = blocks.groupBy(F.pmod("digit", F.lit(tasks)).alias("task")).applyInArrow(_sort_blocks, _CUTS)
+    if crowded is not None:
+        cuts = cuts.unionByName(crowded)
+    return cuts.groupBy("doc_id", "text_mark").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +285,7 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", most_bits: int =
     """
     cuts = repeated_windows(docs, text, most_bits, crowd).withColumnRenamed("doc_id", "_id").withColumnRenamed("text_mark", "_mark")
     body = F.coalesce(F.col(text), F.lit(""))
-    joined = docs.join(cuts, (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_mark")), "left")
+    joined = docs.join(cuts, (F.col("doc_id").cast("long") == F.col("_id")) & (F.hash(text) == F.col("_mark")), "left")
     ready = with_results(joined.drop("_id", "_mark"), _bytes=body.cast("binary"), _cuts=F.col("cuts")).drop("cuts", "kept_bytes", "removed")
     plain = [f for f in ready.schema.fields if f.name not in ("_bytes", "_cuts")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain)

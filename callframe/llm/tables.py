@@ -83,21 +83,28 @@ class KeyFilter:
         if self.bitmap is None:
             return np.ones(len(keys), bool)
         bitmap = np.frombuffer(self.bitmap.value, np.uint8)
-        slots = keys.astype(np.int64, copy=False) & (len(bitmap) * 8 - 1)
-        return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 > 0
+        low = keys.view(np.int64) & (len(bitmap) * 8 - 1)
+        found = np.flatnonzero(bitmap[low >> 3] >> (low & 7).astype(np.uint8) & 1)
+        high = keys[found].view(np.int64) >> 32 & (len(bitmap) * 8 - 1)
+        passed = np.zeros(len(keys), bool)
+        passed[found] = bitmap[high >> 3] >> (high & 7).astype(np.uint8) & 1 > 0
+        return passed
 
 
 def key_filter(keys: DataFrame, most_bits: int = MOST_BITS) -> KeyFilter:
-    """A filter for the well-mixed keys in the ``key`` column, read twice.
+    """A filter for the well-mixed keys in the ``key`` column, which is read twice.
+
+    Each key sets two bits, by its lower and its upper half.
 
     The bitmap grows with the keys. If they need more than ``most_bits``, every key passes:
     results are then the same, as an exact comparison follows, and only more rows shuffle.
     """
-    bits = 1 << max(15, (8 * keys.count()).bit_length())
+    bits = 1 << max(15, (16 * keys.count()).bit_length())
     if bits > most_bits:
         return KeyFilter()
-    slot = F.col("key").bitwiseAND(F.lit(bits - 1))
-    parts = keys.groupBy(F.shiftright(slot, 15).alias("part")).agg(
+    halves = F.explode(F.array("key", F.shiftright("key", 32))).alias("half")
+    slot = F.col("half").bitwiseAND(F.lit(bits - 1))
+    parts = keys.select(halves).groupBy(F.shiftright(slot, 15).alias("part")).agg(
         F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")
     )
     bitmap = np.zeros((bits >> 15, 1 << 12), np.uint8)
