@@ -29,8 +29,14 @@ from callframe.llm.tables import written
 WINDOW = 2048
 QUANTUM = 256
 END_OF_TEXT = 1
-#: Words whose ids a worker remembers; beyond this it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Letters of words whose ids a worker remembers, and what a word takes besides; beyond 64 MiB
+#: in all it starts afresh.
+REMEMBERED_BYTES = 1 << 26
+BYTES_PER_WORD = 200
+#: Letters in one stretch of documents; a longer text is a stretch of its own.
+STRETCH_LETTERS = 1 << 21
+#: Numbers that a task looks at together when it places a stretch.
+PLACED_TOGETHER = 1 << 20
 
 
 class WordTokenizer:
@@ -66,10 +72,14 @@ class WordTokenizer:
         self.merges = tiktoken.Encoding("word-pieces", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         #: Ids of each word, as 32-bit little-endian bytes.
         self.known: dict[str, bytes] = {}
+        self.remembered = 0
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.remembered > REMEMBERED_BYTES:
             self.known.clear()
+            self.remembered = 0
+        # A letter takes up to four bytes, and its ids about as many.
+        self.remembered += sum(map(len, words)) * 5 + len(words) * BYTES_PER_WORD
         rest = []
         for word in words:
             if word.isascii() and word.isalpha():
@@ -110,7 +120,8 @@ def tokenizer_at(path: str) -> WordTokenizer:
 
 
 def tokenised_stretches(docs: DataFrame, tokenizer: str, text: str = "text", rows: int = 2000) -> DataFrame:
-    """Tokenise texts; one row holds a source's documents out of ``rows`` consecutive ones.
+    """Tokenise texts; one row holds a source's documents out of ``rows`` consecutive ones, or
+    fewer if they are long.
 
     Columns: ``stretch`` (unique number), ``source``, ``doc_ids``, ``lengths`` and ``ids``
     (32-bit little-endian, each document's followed by the end-of-text id).
@@ -121,8 +132,11 @@ def tokenised_stretches(docs: DataFrame, tokenizer: str, text: str = "text", row
         model, end = tokenizer_at(tokenizer), END_OF_TEXT.to_bytes(4, "little")
         number = itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for at in range(0, len(batch), rows):
-                part = batch.iloc[at : at + rows]
+            letters, at = np.cumsum(batch["text"].str.len().fillna(0).to_numpy(np.int64)), 0
+            while at < len(batch):
+                full = int(np.searchsorted(letters, (letters[at - 1] if at else 0) + STRETCH_LETTERS, "right"))
+                part = batch.iloc[at : min(max(full, at + 1), at + rows)]
+                at += len(part)
                 out = []
                 for source, mine in part.groupby("source", dropna=False, sort=False):
                     ids = [model.ids(t or "") + end for t in mine["text"]]
@@ -154,16 +168,21 @@ class Schedule:
 
     def place(self, source: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut tokens [start, end) of a queue by round: starts, ends and global positions."""
-        first = max(int(start / self.grant[source]) - 1, 0)
-        last = min(int((end + self.quantum) / self.grant[source]) + 2, self.rounds)
-        rounds = np.arange(first, last + 1)
-        spent = self.spent(rounds)
-        mine = spent[:, source]
-        # Positions: all that went before the round, then the lower-numbered sources in it.
-        base = spent[:-1].sum(1) + (spent[1:, :source] - spent[:-1, :source]).sum(1)
-        lows, highs = np.maximum(mine[:-1], start), np.minimum(mine[1:], end)
-        some = highs > lows
-        return lows[some], highs[some], (base + lows - mine[:-1])[some]
+        # Rounds in which the source completes a quantum of this stretch, give or take one for
+        # rounding; a small source has few of them however many rounds lie between.
+        quanta = np.arange(start // self.quantum, end // self.quantum + 2)
+        near = np.ceil(quanta * self.quantum / self.grant[source]).astype(np.int64)
+        near = np.concatenate([near - 2, near - 1, near, [self.rounds]])
+        rounds, found = np.unique(np.clip(near, 0, self.rounds - 1)), []
+        together = max(1, PLACED_TOGETHER // len(self.totals))
+        for i in range(0, len(rounds), together):
+            before, after = self.spent(rounds[i : i + together]), self.spent(rounds[i : i + together] + 1)
+            # Positions: all that went before the round, then the lower-numbered sources in it.
+            base = before.sum(1) + (after[:, :source] - before[:, :source]).sum(1)
+            lows, highs = np.maximum(before[:, source], start), np.minimum(after[:, source], end)
+            some = highs > lows
+            found.append((lows[some], highs[some], (base + lows - before[:, source])[some]))
+        return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", window: int = WINDOW,
