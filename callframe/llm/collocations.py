@@ -27,7 +27,7 @@ from callframe.llm.wordhash import mix, span_hashes, text_groups
 #: Longest phrase, in words.
 LONGEST = 4
 #: Bytes of text in one index.
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 22
 #: Language of texts without one.
 NO_LANGUAGE = "und"
 
