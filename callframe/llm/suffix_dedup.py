@@ -77,12 +77,18 @@ def blocks_of(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
 
 
 def _digit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each digit of a group of texts, and how many blocks have it."""
+    """Each digit of a group of texts, and how many blocks have it; 1 if all are of one text."""
     for batch in batches:
         for group in text_groups(batch.column(0)):
-            for digits, _, _, _ in blocks_of(group.data, group.offsets):
-                digits, counts = np.unique(digits, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(digits), pa.array(counts.astype(np.int32))], ["key", "n"])
+            for digits, text, _, _ in blocks_of(group.data, group.offsets):
+                if not len(digits):
+                    continue
+                order = np.argsort(digits)
+                digits, text = digits[order], text[order]
+                cuts = np.flatnonzero(np.append(True, digits[1:] != digits[:-1]))
+                several = np.maximum.reduceat(text, cuts) > np.minimum.reduceat(text, cuts)
+                counts = np.where(several, np.diff(np.append(cuts, len(digits))), 1).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(digits[cuts]), pa.array(counts)], ["key", "n"])
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -92,7 +98,7 @@ def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[places])])
 
 
-_BLOCK_ROWS = "digit long, block binary, low long, docs array<long>, texts array<int>, starts array<int>"
+_BLOCK_ROWS = "digit long, block binary, docs array<long>, texts array<int>, starts array<int>"
 _CUTS = "doc_id long, text_mark int, start int, end int"
 
 
@@ -117,8 +123,7 @@ def _block_rows(wanted):
                     lists = np.append(cuts, len(order)).astype(np.int32)
                     listed = [pa.ListArray.from_arrays(lists, pa.array(v)) for v in (doc, marks[group.first + text], (start - group.offsets[text]).astype(np.int32))]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(digits[order][cuts]), blocks.dictionary, pa.array(np.minimum.reduceat(doc, cuts)), *listed],
-                        ["digit", "block", "low", "docs", "texts", "starts"],
+                        [pa.array(digits[order][cuts]), blocks.dictionary, *listed], ["digit", "block", "docs", "texts", "starts"]
                     )
 
     return cut
@@ -175,7 +180,7 @@ def _sort_blocks(table: pa.Table) -> pa.Table:
     owner = np.repeat(code, np.diff(column("docs").offsets.to_numpy()))
     docs, texts, starts = (column(c).flatten().to_numpy() for c in ("docs", "texts", "starts"))
     low = np.full(len(blocks), np.iinfo(np.int64).max)
-    np.minimum.at(low, code, table["low"].to_numpy())
+    np.minimum.at(low, owner, docs)
     digit = np.empty(len(blocks), np.int64)
     digit[code] = table["digit"].to_numpy()
     _, which, crowd = np.unique(digit, return_inverse=True, return_counts=True)
@@ -198,7 +203,7 @@ def _sort_blocks(table: pa.Table) -> pa.Table:
 def _crowded_cuts(blocks: DataFrame) -> DataFrame:
     """Like :func:`_sort_blocks` for digits with very many blocks: windows are compared one by one."""
     firsts = written(
-        blocks.groupBy("block").agg(F.min("low").alias("first")).withColumn("id", F.monotonically_increasing_id()), "suffix-firsts"
+        blocks.groupBy("block").agg(F.min(F.array_min("docs")).alias("first")).withColumn("id", F.monotonically_increasing_id()), "suffix-firsts"
     )
     window = lambda i: F.substring(F.col("block"), i, F.lit(DEPTH))
     single = firsts.select(
@@ -242,7 +247,9 @@ def repeated_windows(docs: DataFrame, text: str = "text", most_bits: int = MOST_
         crowded = _crowded_cuts(blocks.join(many, "digit", "left_semi"))
         blocks = blocks.join(many, "digit", "left_anti")
     tasks = 1 + (sizes["all"] or 0) // SORTED_BLOCKS
-    cuts = blocks.groupBy(F.pmod("digit", F.lit(tasks)).alias("task")).applyInArrow(_sort_blocks, _CUTS)
+    # Half of each digit tells blocks apart well enough; a chance match only costs some sorting.
+    half = blocks.withColumn("digit", F.shiftright("digit", 32).cast("int"))
+    cuts = half.groupBy(F.pmod("digit", F.lit(tasks)).alias("task")).applyInArrow(_sort_blocks, _CUTS)
     if crowded is not None:
         cuts = cuts.unionByName(crowded)
     return cuts.groupBy("doc_id", "text_mark").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
