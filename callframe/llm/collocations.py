@@ -27,7 +27,7 @@ from callframe.llm.wordhash import mix, span_hashes, text_groups
 #: Longest phrase, in words.
 LONGEST = 4
 #: Bytes of text in one index.
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 21
 #: Language of texts without one.
 NO_LANGUAGE = "und"
 
@@ -132,6 +132,7 @@ def _shards(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[PhraseInd
         made = PhraseIndex(np.concatenate(data), np.append(0, np.cumsum(np.concatenate(sizes))), np.concatenate(langs), list(names), depth)
         for kept in (data, sizes, langs, names):
             kept.clear()
+        pa.default_memory_pool().release_unused()
         return made
 
     for batch in batches:
