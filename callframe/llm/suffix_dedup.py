@@ -98,7 +98,10 @@ def _slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[places])])
 
 
-_BLOCK_ROWS = "digit long, block binary, docs array<long>, texts array<int>, starts array<int>"
+#: A place of a block: document, mark of its text and first byte. A row packs all places of a
+#: block, as most have one and arrays would take more room than their contents.
+PLACE = np.dtype([("doc", "<i8"), ("mark", "<i4"), ("start", "<i4")])
+_BLOCK_ROWS = "digit long, block binary, places binary"
 _CUTS = "doc_id long, text_mark int, start int, end int"
 
 
@@ -119,16 +122,31 @@ def _block_rows(wanted):
                     order = np.argsort(number, kind="stable")
                     cuts = np.flatnonzero(np.diff(number[order], prepend=-1))
                     text, start = text[order], start[order]
-                    doc = ids[group.first + text]
-                    lists = np.append(cuts, len(order)).astype(np.int32)
-                    listed = [pa.ListArray.from_arrays(lists, pa.array(v)) for v in (doc, marks[group.first + text], (start - group.offsets[text]).astype(np.int32))]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(digits[order][cuts]), blocks.dictionary, *listed], ["digit", "block", "docs", "texts", "starts"]
-                    )
+                    places = np.empty(len(order), PLACE)
+                    places["doc"], places["mark"] = ids[group.first + text], marks[group.first + text]
+                    places["start"] = start - group.offsets[text]
+                    ends = (np.append(cuts, len(order)) * PLACE.itemsize).astype(np.int32)
+                    packed = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(ends), pa.py_buffer(places.view(np.uint8))])
+                    yield pa.RecordBatch.from_arrays([pa.array(digits[order][cuts]), blocks.dictionary, packed], ["digit", "block", "places"])
 
     return cut
 
 
+def _unpacked(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All places of a column, and the row that each belongs to."""
+    ends = np.frombuffer(places.buffers()[1], np.int32)[places.offset : places.offset + len(places) + 1]
+    data = np.frombuffer(places.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    return data.view(PLACE), np.repeat(np.arange(len(places)), np.diff(ends) // PLACE.itemsize)
+
+
+def _place_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per place of each block."""
+    for batch in batches:
+        places, row = _unpacked(batch.column(1))
+        columns = [pa.array(np.ascontiguousarray(places[c])) for c in PLACE.names]
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *columns], ["block", "doc_id", "text_mark", "start"])
+
+
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
     """Order suffixes by their first ``depth`` bytes, in passes from the most significant digit.
 
@@ -177,8 +195,8 @@ def _sort_blocks(table: pa.Table) -> pa.Table:
     column = lambda name: table[name].chunk(0)
     coded = column("block").dictionary_encode()
     code, blocks = coded.indices.to_numpy(), coded.dictionary
-    owner = np.repeat(code, np.diff(column("docs").offsets.to_numpy()))
-    docs, texts, starts = (column(c).flatten().to_numpy() for c in ("docs", "texts", "starts"))
+    places, row = _unpacked(column("places"))
+    owner, docs, texts, starts = code[row], places["doc"], places["mark"], places["start"]
     low = np.full(len(blocks), np.iinfo(np.int64).max)
     np.minimum.at(low, owner, docs)
     digit = np.empty(len(blocks), np.int64)
@@ -202,8 +220,9 @@ def _sort_blocks(table: pa.Table) -> pa.Table:
 
 def _crowded_cuts(blocks: DataFrame) -> DataFrame:
     """Like :func:`_sort_blocks` for digits with very many blocks: windows are compared one by one."""
+    places = blocks.select("block", "places").mapInArrow(_place_rows, "block binary, doc_id long, text_mark int, start int")
     firsts = written(
-        blocks.groupBy("block").agg(F.min(F.array_min("docs")).alias("first")).withColumn("id", F.monotonically_increasing_id()), "suffix-firsts"
+        places.groupBy("block").agg(F.min("doc_id").alias("first")).withColumn("id", F.monotonically_increasing_id()), "suffix-firsts"
     )
     window = lambda i: F.substring(F.col("block"), i, F.lit(DEPTH))
     single = firsts.select(
@@ -215,9 +234,7 @@ def _crowded_cuts(blocks: DataFrame) -> DataFrame:
     whole = F.array(end(F.col("start"), F.octet_length("block")))
     some = F.transform("places", lambda p: end(F.col("start") + p, F.lit(DEPTH)))
     return (
-        blocks.join(firsts, "block").join(partly, "id", "left")
-        .select("block", "first", "places", F.explode(F.arrays_zip("docs", "texts", "starts")).alias("m"))
-        .select("block", "first", "places", F.col("m.docs").alias("doc_id"), F.col("m.texts").alias("text_mark"), F.col("m.starts").alias("start"))
+        places.join(firsts, "block").join(partly, "id", "left")
         .where("doc_id > first OR places IS NOT NULL")
         .select("doc_id", "text_mark", F.explode(F.when(F.col("doc_id") > F.col("first"), whole).otherwise(some)).alias("cut"))
         .select("doc_id", "text_mark", "cut.*")
