@@ -27,8 +27,8 @@ from callframe.llm.wordhash import mix, text_groups, words_of
 
 END, START = np.uint64(0xE0D), np.uint64(0x57A27)
 #: Tokens in one stretch, and tokens per partition of the count tables.
-STRETCH_TOKENS = 1_500_000
-PARTITION_TOKENS = 5_000_000
+STRETCH_TOKENS = 3_000_000
+PARTITION_TOKENS = 4_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
