@@ -3,7 +3,8 @@
 Each word enters with two inputs: how strongly the word itself speaks for toxicity, and how
 strongly its most telling run of four bytes does, so variants of a known word count too. The
 network reads overlapping windows in both directions, pools them by attention, and a
-document scores as its worst window.
+document scores as its worst window. That score is then calibrated on texts the network was
+not trained on, so it is the share of such documents that are toxic.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ WINDOW, STRIDE, UNITS = 32, 16, 8
 TABLE = 1 << 18
 #: Labelled texts used for training, per class; which ones is fixed by a hash of their id.
 TRAINING_TEXTS = 3_000
-#: An item in this many labelled texts keeps half of its weight.
-SHARED = 12
+#: Labelled texts of more bytes are not trained on, which bounds what training holds in memory.
+TRAINING_BYTES = 1 << 15
+#: Parts of the labelled texts; the inputs of each are counted on the others.
+FOLDS = 4
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[ord("A") : ord("Z") + 1] += 32
 _FOLD[[9, 10, 11, 12, 13, 32]] = 0
@@ -73,8 +76,8 @@ class Evidence:
         return np.stack([self.words[words.hashes % np.uint64(TABLE)], of_runs], 1), words.bounds
 
 
-def count_evidence(groups: list[tuple[TextGroup, np.ndarray]]) -> Evidence:
-    """Log ratio of the document frequencies in toxic and other texts, shrunk for rare items."""
+def _count_items(groups: list[tuple[TextGroup, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Texts with each word and each run, by class, and the texts of each class."""
     found = np.zeros((2, 2, TABLE))
     texts = np.zeros(2)
     for group, toxic in groups:
@@ -89,10 +92,25 @@ def count_evidence(groups: list[tuple[TextGroup, np.ndarray]]) -> Evidence:
             label = toxic[pairs // TABLE]
             for value in (0, 1):
                 found[kind, value] += np.bincount(pairs[label == value] % TABLE, minlength=TABLE)
-    rates = (found + 0.5) / (texts[None, :, None] + 1)
-    seen = found.sum(1)
-    # Only evidence for toxicity counts, and only from items that several texts share.
-    out = (0.5 * np.log(np.maximum(rates[:, 1] / rates[:, 0], 1)) * seen**2 / (seen**2 + SHARED**2)).astype(np.float32)
+    return found, texts
+
+
+def weigh_evidence(found: np.ndarray, texts: np.ndarray) -> Evidence:
+    """Log ratio of the document frequencies in toxic and other texts.
+
+    Only evidence for toxicity counts, and only where it is too strong to be chance, given
+    how many items were looked at. So a few labelled texts give few items, not wrong ones.
+    """
+    clean, toxic = found[:, 0], found[:, 1]
+    seen = clean + toxic
+    share = (texts[1] + 0.5) / (texts.sum() + 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        surprise = np.nan_to_num(toxic * np.log(toxic / (seen * share))) + np.nan_to_num(
+            clean * np.log(clean / (seen * (1 - share)))
+        )
+    tried = np.log(np.maximum((seen > 1).sum(1, keepdims=True), 1))
+    ratio = np.log((toxic + 0.5) / (texts[1] + 1) * (texts[0] + 1) / (clean + 0.5))
+    out = (0.5 * np.maximum(ratio, 0) * _sigmoid(2 * (surprise - tried))).astype(np.float32)
     out[1, 0] = 0  # positions between words
     return Evidence(out[0], out[1])
 
@@ -166,7 +184,7 @@ class Network:
             g |= {"x" + way: gx, "h" + way: gh, "c" + way: gc}
         return g
 
-    def train(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray, steps: int = 500, batch: int = 256) -> None:
+    def train(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray, steps: int = 250, batch: int = 256) -> None:
         """Adam on balanced random batches."""
         rng = np.random.default_rng(11)
         sides = [np.flatnonzero(y == v) for v in (0, 1)]
@@ -181,63 +199,110 @@ class Network:
                 self.p[k] -= (rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
 
 
+def _worst_windows(network: Network, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Log odds of each text's highest window."""
+    places, mask, text = _windows(bounds)
+    chances = np.empty(len(text))
+    for at in range(0, len(text), 4096):
+        part = slice(at, at + 4096)
+        x = np.ascontiguousarray(values[places[:, part]].transpose(0, 2, 1))
+        chances[part] = network.forward(x * mask[:, None, part], mask[:, part])
+    worst = np.maximum.reduceat(chances, np.flatnonzero(np.diff(text, prepend=-1))).clip(1e-6, 1 - 1e-6)
+    return np.log(worst / (1 - worst))
+
+
+def fit_calibration(odds: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that turn log odds into the share of toxic texts, by Newton steps.
+
+    A weak pull towards a slope of 1 and the plain share keeps few labels from extremes.
+    """
+    share = np.clip((weights * toxic).sum() / max(weights.sum(), 1e-9), 0.01, 0.99)
+    start = at = np.array([1.0, np.log(share / (1 - share))])
+    x = np.stack([odds, np.ones(len(odds))], 1)
+    for _ in range(50):
+        chance = _sigmoid(x @ at)
+        slope = x.T @ (weights * (chance - toxic)) + 0.1 * (at - start)
+        bend = (x * (weights * chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(2)
+        step = np.linalg.solve(bend, slope)
+        at = at - step / max(1.0, np.abs(step).max())
+    return max(float(at[0]), 0.01), float(at[1])
+
+
 @dataclass
 class ToxicityModel:
     evidence: Evidence
     network: Network
+    slope: float = 1.0
+    shift: float = 0.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """Highest window probability of each text."""
+        """Calibrated score of each text's highest window."""
         out = np.zeros(len(texts), np.float64)
         for group in text_groups(texts):
-            values, bounds = self.evidence.inputs(group)
-            places, mask, text = _windows(bounds)
-            chances = np.empty(len(text))
-            for at in range(0, len(text), 4096):
-                part = slice(at, at + 4096)
-                x = np.ascontiguousarray(values[places[:, part]].transpose(0, 2, 1))
-                chances[part] = self.network.forward(x * mask[:, None, part], mask[:, part])
-            opens = np.flatnonzero(np.diff(text, prepend=-1))
-            out[group.first : group.first + group.rows] = np.maximum.reduceat(chances, opens)
+            odds = _worst_windows(self.network, *self.evidence.inputs(group))
+            out[group.first : group.first + group.rows] = _sigmoid(self.slope * odds + self.shift)
         return out
 
 
-def train_model(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+def train_model(texts: pa.Array, toxic: np.ndarray, shares: tuple[float, float] | None = None) -> ToxicityModel:
     """Train on labelled texts. Each text is represented by its most telling window.
 
-    The inputs of one half of the texts are counted on the other half, so the network meets
-    them as it will meet new texts.
+    The inputs of each fold are counted on the other folds, so the network meets them as it
+    will meet new texts. Two networks, trained on half of the folds each, score the other half
+    for the calibration; the network that stays is trained on all. ``shares`` are the numbers
+    of clean and toxic texts to expect, where ``texts`` holds them in another proportion.
     """
     toxic = np.asarray(toxic, np.int64)
-    xs, masks, ys = [], [], []
-    side = np.random.default_rng(3).permutation(len(toxic)) % 2
-    halves = [side == k for k in (0, 1)]
+    fold = np.random.default_rng(3).permutation(len(toxic)) % FOLDS
     grouped = [
-        [(g, toxic[half][g.first : g.first + g.rows]) for g in text_groups(texts.filter(pa.array(half)))] for half in halves
+        [(g, toxic[fold == k][g.first : g.first + g.rows]) for g in text_groups(texts.filter(pa.array(fold == k)))]
+        for k in range(FOLDS)
     ]
-    for mine, other in (grouped, grouped[::-1]):
-        evidence = count_evidence(other)
-        for group, label in mine:
+    counted = [_count_items(groups) for groups in grouped]
+    found, seen = sum(c[0] for c in counted), sum(c[1] for c in counted)
+    model = ToxicityModel(weigh_evidence(found, seen), Network())
+    inputs, windows = [[], []], [[], []]
+    for k, groups in enumerate(grouped):
+        evidence = weigh_evidence(found - counted[k][0], seen - counted[k][1])
+        for group, label in groups:
             values, bounds = evidence.inputs(group)
             places, mask, text = _windows(bounds)
             x = values[places].transpose(0, 2, 1) * mask[:, None]
             telling = np.sort(x.sum(1), 0)[-3:].sum(0)
             order = np.lexsort((-telling, text))
             best = order[np.flatnonzero(np.diff(text[order], prepend=-1))]
-            xs.append(x[:, :, best]), masks.append(mask[:, best]), ys.append(label)
-    network = Network()
-    if xs:
-        network.train(np.concatenate(xs, 2).astype(np.float32), np.concatenate(masks, 1), np.concatenate(ys).astype(np.float32))
-    return ToxicityModel(count_evidence(grouped[0] + grouped[1]), network)
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", texts: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit from ``labels`` (``doc_id``, ``toxic``) on at most ``texts`` documents of each class."""
+            inputs[k % 2].append((values, bounds, label))
+            windows[k % 2].append((x[:, :, best], mask[:, best], label))
+    if not all(windows) or not seen.all():
+        return model
+    joined = lambda parts: [np.concatenate([p[i] for p in parts], -1).astype(t) for i, t in enumerate(("f4", bool, "f4"))]
+    odds, labels = [], []
+    for mine, other in ((0, 1), (1, 0)):
+        judge = Network()
+        judge.train(*joined(windows[other]))
+        odds += [_worst_windows(judge, values, bounds) for values, bounds, _ in inputs[mine]]
+        labels += [label for *_, label in inputs[mine]]
+    labels = np.concatenate(labels)
+    weights = (np.asarray(shares or seen) / seen)[labels]
+    model.slope, model.shift = fit_calibration(np.concatenate(odds), labels, weights * len(labels) / weights.sum())
+    model.network.train(*joined(windows[0] + windows[1]))
+    return model
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, text: str = "text", texts: int = TRAINING_TEXTS, longest: int = TRAINING_BYTES
+) -> ToxicityModel:
+    """Fit from ``labels`` (``doc_id``, ``toxic``) on at most ``texts`` documents of each class.
+
+    Documents of more than ``longest`` bytes are scored like all others, but not trained on.
+    """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     by_hash = [known.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts) for v in (0, 1)]
     chosen = by_hash[0].unionByName(by_hash[1])  # bounded, so it may be broadcast
-    rows = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow()
-    return train_model(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+    short = docs.select("doc_id", F.col(text).alias("text")).where(F.octet_length(F.coalesce("text", F.lit(""))) <= longest)
+    rows = short.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text", "toxic").toArrow()
+    return train_model(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), (counts.get(0, 0), counts.get(1, 0)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.7) -> DataFrame:
