@@ -6,7 +6,10 @@ for the threshold is dropped with everything below it, and leaf pairs that remai
 compared exactly.
 
 Which texts meet in one tree is decided by a partition signature: the hash space is cut into
-more parts than two similar sets can differ in, so some part is equal in both.
+more parts than two similar sets can differ in, so some part is equal in both. Each set has
+signatures for two neighbouring size levels, and similar sets share a level. Families of sets
+that may be similar are formed within a level, so common phrases can't chain texts of all
+sizes together.
 """
 
 from __future__ import annotations
@@ -32,17 +35,19 @@ PARTS_PER_DIFFERENCE = 1.5
 #: Shingles that one tree holds; a larger family is cut into blocks that meet pairwise.
 TREE_SHINGLES = 2_000_000
 LEAF = 16
+#: The lowest bits of a set's key give way to the size level of its family.
+LEVEL_BITS = 0xFF
 
 
-def _signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Part signatures of every set, with the number of the set they belong to.
+def _signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Part signatures of every set, with the number of the set they belong to and their size level.
 
     Parts without shingles agree in unrelated sets, so they are left out. With more parts than
     differences and empty parts together, some filled part still agrees; only a set with too
     many empty parts for that lists them too.
     """
     sizes = np.diff(bounds)
-    out, owner = [], []
+    out, owner, levels = [], [], []
     filled = np.flatnonzero(sizes)
     # Level L holds sets of up to (100/percent)**L shingles; similar sets share one at least.
     ratio = 100 / percent
@@ -72,7 +77,8 @@ def _signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple
         signature = mix(sums + mix((np.repeat(level + up, used) * 100_000 + number).astype(np.uint64) + np.uint64(1)))
         out.append(signature[listed])
         owner.append(np.repeat(filled, used)[listed])
-    return np.concatenate(out), np.concatenate(owner)
+        levels.append(np.repeat(level + up, used)[listed])
+    return np.concatenate(out), np.concatenate(owner), np.concatenate(levels)
 
 
 def _map_sets(docs: DataFrame, text: str, words: int, schema: str, make) -> DataFrame:
@@ -232,31 +238,36 @@ def similar_components(docs: DataFrame, text: str = "text", words: int = 5, perc
     stands = sets.where("n > 0 AND id IS NOT NULL").groupBy("key").agg(F.min("id").alias("stand"), F.max("n").alias("n"))
 
     def signed(shingles, bounds, batch):
-        signature, owner = _signatures(shingles, bounds, percent)
-        keys = _set_keys(shingles, bounds)
-        yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(keys[owner])], ["signature", "key"])
-
-    signatures = _map_sets(body.where("id IS NOT NULL"), text, words, "signature long, key long", signed)
-    shared = signatures.groupBy("signature").agg(F.min("key").alias("hub"), F.max("key").alias("top")).where("hub != top")
-    meets = signatures.join(shared.select("signature", "hub"), "signature").where("key != hub")
-    families = components(meets.select(F.col("key").alias("a"), F.col("hub").alias("b"))).select(
-        F.col("node").alias("key"), F.col("component").alias("family")
+        signature, owner, level = _signatures(shingles, bounds, percent)
+        node = _set_keys(shingles, bounds)[owner] & ~LEVEL_BITS | level & LEVEL_BITS
+        yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(node)], ["signature", "node"])
+
+    signatures = _map_sets(body.where("id IS NOT NULL"), text, words, "signature long, node long", signed)
+    shared = signatures.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub != top")
+    meets = signatures.join(shared.select("signature", "hub"), "signature").where("node != hub")
+    families = components(meets.select(F.col("node").alias("a"), F.col("hub").alias("b"))).select(
+        F.col("node").bitwiseAND(F.lit(~LEVEL_BITS)).alias("set"), F.col("component").alias("family")
     )
     # Large families are cut into blocks by a hash; each pair of blocks meets in one task.
-    placed = written(families.join(stands, "key"), "jaccard-families")
+    placed = written(families.join(stands.withColumn("set", F.col("key").bitwiseAND(F.lit(~LEVEL_BITS))), "set"), "jaccard-families")
     blocks = placed.groupBy("family").agg(F.ceil(F.sum("n") / TREE_SHINGLES).cast("int").alias("blocks"))
-    members = placed.join(blocks, "family").select(
-        F.col("stand").alias("id"), "family", "key", "blocks", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block")
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block")
+    # One row per text with its families, one for each of two levels at most.
+    members = placed.join(blocks, "family").groupBy(F.col("stand").alias("id"), "key").agg(
+        F.collect_list(F.struct("family", "blocks", block)).alias("places")
     )
 
     def whole(shingles, bounds, batch):
         parts = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        match = pa.array(_set_keys(shingles, bounds)).to_numpy() == batch.column(5).to_numpy()
-        rows = [batch.column(i) for i in range(1, 5)] + [pa.array(parts, pa.binary())]
-        yield pa.RecordBatch.from_arrays(rows, ["id", "family", "blocks", "block", "shingles"]).filter(pa.array(match))
-
-    texts = possible_matches(body, "id", members).join(members, "id").select("text", "id", "family", "blocks", "block", "key")
-    full = _map_sets(texts, text, words, "id long, family long, blocks int, block int, shingles binary", whole)
+        match = pa.array(_set_keys(shingles, bounds)).to_numpy() == batch.column(3).to_numpy()
+        rows = [batch.column(1), batch.column(2), pa.array(parts, pa.binary())]
+        yield pa.RecordBatch.from_arrays(rows, ["id", "places", "shingles"]).filter(pa.array(match))
+
+    texts = possible_matches(body, "id", members).join(members, "id").select("text", "id", "places", "key")
+    place = "struct<family: long, blocks: int, block: int>"
+    full = _map_sets(texts, text, words, f"id long, places array<{place}>, shingles binary", whole).select(
+        "id", "shingles", F.inline("places")
+    )
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = full.withColumn("other", other).withColumn(
         "low", F.least("block", "other")
