@@ -49,6 +49,15 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
+def packed_ascending(hashes: np.ndarray) -> bytes:
+    """Compress ascending hashes as their gaps, whose high bytes are zero."""
+    return packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def unpacked_ascending(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     """Factor for each count up to DISCOUNTED, by Good-Turing; index 0 is unused.
 
@@ -82,7 +91,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, lengths, ids, learn = (np.concatenate([h[k] for h in held]) for k in range(4))
         vocabulary, places = np.unique(tokens, return_inverse=True)
         counts = np.bincount(places[np.repeat(learn, lengths)], minlength=len(vocabulary))
-        row = [number, packed(ids), packed(lengths), packed(learn.astype(np.uint8)), packed(vocabulary),
+        row = [number, packed(ids), packed(lengths), packed(learn.astype(np.uint8)), packed_ascending(vocabulary),
                packed(counts.astype(np.uint32)), packed(places.astype(np.uint32))]
         held.clear()
         return pa.RecordBatch.from_arrays([pa.array([v]) for v in row], _STRETCH_COLUMNS)
@@ -108,10 +117,10 @@ def _word_requests(parts: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                words, counts = unpacked(row.words, np.uint64), unpacked(row.counts, np.uint32)
+                words, counts = unpacked_ascending(row.words), unpacked(row.counts, np.uint32)
                 cuts = np.searchsorted(_partition(words, parts), np.arange(parts + 1))
                 yield pd.DataFrame(
-                    [(p, row.stretch, packed(words[a:b]), packed(counts[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))],
+                    [(p, row.stretch, packed_ascending(words[a:b]), packed(counts[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))],
                     columns=["part", "stretch", "words", "counts"],
                 )
 
@@ -120,7 +129,7 @@ def _word_requests(parts: int):
 
 def _total_words(rows: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of each stretch's words; the first row also carries the partition's sums."""
-    words = [unpacked(w, np.uint64) for w in rows["words"]]
+    words = [unpacked_ascending(w) for w in rows["words"]]
     distinct, places = np.unique(np.concatenate(words), return_inverse=True)
     totals = np.bincount(places, np.concatenate([unpacked(c, np.uint32) for c in rows["counts"]]), len(distinct)).astype(np.int64)
     ends = np.cumsum([len(w) for w in words])
@@ -172,7 +181,7 @@ def pairs_of(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, parts:
 
 def _stretch_pairs(row, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, StretchPairs]:
     """Words, their corpus counts, tokens, text lengths and pairs of a stretch."""
-    words, tokens = unpacked(row.words, np.uint64), unpacked(row.tokens, np.uint32)
+    words, tokens = unpacked_ascending(row.words), unpacked(row.tokens, np.uint32)
     totals, lengths = _joined(row.answers, "totals", np.uint64).astype(np.int64), unpacked(row.lengths, np.int64)
     return words, totals, tokens, lengths, pairs_of(words, tokens, lengths, parts)
 
@@ -182,7 +191,10 @@ def _joined(answers: list, name: str, kind: type) -> np.ndarray:
 
 
 def _pair_requests(parts: int):
-    """Send each partition its distinct pairs of a stretch, with their counts in learned texts."""
+    """Send each partition its distinct pairs of a stretch, with their counts in learned texts.
+
+    A word goes there once, with its corpus count; the pairs name it by its place.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -190,47 +202,53 @@ def _pair_requests(parts: int):
                 words, totals, _, lengths, pairs = _stretch_pairs(row, parts)
                 learn = np.repeat(unpacked(row.learn, np.uint8), lengths)
                 counts = np.bincount(pairs.places, learn, len(pairs.first)).astype(np.uint32)
-                contexts = np.append(START, words)
+                contexts, totals = np.append(START, words), np.append(0, totals)
                 for p, (a, b) in enumerate(zip(pairs.cuts, pairs.cuts[1:])):
                     mine = pairs.order[a:b]
-                    first, second = pairs.first[mine], pairs.second[mine]
-                    heads = np.flatnonzero(np.append(True, first[1:] != first[:-1])[: len(mine)])
+                    used, places = np.unique(np.append(pairs.first[mine], pairs.second[mine] + 1), return_inverse=True)
+                    first, second = places.astype(np.uint32).reshape(2, -1)
                     yield pd.DataFrame(
-                        [(p, row.stretch, packed(contexts[first[heads]]), packed(np.diff(heads, append=len(mine)).astype(np.uint32)),
-                          # Six bytes tell the followers of one word apart.
-                          packed(words[second] >> np.uint64(16)), packed(totals[second].astype(np.uint64)), packed(counts[mine]))],
-                        columns=["part", "stretch", "firsts", "followers", "seconds", "totals", "counts"],
+                        # The pairs lie in order of their first words, so few of these differ from the one before.
+                        [(p, row.stretch, packed_ascending(contexts[used]), packed(totals[used].astype(np.uint64)),
+                          packed(np.diff(first, prepend=np.uint32(0))), packed(second), packed(counts[mine]))],
+                        columns=["part", "stretch", "words", "totals", "firsts", "seconds", "counts"],
                     )
 
     return run
 
 
-#: Sums over a context's learned pairs: their counts, the second words' own probabilities, and
-#: how many pairs were seen once, twice, ... up to DISCOUNTED times.
-CONTEXT = np.dtype([("total", "f8"), ("lower", "f8"), ("rare", "u4", (DISCOUNTED,))])
+#: Sums over a context's learned pairs: their counts; the corpus counts of those second words that
+#: are frequent, and how many others occur once, twice, ... up to DISCOUNTED times; and how many
+#: pairs do. Whole numbers are the same in any order of adding and take little room.
+CONTEXT = np.dtype([("total", "i8"), ("frequent", "i8"), ("seconds", "u4", (DISCOUNTED,)), ("rare", "u4", (DISCOUNTED,))])
 
 
-def context_sums(first: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """CONTEXT sums of the contexts numbered by ``first``."""
+def context_sums(first: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """CONTEXT sums of the contexts numbered by ``first``; ``totals`` has the second words' counts."""
     sums = np.zeros(first.max(initial=-1) + 1, CONTEXT)
     sums["total"] = np.bincount(first, counts, len(sums))
-    sums["lower"] = np.bincount(first, np.where(counts > 0, lower, 0), len(sums))
+    learned = counts > 0
+    sums["frequent"] = np.bincount(first, np.where(learned & (totals > DISCOUNTED), totals, 0), len(sums))
     for r in range(1, DISCOUNTED + 1):
+        sums["seconds"][:, r - 1] = np.bincount(first[learned & (totals == r)], minlength=len(sums))
         sums["rare"][:, r - 1] = np.bincount(first[counts == r], minlength=len(sums))
     return sums
 
 
 def backoff_scores(
-    first: np.ndarray, counts: np.ndarray, lower: np.ndarray, factors: np.ndarray, contexts: np.ndarray | None = None
+    first: np.ndarray, counts: np.ndarray, lower: np.ndarray, factors: np.ndarray,
+    contexts: np.ndarray | None = None, covered: np.ndarray | None = None,
 ) -> np.ndarray:
     """log10 probability of each distinct pair.
 
     ``first`` numbers the contexts, ``counts`` are the pairs' counts (0: unseen) and
     ``lower`` the second word's own probability. ``contexts`` has the contexts' sums over all
-    learned pairs; without it, the given pairs are all there are.
+    learned pairs and ``covered`` the own probabilities of their second words; without them,
+    the given pairs are all there are.
     """
     if contexts is None:
-        contexts = context_sums(first, counts, lower)
+        contexts = context_sums(first, counts, counts)
+        covered = np.bincount(first, np.where(counts > 0, lower, 0), len(contexts))
     total = contexts["total"]
     taken = contexts["rare"] @ (np.arange(1, DISCOUNTED + 1) * (1 - factors[1:]))
     mass = (total - taken) / np.maximum(total, 1)
@@ -238,7 +256,7 @@ def backoff_scores(
     most = total / (total + 1)
     shrink = np.where(mass > most, most / np.maximum(mass, 1e-300), 1.0)
     free = 1 - mass * shrink
-    weight = np.where(total > 0, free / np.maximum(1 - contexts["lower"], 1e-12), 1.0)
+    weight = np.where(total > 0, free / np.maximum(1 - covered, 1e-12), 1.0)
     seen = discounted(counts, factors) * (shrink / np.maximum(total, 1))[first]
     return np.log10(np.where(counts > 0, seen, weight[first] * lower))
 
@@ -247,35 +265,35 @@ def _word_chances(totals: np.ndarray, n: int, factors: np.ndarray, unseen: float
     return np.where(totals > 0, discounted(totals, factors) / max(n, 1), unseen)
 
 
-def _total_pairs(n: int, factors: np.ndarray, unseen: float):
+def _total_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of each stretch's pairs; the first row also carries the partition's sums."""
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        get = lambda name, kind: [unpacked(x, kind) for x in rows[name]]
-        firsts = np.concatenate([np.repeat(f, k) for f, k in zip(get("firsts", np.uint64), get("followers", np.uint32))])
-        learned = get("counts", np.uint32)
-        seconds, totals = np.concatenate(get("seconds", np.uint64)), np.concatenate(get("totals", np.uint64)).astype(np.int64)
-        order = np.lexsort((seconds, firsts))
-        f, s = firsts[order], seconds[order]
-        new_first = np.append(True, f[1:] != f[:-1])[: len(f)]
-        new_pair = new_first | np.append(True, s[1:] != s[:-1])[: len(f)]
-        pair = np.cumsum(new_pair) - 1
-        counts = np.bincount(pair, np.concatenate(learned)[order]).astype(np.int64)
-        sums = context_sums((np.cumsum(new_first) - 1)[new_pair], counts, _word_chances(totals[order][new_pair], n, factors, unseen))
-        of_counts = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[: DISCOUNTED + 2]
-        found = np.empty(len(f), np.uint64)
-        found[order] = counts[pair]
-        ends, others = np.cumsum([len(k) for k in learned]), len(rows) - 1
-        return pd.DataFrame(
-            {
-                "stretch": rows["stretch"], "part": rows["part"],
-                "counts": [packed(found[e - len(k) : e]) for k, e in zip(learned, ends)],
-                "words": [packed(f[new_first])] + [b""] * others, "sums": [packed(sums)] + [b""] * others,
-                "of_counts": [of_counts.tolist()] + [[0] * len(of_counts)] * others,
-            }
-        )
-
-    return run
+    learned = [unpacked(c, np.uint32) for c in rows["counts"]]
+    shares = []
+    for row in rows.itertuples():
+        words, second = unpacked_ascending(row.words), unpacked(row.seconds, np.uint32)
+        first = np.cumsum(unpacked(row.firsts, np.uint32), dtype=np.uint32)
+        shares.append((words[first], words[second], unpacked(row.totals, np.uint64).astype(np.int64)[second]))
+    firsts, seconds, totals = (np.concatenate(s) for s in zip(*shares))
+    del shares
+    order = np.lexsort((seconds, firsts))
+    f, s = firsts[order], seconds[order]
+    new_first = np.append(True, f[1:] != f[:-1])[: len(f)]
+    new_pair = new_first | np.append(True, s[1:] != s[:-1])[: len(f)]
+    pair = np.cumsum(new_pair) - 1
+    counts = np.bincount(pair, np.concatenate(learned)[order]).astype(np.int64)
+    sums = context_sums((np.cumsum(new_first) - 1)[new_pair], counts, totals[order][new_pair])
+    of_counts = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[: DISCOUNTED + 2]
+    found = np.empty(len(f), np.uint64)
+    found[order] = counts[pair]
+    ends, others = np.cumsum([len(k) for k in learned]), len(rows) - 1
+    return pd.DataFrame(
+        {
+            "stretch": rows["stretch"], "part": rows["part"],
+            "counts": [packed(found[e - len(k) : e]) for k, e in zip(learned, ends)],
+            "words": [packed_ascending(f[new_first])] + [b""] * others, "sums": [packed(sums)] + [b""] * others,
+            "of_counts": [of_counts.tolist()] + [[0] * len(of_counts)] * others,
+        }
+    )
 
 
 def _context_requests(parts: int):
@@ -284,12 +302,12 @@ def _context_requests(parts: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                words, sums = unpacked(row.words, np.uint64), unpacked(row.sums, CONTEXT)
+                words, sums = unpacked_ascending(row.words), unpacked(row.sums, CONTEXT)
                 if not len(sums):
                     words = np.append(START, words)
                 cuts = np.searchsorted(_partition(words, parts), np.arange(parts + 1))
                 yield pd.DataFrame(
-                    [(p, row.stretch, packed(words[a:b]), packed(sums[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))],
+                    [(p, row.stretch, packed_ascending(words[a:b]), packed(sums[a:b])) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))],
                     columns=["part", "stretch", "words", "sums"],
                 )
 
@@ -298,7 +316,7 @@ def _context_requests(parts: int):
 
 def _total_contexts(rows: pd.DataFrame) -> pd.DataFrame:
     """Corpus sums of the contexts that each stretch asked for."""
-    words = [unpacked(w, np.uint64) for w in rows["words"]]
+    words = [unpacked_ascending(w) for w in rows["words"]]
     distinct, places = np.unique(np.concatenate(words), return_inverse=True)
     totals, shares, at = np.zeros(len(distinct), CONTEXT), [], 0
     for stretch, w, sums in zip(rows["stretch"], words, rows["sums"]):
@@ -324,7 +342,9 @@ def _score_stretches(parts: int, n: int, v: int, factors: np.ndarray, unseen: fl
                 counts = np.empty(len(pairs.first), np.int64)
                 counts[pairs.order] = _joined(row.pairs, "counts", np.uint64)
                 lower = _word_chances(totals, n, factors, unseen)[pairs.second]
-                scores = backoff_scores(pairs.first, counts, lower, pair_factors, _joined(row.contexts, "sums", CONTEXT))
+                contexts = _joined(row.contexts, "sums", CONTEXT)
+                covered = (contexts["frequent"] + contexts["seconds"] @ (np.arange(1, DISCOUNTED + 1) * factors[1:])) / max(n, 1)
+                scores = backoff_scores(pairs.first, counts, lower, pair_factors, contexts, covered)
                 base = np.log10((totals + 0.5) / (n + 0.5 * (v + 1)))
                 starts = np.cumsum(lengths) - lengths  # every text has a token
                 yield pd.DataFrame({
@@ -372,11 +392,10 @@ def score_texts(docs: DataFrame, learn, text: str = "text") -> DataFrame:
     pairs = written(
         known.drop("ids").mapInPandas(
             _pair_requests(parts),
-            "part int, stretch long, firsts binary, followers binary, seconds binary, totals binary, counts binary",
+            "part int, stretch long, words binary, totals binary, firsts binary, seconds binary, counts binary",
         )
         .groupBy("part")
-        .applyInPandas(_total_pairs(n, factors, unseen),
-                       "stretch long, part int, counts binary, words binary, sums binary, of_counts array<long>"),
+        .applyInPandas(_total_pairs, "stretch long, part int, counts binary, words binary, sums binary, of_counts array<long>"),
         "katz-pairs",
     )
     of_counts = pairs.select(F.posexplode("of_counts")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
