@@ -1,4 +1,4 @@
-"""How many agents are busy, hour by hour, from the talk intervals of answered calls."""
+"""How many agents are busy, or are needed, hour by hour, from the talk intervals of answered calls."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ HOUR = 60 * MINUTE
 EPOCH = "1970-01-01"
 
 
-def _micros(ts: str) -> Column:
+def micros(ts: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
 
 
@@ -19,6 +19,26 @@ def _unit(micros: Column, size: int) -> Column:
     return ((micros - F.pmod(micros, F.lit(size))) / F.lit(size)).cast("long")
 
 
+def hour_number(micros: Column) -> Column:
+    return _unit(micros, HOUR)
+
+
+def _busy_times(calls: DataFrame) -> DataFrame:
+    """When an agent was busy with each call, in microseconds; copies of a call count once."""
+    return (
+        calls.where("talk_time_sec > 0")
+        .select("chave_unica", "ResourceGroupDesc", "AnswerDt", "WrapEndDt")
+        .distinct()
+        .select("ResourceGroupDesc", micros("AnswerDt").alias("from"), micros("WrapEndDt").alias("to"))
+    )
+
+
+def _clock(hour: str) -> tuple[Column, Column]:
+    """Date and hour of day of a numbered hour."""
+    day = F.date_add(F.lit(EPOCH).cast("date"), _unit(F.col(hour), 24).cast("int"))
+    return day.alias("data"), F.pmod(hour, F.lit(24)).cast("int").alias("hora")
+
+
 def agent_load_by_hour(calls: DataFrame) -> DataFrame:
     """Calls in progress, busy seconds and the most agents busy at once, per hour and group.
 
@@ -32,12 +52,7 @@ def agent_load_by_hour(calls: DataFrame) -> DataFrame:
     highest level, and the minutes of an hour are chained afterwards. No task ever sorts more
     than one group's distinct moments of one minute.
     """
-    busy = (
-        calls.where("talk_time_sec > 0")
-        .select("chave_unica", "ResourceGroupDesc", "AnswerDt", "WrapEndDt")
-        .distinct()
-        .select("ResourceGroupDesc", _micros("AnswerDt").alias("from"), _micros("WrapEndDt").alias("to"))
-    )
+    busy = _busy_times(calls)
     hours = F.sequence(_unit(F.col("from"), HOUR), _unit(F.col("to") - 1, HOUR))
     pieces = busy.select("*", F.explode(hours).alias("hour")).select(
         "ResourceGroupDesc",
@@ -66,8 +81,44 @@ def agent_load_by_hour(calls: DataFrame) -> DataFrame:
         .groupBy(*cell)
         .agg(F.sum("calls").alias("calls"), (F.sum("busy") / 1e6).alias("busy_seconds"), F.max("top").alias("peak_busy"))
         .select(
-            F.date_add(F.lit(EPOCH).cast("date"), _unit(F.col("hour"), 24).cast("int")).alias("data"),
-            F.pmod("hour", F.lit(24)).cast("int").alias("hora"),
-            "ResourceGroupDesc", "calls", "busy_seconds", "peak_busy",
+            *_clock("hour"), "ResourceGroupDesc", "calls", "busy_seconds", "peak_busy",
+        )
+    )
+
+
+def required_agents(calls: DataFrame, target: float = 0.8, wait_seconds: float = 15) -> DataFrame:
+    """Agents that each group needed per hour for ``target`` of its calls to wait at most ``wait_seconds``.
+
+    A busy call counts whole in the hour of its answer. ``load`` is the hour's talk time in
+    agent hours. ``agents`` is the smallest number above it whose Erlang C service level,
+    ``expected_sla``, reaches the target. Hours without a busy call have no row.
+
+    The chance that all agents are busy is built up one agent at a time, which keeps every
+    figure between 0 and 1 however large the load.
+    """
+    cells = (
+        _busy_times(calls)
+        .groupBy("ResourceGroupDesc", hour_number(F.col("from")).alias("hour"))
+        .agg(F.count("*").alias("calls"), F.sum(F.col("to") - F.col("from")).alias("talk"))
+        .withColumn("talk_medio", F.col("talk") / 1e6 / F.col("calls"))
+        .withColumn("load", F.col("calls") * F.col("talk_medio") / 3600)
+    )
+    load = F.col("load")
+
+    def add_agent(state: Column, n: Column) -> Column:
+        lost = load * state["lost"] / (n + load * state["lost"])
+        waiting = n * lost / (n - load * (1 - lost))
+        level = 1 - waiting * F.exp(-(n - load) * wait_seconds / F.col("talk_medio"))
+        enough = (n > load) & (level >= target)
+        return F.when(state["agents"].isNotNull(), state).otherwise(
+            F.struct(lost.alias("lost"), F.when(enough, n).alias("agents"), F.when(enough, level).alias("level"))
         )
+
+    nobody = F.struct(F.lit(1.0).alias("lost"), F.lit(None).cast("long").alias("agents"), F.lit(None).cast("double").alias("level"))
+    # Spare agents grow with the root of the load: at most one call in a thousand waits with so many.
+    most = F.ceil(load + 4 * F.sqrt(load) + 10).cast("long")
+    plan = F.aggregate(F.sequence(F.lit(1).cast("long"), most), nobody, add_agent)
+    return cells.withColumn("plan", plan).select(
+        *_clock("hour"), "ResourceGroupDesc", "calls", "talk_medio", "load",
+        F.col("plan.agents").alias("agents"), F.col("plan.level").alias("expected_sla"),
     )

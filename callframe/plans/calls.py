@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callframe.operators import anomalies as anomaly_ops
-from callframe.operators import agent_load, cleaning
+from callframe.operators import agent_load, cleaning, dialing
 from callframe.operators import kpi_view as view_ops
 from callframe.operators import kpis as kpi_ops
 from callframe.functions import null_cell
@@ -471,3 +471,54 @@ FROM (
   WHERE CallStartDt IS NULL
 ) AS times
 """
+
+
+def required_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staffing plan: agents needed per hour and group for four fifths of calls to wait at most 15 s."""
+    return agent_load.required_agents(treated(spark, tables_dir))
+
+
+REQUIRED_AGENTS_SQL = f"""
+WITH RECURSIVE cells AS (
+  SELECT CAST(AnswerDt AS DATE) AS data, CAST(hour(AnswerDt) AS INTEGER) AS hora, ResourceGroupDesc,
+    COUNT(*) AS calls, AVG(talk_time_sec) AS talk_medio, COUNT(*) * AVG(talk_time_sec) / 3600 AS load
+  FROM (
+    SELECT DISTINCT chave_unica, ResourceGroupDesc, AnswerDt, WrapEndDt, talk_time_sec
+    FROM ({TREATED_CALLS_SQL}) AS t WHERE talk_time_sec > 0
+  ) AS busy GROUP BY ALL
+),
+-- total is the sum of load^k / k! for k below n, term is load^n / n!.
+terms AS (
+  SELECT *, CAST(1 AS BIGINT) AS n, load AS term, CAST(1 AS DOUBLE) AS total FROM cells
+  UNION ALL
+  SELECT * EXCLUDE (n, term, total), n + 1, term * load / (n + 1), total + term FROM terms WHERE n < load + 4 * sqrt(load) + 10
+),
+levels AS (
+  SELECT *, term * n / (n - load) AS x FROM terms WHERE n > load
+),
+rated AS (
+  SELECT *, 1 - x / (total + x) * exp(-(n - load) * 15 / talk_medio) AS sla FROM levels
+)
+SELECT data, hora, ResourceGroupDesc, calls, talk_medio, load, MIN(n) AS agents, arg_min(sla, n) AS expected_sla
+FROM rated WHERE sla >= 0.8 GROUP BY data, hora, ResourceGroupDesc, calls, talk_medio, load
+"""
+
+
+def dialing_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most attempts within any 24 hours for each dialled number."""
+    return dialing.dialing_pressure(treated(spark, tables_dir))
+
+
+DIALING_PRESSURE_SQL = f"""
+WITH attempts AS (
+  SELECT DISTINCT chave_unica, DialedNum, CallStartDt FROM ({TREATED_CALLS_SQL}) AS t
+  WHERE CallStartDt IS NOT NULL AND DialedNum IS NOT NULL
+),
+held AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY DialedNum ORDER BY CallStartDt
+    RANGE BETWEEN CURRENT ROW AND INTERVAL 86399999999 MICROSECONDS FOLLOWING) AS n
+  FROM attempts
+),
+peaks AS (SELECT *, MAX(n) OVER (PARTITION BY DialedNum) AS peak, COUNT(*) OVER (PARTITION BY DialedNum) AS attempts FROM held)
+SELECT DialedNum, attempts, peak AS peak_24h, MIN(CallStartDt) AS peak_start FROM peaks WHERE n = peak GROUP BY ALL
+"""

@@ -56,6 +56,11 @@ def merge_redelivered_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merging.current_calls(spark, table)
 
 
+def restated_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of published figures: each day's KPIs as known on every delivery date."""
+    return merging.restated_daily_kpis(spark, _lines(spark, tables_dir))
+
+
 # Checking SQL (DuckDB). With a ';' put in front of the line, every field is a ';' followed
 # by either a quoted field or a run of characters other than ';', which splits exactly like
 # the quote-aware rule for well-formed lines.
@@ -140,12 +145,14 @@ GROUP BY e.folder, e.data, e.hora
 HAVING COALESCE(SUM(d.valid_rows), 0) = 0
 """
 
-MERGE_REDELIVERED_CALLS_SQL = f"""
-WITH t AS (
+_DELIVERED_CALLS_SQL = f"""
   SELECT t.*, landed_at FROM ({treated_calls_sql(source=f"({READ_CDR_EXPORTS_SQL}) AS records", extra=("file_name", "line_no"))}) AS t
   JOIN (SELECT file_name, line_no, MAX(landed_at) AS landed_at FROM export_lines GROUP BY file_name, line_no) AS l
   USING (file_name, line_no)
-)
+"""
+
+MERGE_REDELIVERED_CALLS_SQL = f"""
+WITH t AS ({_DELIVERED_CALLS_SQL})
 SELECT * EXCLUDE (line_no, landed_at), 1 AS copies FROM t WHERE CallId IS NULL OR SeqNum IS NULL
 UNION ALL
 SELECT * EXCLUDE (line_no, landed_at, place, copies), copies FROM (
@@ -154,3 +161,21 @@ SELECT * EXCLUDE (line_no, landed_at, place, copies), copies FROM (
   FROM t WHERE CallId IS NOT NULL AND SeqNum IS NOT NULL
 ) AS ranked WHERE place = 1
 """
+
+RESTATED_DAILY_KPIS_SQL = f"""
+WITH t AS ({_DELIVERED_CALLS_SQL}),
+dates AS (SELECT as_of, row_number() OVER (ORDER BY as_of) AS i FROM (SELECT DISTINCT CAST(landed_at AS DATE) AS as_of FROM t) AS d),
+known AS (
+  SELECT i, as_of, t.*, CallId IS NULL OR SeqNum IS NULL OR row_number() OVER (
+    PARTITION BY i, chave_unica ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1 AS stays
+  FROM dates JOIN t ON CAST(landed_at AS DATE) <= as_of
+),
+days AS (
+  SELECT i, as_of, data, COUNT(*) AS total_chamadas, SUM(atendida) AS atendidas, SUM(sla_15s) AS sla_15_total
+  FROM known WHERE stays GROUP BY ALL
+)
+SELECT d.as_of, d.data, d.total_chamadas, d.atendidas, d.sla_15_total, d.atendidas / d.total_chamadas AS taxa_atendimento,
+  CASE WHEN d.atendidas > 0 THEN d.sla_15_total / d.atendidas END AS sla_15_rate,
+  d.total_chamadas - COALESCE(b.total_chamadas, 0) AS change_chamadas
+FROM days AS d LEFT JOIN days AS b ON b.i = d.i - 1 AND b.data IS NOT DISTINCT FROM d.data
+"""

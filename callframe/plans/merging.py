@@ -7,7 +7,7 @@ of the stored rows to find the days it touches, and rewrites those days alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callframe.operators import cleaning
@@ -108,3 +108,53 @@ def current_calls(spark: SparkSession, table: str) -> DataFrame:
     """Current calls with the file of their row and ``copies``, the rows delivered for their key."""
     copies = F.aggregate("deliveries", F.lit(0).cast("long"), lambda n, d: n + d["copies"])
     return spark.table(table).select(*TREATED_COLUMNS, "file_name", copies.alias("copies"))
+
+
+def restated_daily_kpis(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Each day's figures as known on every delivery date, by the rules of :func:`merge_files`.
+
+    One row per delivery date (``as_of``) and day of calls known by then, changed or not. A call
+    without a readable start counts on the null day. ``change_chamadas`` compares with the
+    delivery date before.
+
+    Nothing is merged again per date. A row counts from its delivery on until a later one
+    replaces it, so it adds to one date's figures and is taken off at another's; running sums
+    over the dates then give what was known. Only the list of delivery dates, as long as the
+    calendar, reaches the driver.
+    """
+    rows = cleaning.treat_calls(lines_src.read_cdr_exports(lines, keep=("landed_at",)), keep=_PLACE)
+    figures = ("atendida", "sla_15s")
+    counted = rows.select("chave_unica", F.expr(_MATCHED).alias("matched"), F.to_date("landed_at").alias("as_of"), *_PLACE, "data", *figures)
+    latest = (
+        counted.where("matched").groupBy("chave_unica", "as_of")
+        .agg(F.max(F.struct(*_PLACE, "data", *figures)).alias("call"))
+        .withColumn("until", F.lead("as_of").over(Window.partitionBy("chave_unica").orderBy("as_of")))
+        .select("as_of", "until", "call.data", *[f"call.{f}" for f in figures])
+    )
+    lasting = counted.where("NOT matched").select("as_of", F.lit(None).cast("date").alias("until"), "data", *figures)
+    entry = lambda date, sign: F.struct(F.col(date).alias("as_of"), *[(F.lit(sign) * c).alias(n) for n, c in (
+        ("total", F.lit(1)), ("atendidas", F.col("atendida")), ("sla_15_total", F.col("sla_15s")))])
+    changes = (
+        latest.unionByName(lasting)
+        .select("data", F.explode(F.array(entry("as_of", 1), entry("until", -1))).alias("e"))
+        .where("e.as_of IS NOT NULL")
+        .groupBy("data", "e.as_of")
+        .agg(*[F.sum(f"e.{n}").alias(n) for n in ("total", "atendidas", "sla_15_total")])
+    )
+    changes = stage_parquet(spark, changes, f"{run_folder(spark, 'restated')}/changes")
+    dates = F.array(*[F.lit(r.as_of) for r in changes.select("as_of").distinct().collect()]).cast("array<date>")
+    unchanged = changes.select("data").distinct().select(
+        "data", F.explode(dates).alias("as_of"), *[F.lit(0).cast("long").alias(n) for n in ("total", "atendidas", "sla_15_total")]
+    )
+    by_date = Window.partitionBy("data").orderBy("as_of")
+    known = lambda name: F.sum(name).over(by_date)
+    return (
+        changes.unionByName(unchanged)
+        .groupBy("as_of", "data").agg(*[F.sum(n).alias(n) for n in ("total", "atendidas", "sla_15_total")])
+        .select("as_of", "data", known("total").alias("total_chamadas"), known("atendidas").alias("atendidas"),
+                known("sla_15_total").alias("sla_15_total"), F.col("total").alias("change_chamadas"))
+        .where("total_chamadas > 0")
+        .select("as_of", "data", "total_chamadas", "atendidas", "sla_15_total",
+                F.try_divide("atendidas", "total_chamadas").alias("taxa_atendimento"),
+                F.try_divide("sla_15_total", "atendidas").alias("sla_15_rate"), "change_chamadas")
+    )

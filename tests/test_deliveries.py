@@ -179,3 +179,22 @@ def test_repaired_starts_ignore_clock_changes(spark):
     assert got["29/07/2025 10:11:12.5"] == ("2025-07-29T10:11:12.500000", 10, 47.5)
     assert got["31/02/2025 10:00:00"] == got["29/07/2025 10:11"] == (None, None, None)
     assert len(got) == 4
+
+
+def test_restated_figures_follow_each_delivery(spark):
+    # Made up: call 7/1 is delivered unanswered, then answered, then moves to the next day.
+    answered = "2025-08-01 10:00:00;1;7;;2025-08-01 10:00:20;;;;2025-08-01 10:00:10;011"
+    lines = export_lines(spark, {
+        "a.csv": (0, ["2025-08-01 10:00:00;1;7", "2025-08-01 11:00:00;1;x"]),
+        "b.csv": (24, [answered, answered]),
+        "c.csv": (72, ["2025-08-02 10:00:00;1;7", "not-a-date;2;7"]),
+    })
+    found = sorted((str(r.as_of), str(r.data), *tuple(r)[2:]) for r in merging.restated_daily_kpis(spark, lines).collect())
+    assert found == [
+        ("2025-08-02", "2025-08-01", 2, 0, 0, 0.0, None, 2),
+        ("2025-08-03", "2025-08-01", 2, 1, 1, 0.5, 1.0, 0),
+        ("2025-08-05", "2025-08-01", 1, 0, 0, 0.0, None, -1),
+        ("2025-08-05", "2025-08-02", 1, 0, 0, 0.0, None, 1),
+        ("2025-08-05", "None", 1, 0, 0, 0.0, None, 1),
+    ]
+    assert merging.restated_daily_kpis(spark, lines.where("false")).count() == 0

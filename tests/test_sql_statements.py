@@ -43,6 +43,9 @@ CASES = {
     "file_audit": (exports.file_audit, exports.FILE_AUDIT_SQL),
     "treat_cdr_exports": (exports.treat_cdr_exports, exports.TREAT_CDR_EXPORTS_SQL),
     "agent_load_by_hour": (calls.agent_load_by_hour, calls.AGENT_LOAD_BY_HOUR_SQL),
+    "required_agents": (calls.required_agents, calls.REQUIRED_AGENTS_SQL),
+    "dialing_pressure": (calls.dialing_pressure, calls.DIALING_PRESSURE_SQL),
+    "restated_daily_kpis": (exports.restated_daily_kpis, exports.RESTATED_DAILY_KPIS_SQL),
     "repair_call_starts": (calls.repair_call_starts, calls.REPAIR_CALL_STARTS_SQL),
     "missing_export_hours": (exports.missing_export_hours, exports.MISSING_EXPORT_HOURS_SQL),
     "merge_redelivered_calls": (exports.merge_redelivered_calls, exports.MERGE_REDELIVERED_CALLS_SQL),
