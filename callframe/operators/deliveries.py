@@ -19,12 +19,12 @@ def deliveries(audit: DataFrame) -> DataFrame:
     ).where("data IS NOT NULL")
 
 
-def missing_hours(audit: DataFrame, hours: tuple[int, int] = WORKING_HOURS) -> DataFrame:
-    """Working hours for which a folder has no export file with a valid row.
+def expected_hours(audit: DataFrame, hours: tuple[int, int] = WORKING_HOURS) -> DataFrame:
+    """Every working hour of every folder, on each date for which any folder delivered.
 
-    Expected is every working hour of every folder, on each date for which any folder
-    delivered. ``status`` is ``MISSING`` without a file, ``UNREADABLE`` if no file of the hour
-    is valid UTF-8 and ``EMPTY`` otherwise; ``files`` counts the hour's files.
+    ``status`` is null if the hour has an export file with a valid row. Else it is ``MISSING``
+    without a file, ``UNREADABLE`` if no file of the hour is valid UTF-8 and ``EMPTY``
+    otherwise. ``files`` counts the hour's files.
 
     The files shrink to one row per folder, date and hour first. Only the list of dates, as
     long as the calendar, reaches the driver, to lay out the expected hours.
@@ -41,9 +41,13 @@ def missing_hours(audit: DataFrame, hours: tuple[int, int] = WORKING_HOURS) -> D
         .select("folder", F.explode(days).alias("data"))
         .select("*", F.explode(F.sequence(F.lit(hours[0]), F.lit(hours[1]))).alias("hora"))
     )
-    status = F.when(F.col("files").isNull(), "MISSING").when(~F.col("readable"), "UNREADABLE").otherwise("EMPTY")
+    status = F.when(F.col("valid_rows") > 0, None).when(F.col("files").isNull(), "MISSING").when(~F.col("readable"), "UNREADABLE").otherwise("EMPTY")
     return (
         expected.join(delivered, ["folder", "data", "hora"], "left")
-        .where("coalesce(valid_rows, 0) = 0")
         .select("folder", "data", "hora", status.alias("status"), F.coalesce("files", F.lit(0)).alias("files"))
     )
+
+
+def missing_hours(audit: DataFrame, hours: tuple[int, int] = WORKING_HOURS) -> DataFrame:
+    """Working hours for which a folder has no export file with a valid row, and why."""
+    return expected_hours(audit, hours).where("status IS NOT NULL")

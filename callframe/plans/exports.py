@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callframe.operators import deliveries
-from callframe.plans import merging, treatment
+from callframe.plans import merging, publishing, treatment
 from callframe.plans.duckdb_sql import CLEANING_TOKENS_SQL, treated_calls_sql
 from callframe.schema import EXPORT_FIELDS
 from callframe.session import run_folder
@@ -56,6 +56,14 @@ def merge_redelivered_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merging.current_calls(spark, table)
 
 
+def publish_complete_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish each dialer's figures for the days whose files are all usable; hold back the others."""
+    folder = run_folder(spark, "published-days")
+    audit = lines_src.file_audit(_lines(spark, tables_dir), fail_when_none_readable=False)
+    table = f"published_days_{folder.rsplit('/', 1)[-1]}"
+    return publishing.publish_complete_days(spark, audit, merge_redelivered_calls(spark, tables_dir), table, f"{folder}/table")
+
+
 def restated_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of published figures: each day's KPIs as known on every delivery date."""
     return merging.restated_daily_kpis(spark, _lines(spark, tables_dir))
@@ -162,6 +170,30 @@ SELECT * EXCLUDE (line_no, landed_at, place, copies), copies FROM (
 ) AS ranked WHERE place = 1
 """
 
+_FILE_DAY_SQL = """regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS folder,
+  CAST(try_strptime(regexp_extract(file_name, '(^|/)cdr_([0-9]{8})_[0-9]{2}[^/]*$', 2), '%Y%m%d') AS DATE) AS data"""
+
+PUBLISH_COMPLETE_DAYS_SQL = f"""
+WITH files AS (SELECT DISTINCT {_FILE_DAY_SQL} FROM export_lines),
+days AS (
+  SELECT folder, data FROM (SELECT DISTINCT folder FROM files WHERE data IS NOT NULL)
+  CROSS JOIN (SELECT DISTINCT data FROM files WHERE data IS NOT NULL)
+),
+gaps AS (SELECT folder, data, COUNT(*) AS missing_hours FROM ({MISSING_EXPORT_HOURS_SQL}) AS m GROUP BY ALL),
+sums AS (
+  SELECT folder, data, COUNT(*) AS n, SUM(atendida) AS answered, SUM(sla_15s) AS in_time
+  FROM (SELECT {_FILE_DAY_SQL}, atendida, sla_15s FROM ({MERGE_REDELIVERED_CALLS_SQL}) AS m) AS c GROUP BY ALL
+)
+SELECT folder, data, CASE WHEN missing_hours IS NULL THEN 'PUBLISHED' ELSE 'HELD' END AS status,
+  COALESCE(missing_hours, 0) AS missing_hours,
+  CASE WHEN missing_hours IS NULL THEN COALESCE(n, 0) END AS total_chamadas,
+  CASE WHEN missing_hours IS NULL THEN COALESCE(answered, 0) END AS atendidas,
+  CASE WHEN missing_hours IS NULL THEN COALESCE(in_time, 0) END AS sla_15_total,
+  CASE WHEN missing_hours IS NULL AND n > 0 THEN answered / n END AS taxa_atendimento,
+  CASE WHEN missing_hours IS NULL AND answered > 0 THEN in_time / answered END AS sla_15_rate
+FROM days LEFT JOIN gaps USING (folder, data) LEFT JOIN sums USING (folder, data)
+"""
+
 RESTATED_DAILY_KPIS_SQL = f"""
 WITH t AS ({_DELIVERED_CALLS_SQL}),
 dates AS (SELECT as_of, row_number() OVER (ORDER BY as_of) AS i FROM (SELECT DISTINCT CAST(landed_at AS DATE) AS as_of FROM t) AS d),

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from callframe.operators import agent_load, cleaning, deliveries
-from callframe.plans import daily, loader, merging
+from callframe.plans import daily, loader, merging, publishing
 from callframe.schema import EXPORT_FIELDS
+from callframe.sources.export_lines import file_audit
 from callframe.sources.tables import read_table
 from callframe.streaming import ingest
 from tests.compare import assert_same_rows
@@ -198,3 +199,25 @@ def test_restated_figures_follow_each_delivery(spark):
         ("2025-08-05", "None", 1, 0, 0, 0.0, None, 1),
     ]
     assert merging.restated_daily_kpis(spark, lines.where("false")).count() == 0
+
+
+def test_a_day_is_published_once_its_last_file_arrives(spark, scratch):
+    # Made-up files of two dialers; the second one's 23h file comes late and redelivers a call.
+    call = "2025-08-0{} 10:00:00;{};7;;2025-08-01 10:00:20;;;;2025-08-01 10:00:10;011"
+    files = {f"{d}/cdr_20250801_{h:02}.csv": (0, [call.format(1, h + 100 * (d == "b"))]) for d in "ab" for h in range(8, 24)}
+    late = {"b/cdr_20250801_23.csv": (30, [call.format(2, 108)])}
+    merging.ensure_current_table(spark, "calls_to_publish", f"{scratch}/calls")
+
+    def publish(arrived):
+        lines = export_lines(spark, arrived)
+        merging.merge_files(spark, lines, "calls_to_publish")
+        current = merging.current_calls(spark, "calls_to_publish")
+        state = publishing.publish_complete_days(spark, file_audit(lines), current, "published_figures", f"{scratch}/published")
+        rows = sorted(tuple(r)[:1] + tuple(r)[2:] for r in state.collect())
+        return rows, sorted(r.folder for r in spark.table("published_figures").collect())
+
+    first = {name: f for name, f in files.items() if name not in late}
+    full = ("a", "PUBLISHED", 0, 16, 16, 16, 1.0, 1.0)
+    assert publish(first) == ([full, ("b", "HELD", 1, None, None, None, None, None)], ["a"])
+    for _ in range(2):
+        assert publish(first | late) == ([full, ("b", "PUBLISHED", 0, 15, 15, 15, 1.0, 1.0)], ["a", "b"])

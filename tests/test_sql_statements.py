@@ -45,6 +45,7 @@ CASES = {
     "agent_load_by_hour": (calls.agent_load_by_hour, calls.AGENT_LOAD_BY_HOUR_SQL),
     "required_agents": (calls.required_agents, calls.REQUIRED_AGENTS_SQL),
     "dialing_pressure": (calls.dialing_pressure, calls.DIALING_PRESSURE_SQL),
+    "publish_complete_days": (exports.publish_complete_days, exports.PUBLISH_COMPLETE_DAYS_SQL),
     "restated_daily_kpis": (exports.restated_daily_kpis, exports.RESTATED_DAILY_KPIS_SQL),
     "repair_call_starts": (calls.repair_call_starts, calls.REPAIR_CALL_STARTS_SQL),
     "missing_export_hours": (exports.missing_export_hours, exports.MISSING_EXPORT_HOURS_SQL),
