@@ -196,23 +196,27 @@ def _pair_requests(parts: int):
     A word goes there once, with its corpus count; the pairs name it by its place.
     """
 
+    # Its own function, so that one stretch's arrays are gone before the next one's are made.
+    def requests(row) -> Iterator[pd.DataFrame]:
+        words, totals, _, lengths, pairs = _stretch_pairs(row, parts)
+        learn = np.repeat(unpacked(row.learn, np.uint8), lengths)
+        counts = np.bincount(pairs.places, learn, len(pairs.first)).astype(np.uint32)
+        contexts, totals = np.append(START, words), np.append(0, totals)
+        for p, (a, b) in enumerate(zip(pairs.cuts, pairs.cuts[1:])):
+            mine = pairs.order[a:b]
+            used, places = np.unique(np.append(pairs.first[mine], pairs.second[mine] + 1), return_inverse=True)
+            first, second = places.astype(np.uint32).reshape(2, -1)
+            yield pd.DataFrame(
+                # The pairs lie in order of their first words, so few of these differ from the one before.
+                [(p, row.stretch, packed_ascending(contexts[used]), packed(totals[used].astype(np.uint64)),
+                  packed(np.diff(first, prepend=np.uint32(0))), packed(second), packed(counts[mine]))],
+                columns=["part", "stretch", "words", "totals", "firsts", "seconds", "counts"],
+            )
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                words, totals, _, lengths, pairs = _stretch_pairs(row, parts)
-                learn = np.repeat(unpacked(row.learn, np.uint8), lengths)
-                counts = np.bincount(pairs.places, learn, len(pairs.first)).astype(np.uint32)
-                contexts, totals = np.append(START, words), np.append(0, totals)
-                for p, (a, b) in enumerate(zip(pairs.cuts, pairs.cuts[1:])):
-                    mine = pairs.order[a:b]
-                    used, places = np.unique(np.append(pairs.first[mine], pairs.second[mine] + 1), return_inverse=True)
-                    first, second = places.astype(np.uint32).reshape(2, -1)
-                    yield pd.DataFrame(
-                        # The pairs lie in order of their first words, so few of these differ from the one before.
-                        [(p, row.stretch, packed_ascending(contexts[used]), packed(totals[used].astype(np.uint64)),
-                          packed(np.diff(first, prepend=np.uint32(0))), packed(second), packed(counts[mine]))],
-                        columns=["part", "stretch", "words", "totals", "firsts", "seconds", "counts"],
-                    )
+                yield from requests(row)
 
     return run
 
@@ -335,23 +339,27 @@ def _total_contexts(rows: pd.DataFrame) -> pd.DataFrame:
 def _score_stretches(parts: int, n: int, v: int, factors: np.ndarray, unseen: float, pair_factors: np.ndarray):
     """Add up the scores of each text's tokens."""
 
+    # Its own function, so that one stretch's arrays are gone before the next one's are made.
+    def scored(row) -> pd.DataFrame:
+        _, totals, tokens, lengths, pairs = _stretch_pairs(row, parts)
+        counts = np.empty(len(pairs.first), np.int64)
+        counts[pairs.order] = _joined(row.pairs, "counts", np.uint64)
+        lower = _word_chances(totals, n, factors, unseen)[pairs.second]
+        contexts = _joined(row.contexts, "sums", CONTEXT)
+        covered = (contexts["frequent"] + contexts["seconds"] @ (np.arange(1, DISCOUNTED + 1) * factors[1:])) / max(n, 1)
+        scores = backoff_scores(pairs.first, counts, lower, pair_factors, contexts, covered)
+        base = np.log10((totals + 0.5) / (n + 0.5 * (v + 1)))
+        starts = np.cumsum(lengths) - lengths  # every text has a token
+        return pd.DataFrame({
+            "doc_id": unpacked(row.ids, np.int64), "n": lengths,
+            "known": np.add.reduceat((totals > 0)[tokens].astype(np.int64), starts),
+            "base": np.add.reduceat(base[tokens], starts), "score": np.add.reduceat(scores[pairs.places], starts),
+        })
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                _, totals, tokens, lengths, pairs = _stretch_pairs(row, parts)
-                counts = np.empty(len(pairs.first), np.int64)
-                counts[pairs.order] = _joined(row.pairs, "counts", np.uint64)
-                lower = _word_chances(totals, n, factors, unseen)[pairs.second]
-                contexts = _joined(row.contexts, "sums", CONTEXT)
-                covered = (contexts["frequent"] + contexts["seconds"] @ (np.arange(1, DISCOUNTED + 1) * factors[1:])) / max(n, 1)
-                scores = backoff_scores(pairs.first, counts, lower, pair_factors, contexts, covered)
-                base = np.log10((totals + 0.5) / (n + 0.5 * (v + 1)))
-                starts = np.cumsum(lengths) - lengths  # every text has a token
-                yield pd.DataFrame({
-                    "doc_id": unpacked(row.ids, np.int64), "n": lengths,
-                    "known": np.add.reduceat((totals > 0)[tokens].astype(np.int64), starts),
-                    "base": np.add.reduceat(base[tokens], starts), "score": np.add.reduceat(scores[pairs.places], starts),
-                })
+                yield scored(row)
 
     return run
 
