@@ -153,7 +153,9 @@ def near_words(vocabulary: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
                     [pa.array(keys[keep].view(np.int64)), part.column(0).take(owner), part.column(1).take(owner)], ["key", "word", "n"]
                 )
 
-    pairs = vocabulary.select("word", "n").mapInArrow(around, "key long, word string, n long").join(reduced, "key")
+    # Files of words are small next to their rows, so Spark would take them for small tables and
+    # broadcast them through the driver's memory. Here and below, vocabularies are merged instead.
+    pairs = vocabulary.select("word", "n").mapInArrow(around, "key long, word string, n long").join(reduced.hint("merge"), "key")
     alike = F.levenshtein("word", "near", 1) == 1
     return pairs.where((F.abs(F.length("word") - F.length("near")) <= 1) & alike).select("word", "n", "near", "near_n")
 
@@ -170,13 +172,13 @@ def spelling_forms(vocabulary: DataFrame, ratio: int = RATIO, most_bits: int = M
     )
     usual = -F.col("best.rank") >= ratio * F.col("n")
     formed = written(
-        vocabulary.join(near, "word", "left").select(
+        vocabulary.join(near.hint("merge"), "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
             F.when(usual, F.col("best.form")).alias("form"), F.when(usual, -F.col("best.rank")).alias("form_n"),
         ),
         "spelling-forms",
     )
-    links = formed.where("form IS NOT NULL").select(F.col("word").alias("_from"), F.col("form").alias("_to"))
+    links = formed.where("form IS NOT NULL").select(F.col("word").alias("_from"), F.col("form").alias("_to")).hint("merge")
     # Counts grow by the ratio with every step, which bounds the length of a chain.
     most = formed.agg(F.max("form_n")).first()[0] or 0
     rooted = formed.withColumn("root", F.coalesce("form", "word"))

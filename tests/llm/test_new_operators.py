@@ -83,6 +83,12 @@ def test_near_words_against_all_pairs(spark, most_bits):
     assert set(got) == {(a, b) for a in words for b in words if a != b and one_edit(a, b)}
 
 
+def test_vocabularies_are_not_broadcast(spark):
+    vocabulary = spark.createDataFrame([("sentence", 1000), ("sentense", 100), ("sentensse", 10)], "word string, n long")
+    for df in (near_words(vocabulary), spelling_forms(vocabulary)):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_spelling_forms_follow_chains_and_break_ties(spark):
     counts = {"sentence": 1000, "sentense": 100, "sentensse": 10, "sentemsse": 1, "abcdefgh": 20, "abcdefgi": 20, "abcdefgj": 2, "lonesome": 5}
     got = {r.word: (r.form, r.root, r.n_near, r.form_n) for r in
