@@ -56,6 +56,11 @@ def test_repeated_bytes_with_odd_ids(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_without_repeats_are_not_shuffled(odd_docs):
+    plan = remove_repeated_bytes(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan  # of the texts that meet their cuts and the others
+
+
 def test_suffix_order_groups_equal_prefixes():
     data = np.frombuffer(b"abcdefghijabcdefghijabcdefghxx" + b"q" * 8, np.uint8)
     left, group = equal_suffixes(data, np.arange(20), depth=10)
