@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callframe.functions import ratio, round_half_even
+from callframe.operators.pieces import in_pieces
 from callframe.schema import DURATIONS, TIMESTAMP_FIELDS
 
 PERCENT = 100.0
@@ -246,11 +247,13 @@ def redial_summary(calls: DataFrame) -> DataFrame:
     """Per dialer call id: attempts, distinct attempt numbers and numbers, answer outcome.
 
     Distinct counts are planned by Catalyst as an expand + two-level aggregate, so a call
-    id with very many attempts is combined map-side before it reaches one reducer.
+    id with very many attempts is combined map-side before it reaches one reducer. That
+    first level holds nearly every call of its task, so calls are dealt into pieces before.
     """
     answered = F.col("atendida") == 1
+    attempts = calls.filter(F.col("CallId").isNotNull()).select("CallId", "SeqNum", "DialedNum", "atendida", "CallStartDt")
     return (
-        calls.filter(F.col("CallId").isNotNull())
+        in_pieces(attempts)
         .groupBy("CallId")
         .agg(
             F.count(F.lit(1)).alias("attempts"),

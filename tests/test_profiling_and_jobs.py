@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callframe.functions import CLEANING_NULL_TOKENS
 from callframe.operators import profiling
+from callframe.operators.pieces import in_pieces
 from callframe.plans import calls, exports, treatment
 from callframe.schema import EXPORT_FIELDS
 from callframe.sources.tables import read_table
@@ -117,3 +118,13 @@ def test_report_as_csv(spark, scratch):
 def test_profile_lists_every_column_of_an_empty_input(spark):
     rows = profiling.column_profile(spark.createDataFrame([], "a string, b string"), ["a", "b"]).collect()
     assert [(r.coluna, r.tipo_detectado, r.valores_unicos, r.valores_nulos) for r in rows] == [("a", "string", 0, 0), ("b", "string", 0, 0)]
+
+
+def test_many_rows_are_dealt_into_bounded_pieces(spark):
+    # Made-up calls in one partition, as a part of a well-compressed file gives them.
+    rows = spark.range(0, 2000, 1, 1).select(F.col("id").cast("string").alias("number"), F.lit(None).cast("string").alias("empty"))
+    dealt = in_pieces(rows, rows=200)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 300
+    assert Counter(dealt.collect()) == Counter(rows.collect())
+    assert in_pieces(rows, rows=2000) is rows
