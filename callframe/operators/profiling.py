@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callframe.functions import is_number_text, parse_strict_timestamp, round_half_even
+from callframe.operators.pieces import in_pieces
 
 SAMPLE_SIZE = 10_000
 SAMPLE_SEED = 42
@@ -79,9 +80,9 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     else ``string`` (also for an all-NULL column).
     """
     cols = list(columns)
-    cells = rows.select(*[F.col(c).cast("string") for c in cols]).unpivot(
-        [], cols, "coluna", "v"
-    )
+    # Most times and numbers differ, so a task's first level holds nearly all its cells.
+    texts = in_pieces(rows.select(*[F.col(c).cast("string") for c in cols]))
+    cells = texts.unpivot([], cols, "coluna", "v")
     # One weightless NULL per column, so that an empty input has its columns listed too.
     listed = rows.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(c) for c in cols])).alias("coluna"), F.lit(None).cast("string").alias("v"), F.lit(0).cast("bigint").alias("n")
