@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callframe.functions import CLEANING_NULL_TOKENS
-from callframe.operators import profiling
+from callframe.operators import cleaning, profiling
 from callframe.operators.pieces import in_pieces
 from callframe.plans import calls, exports, treatment
 from callframe.schema import EXPORT_FIELDS
@@ -102,6 +102,16 @@ def test_publish_report_manifest(spark):
     assert all(r.linhas > 0 for r in manifest)
 
 
+def test_report_profiles_rows_in_bounded_pieces(spark, monkeypatch):
+    raw = read_table(spark, tables("sf0.001"), "cdr_raw")
+    profile = lambda: treatment.report_tables(cleaning.treat_calls(raw), raw)["tipagem_de_colunas"]
+    whole = profile().collect()
+    monkeypatch.setattr(profiling, "in_pieces", lambda rows: in_pieces(rows, rows=100))
+    dealt = profile()
+    assert "RepartitionByExpression" in dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert dealt.collect() == whole
+
+
 def test_quarantine_is_written(spark):
     got = exports.bad_line_quarantine(spark, tables("odd"))
     assert set(r.reason for r in got.collect()) <= {"INVALID_UTF8", "TOO_MANY_FIELDS"}
