@@ -21,13 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callframe.llm.tables import MOST_BITS, KeyFilter, key_filter, written
+from callframe.llm.tables import MOST_BITS, KeyFilter, key_filter, small_batches, written
 from callframe.llm.wordhash import mix, span_hashes, text_groups
 
 #: Longest phrase, in words.
 LONGEST = 4
-#: Bytes of text in one index.
-SHARD_BYTES = 1 << 21
+#: Bytes of text in one index, give or take a group of texts; the index takes far more memory.
+SHARD_BYTES = 1 << 20
 #: Language of texts without one.
 NO_LANGUAGE = "und"
 
@@ -47,6 +47,25 @@ class PhraseIndex:
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, names: list[str], depth: int = LONGEST):
+        number, fresh = self._numbered(data, offsets, langs, names)
+        places = np.arange(len(number)) + np.cumsum(fresh)
+        self.text = np.zeros(len(number) + int(fresh.sum()) + 1 + depth, np.int64)
+        self.text[places] = number + 1
+        size = len(self.text) - depth
+        rank, width = self.text, 1
+        while width < depth:  # rank by twice as many words each time
+            _, rank = np.unique(rank * np.int64(rank.max() + 1) + np.append(rank[width:], np.zeros(width, np.int64)), return_inverse=True)
+            width *= 2
+        self.order = np.argsort(rank[:size], kind="stable")
+        self.first = self.text[self.order]
+        self.before = self.text[self.order - 1]  # before the first suffix stands the end
+        self.before[self.order == 0] = 0
+        self.step = np.empty(size, np.int64)
+        self.step[np.argsort(self.before, kind="stable")] = np.arange(size)
+        self.linked = np.ones(len(self.text), bool)
+
+    def _numbered(self, data: np.ndarray, offsets: np.ndarray, langs: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word, and whether it opens a piece. What is as long as the texts ends with the call."""
         solid = ~_GAP[data]
         opens = solid.copy()
         opens[1:] &= ~solid[:-1]
@@ -54,9 +73,9 @@ class PhraseIndex:
         opens[inner] = solid[inner]
         starts = np.flatnonzero(opens)
         text = np.searchsorted(offsets, starts, "right") - 1
-        piece = np.cumsum(_STOP[data])[starts]
+        piece = np.cumsum(_STOP[data], dtype=np.int32)[starts]
         # The letters of all words without gaps, so that each word is a slice of them.
-        ends = np.append(np.cumsum(solid)[starts] - 1, solid.sum()).astype(np.int64)
+        ends = np.append(np.cumsum(solid, dtype=np.int32)[starts] - 1, solid.sum()).astype(np.int64)
         letters = _LOWER[data[solid]]
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(letters)]).dictionary_encode()
         spelled, lang = words.dictionary, langs[text]
@@ -70,22 +89,7 @@ class PhraseIndex:
         seeds = np.array([zlib.crc32(n.encode()) for n in names], np.uint64)
         self.hashes = np.append(np.uint64(0), mix(span_hashes(body, at[:-1], at[1:])[which] + seeds[self.lang]))
 
-        fresh = np.append(True, (piece[1:] != piece[:-1]) | (text[1:] != text[:-1]))[: len(starts)]
-        places = np.arange(len(starts)) + np.cumsum(fresh)
-        self.text = np.zeros(len(starts) + int(fresh.sum()) + 1 + depth, np.int64)
-        self.text[places] = number + 1
-        size = len(self.text) - depth
-        rank, width = self.text, 1
-        while width < depth:  # rank by twice as many words each time
-            _, rank = np.unique(rank * np.int64(rank.max() + 1) + np.append(rank[width:], np.zeros(width, np.int64)), return_inverse=True)
-            width *= 2
-        self.order = np.argsort(rank[:size], kind="stable")
-        self.first = self.text[self.order]
-        self.before = self.text[self.order - 1]  # before the first suffix stands the end
-        self.before[self.order == 0] = 0
-        self.step = np.empty(size, np.int64)
-        self.step[np.argsort(self.before, kind="stable")] = np.arange(size)
-        self.linked = np.ones(len(self.text), bool)
+        return number, np.append(True, (piece[1:] != piece[:-1]) | (text[1:] != text[:-1]))[: len(starts)]
 
     def pair_keys(self) -> np.ndarray:
         """Hash of the two words at each position of the text."""
@@ -223,7 +227,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, text: str =
     Columns: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` (words of the
     language) and ``score``.
     """
-    counts = written(phrase_counts(docs, least, text, lang, most_bits), "phrase-counts")
+    with small_batches(docs.sparkSession):
+        counts = written(phrase_counts(docs, least, text, lang, most_bits), "phrase-counts")
     phrases = counts.where("length > 1").select("lang", "length", "phrase", F.col("n").alias("a"))
     words = F.split("phrase", " ")
     part = lambda start, size: F.array_join(F.slice(words, start, size), " ")

@@ -2,17 +2,20 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from callframe.llm import queries
-from callframe.llm.collocations import collocations
+from callframe.llm.collocations import _phrase_counts, collocations
 from callframe.llm.packing import Schedule
 from callframe.llm.spelling import corpus_words, near_words, spelling_forms
 from callframe.llm.suffix_dedup import DEPTH, equal_suffixes, remove_repeated_bytes
+from callframe.llm.tables import KeyFilter
 
 LONG = "Passage number one is long enough to count as a repeat, für sich. "
 
@@ -145,6 +148,22 @@ def test_collocations_without_words(spark):
     assert collocations(docs.limit(0), least=1).count() == 0
 
 
+def test_phrases_are_counted_in_little_memory():
+    # Made-up texts of 12 MB, in batches as a task gets them.
+    words = np.array([f"w{i}" for i in range(3000)])
+    rng = np.random.default_rng(5)
+    texts = [" ".join(words[rng.integers(0, 3000, 4000)]) for _ in range(600)]
+    batches = [pa.record_batch({"text": texts[i : i + 200], "lang": ["en"] * 200}) for i in range(0, 600, 200)]
+    tracemalloc.start()
+    try:
+        total = sum(int(b["n"][0].as_py()) for b in _phrase_counts(KeyFilter())(iter(batches)) if b["length"][0].as_py() == 0)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == 600 * 4000
+    assert most < 150e6, most
+
+
 def test_small_source_is_placed_without_looking_at_every_window():
     schedule = Schedule([10, 16_000_000_000, 700], 2048, 256)
     for source, total in ((0, 10), (2, 700)):
