@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callframe.functions import is_number_text, parse_strict_timestamp, round_half_even
-from callframe.operators.pieces import in_pieces
+from callframe.operators.pieces import MOST_PIECES, in_pieces, slot
 
 SAMPLE_SIZE = 10_000
 SAMPLE_SEED = 42
@@ -70,6 +70,28 @@ def detect_kind(filled: Column, numeric: Column, dates: Column) -> Column:
     )
 
 
+def _value_counts(texts: DataFrame) -> DataFrame:
+    """How often each value stands in each column: ``coluna``, ``v`` and ``n``.
+
+    Most times and numbers differ, so there are nearly as many values as cells. Many rows are
+    first counted piece by piece, so that a frequent value is few rows; the values are then
+    dealt into as many parts as possible, whatever the session's number of shuffle partitions.
+    """
+    dealt = in_pieces(texts)
+    count = F.count(F.lit(1)).alias("n")
+    if dealt is texts:
+        return texts.unpivot([], texts.columns, "coluna", "v").groupBy("coluna", "v").agg(count)
+    # Numbers stand for column names meanwhile, as a task holds one with every value.
+    names = F.array(*[F.lit(c) for c in texts.columns])
+    cells = F.array(*[F.struct(F.lit(i).alias("at"), F.col(c).alias("v")) for i, c in enumerate(texts.columns)])
+    counted = (
+        dealt.select(slot(texts.columns).alias("_slot"), cells.alias("_cells"))
+        .select("_slot", F.inline("_cells")).groupBy("_slot", "at", "v").agg(count)
+        .repartition(MOST_PIECES, "at", "v").groupBy("at", "v").agg(F.sum("n").alias("n"))
+    )
+    return counted.select(F.get(names, "at").alias("coluna"), "v", "n")
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Profile text columns: detected kind, distinct values, NULLs, fill share, examples.
 
@@ -80,14 +102,12 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     else ``string`` (also for an all-NULL column).
     """
     cols = list(columns)
-    # Most times and numbers differ, so a task's first level holds nearly all its cells.
-    texts = in_pieces(rows.select(*[F.col(c).cast("string") for c in cols]))
-    cells = texts.unpivot([], cols, "coluna", "v")
+    texts = rows.select(*[F.col(c).cast("string") for c in cols])
     # One weightless NULL per column, so that an empty input has its columns listed too.
     listed = rows.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(c) for c in cols])).alias("coluna"), F.lit(None).cast("string").alias("v"), F.lit(0).cast("bigint").alias("n")
     )
-    per_value = cells.groupBy("coluna", "v").agg(F.count(F.lit(1)).alias("n")).unionByName(listed)
+    per_value = _value_counts(texts).unionByName(listed)
     v, n = F.col("v"), F.col("n")
     # The example picks keep a string in their aggregation buffer, so this level is a
     # sort-based aggregate; its partial step runs inside each map task and leaves at most

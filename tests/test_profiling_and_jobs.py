@@ -112,6 +112,21 @@ def test_report_profiles_rows_in_bounded_pieces(spark, monkeypatch):
     assert dealt.collect() == whole
 
 
+def test_values_are_counted_in_small_parts(spark, monkeypatch):
+    # Made-up calls: one column has as many values as rows, one a single value, one none.
+    rows = spark.range(0, 20_000, 1, 1).select(
+        F.col("id").cast("string").alias("number"), F.lit("x").alias("code"), F.lit(None).cast("string").alias("empty")
+    )
+    monkeypatch.setattr(profiling, "in_pieces", lambda rows: in_pieces(rows, rows=5000))
+    counted = profiling._value_counts(rows)
+    # Values are dealt once; without that, the session's few shuffle partitions would hold them all.
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    sizes = [r["count"] for r in counted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_002 and max(sizes) < 200
+    found = {(r.coluna, r.v): r.n for r in counted.where("coluna <> 'number' OR v = '7'").collect()}
+    assert found == {("number", "7"): 1, ("code", "x"): 20_000, ("empty", None): 20_000}
+
+
 def test_quarantine_is_written(spark):
     got = exports.bad_line_quarantine(spark, tables("odd"))
     assert set(r.reason for r in got.collect()) <= {"INVALID_UTF8", "TOO_MANY_FIELDS"}
